@@ -20,6 +20,9 @@ from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Schema of operational tables (load audit, refresh state) next to the layers.
+OPS = "ops"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -34,7 +37,7 @@ class Catalog:
     prefix: str = ""
 
     def schema(self, layer: str) -> str:
-        if layer not in LAYERS:
+        if layer not in LAYERS and layer != OPS:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.prefix}{layer}"
 
@@ -45,7 +48,7 @@ class Catalog:
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def create_schemas(self) -> None:
-        for layer in LAYERS:
+        for layer in (*LAYERS, OPS):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema(layer)} "
                            f"LOCATION '{self.root.rstrip('/')}/{layer}'")
 
@@ -84,21 +87,17 @@ def create_layers(catalog: Catalog, bronze=BRONZE_SCHEMAS, silver=SILVER_SCHEMAS
     return made
 
 
-def layer_columns(catalog: Catalog, layers=("bronze", "silver")) -> DataFrame:
-    """One row per column of every table in ``layers``: layer, table_name, position,
-    column_name and data_type (Spark type names)."""
+def layer_columns(catalog: Catalog, tables=(("bronze", BRONZE_SCHEMAS), ("silver", SILVER_SCHEMAS))) -> DataFrame:
+    """One row per column of the layer tables as stored in the catalog: layer,
+    table_name, position, column_name and data_type (Spark type names)."""
     spark = catalog.spark
-    frames = []
-    for layer in layers:
-        for t in spark.catalog.listTables(catalog.schema(layer)):
-            cols = spark.table(catalog.table(layer, t.name)).schema
-            frames.append(spark.createDataFrame(
-                [(layer, t.name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(cols)],
-                "layer string, table_name string, position int, column_name string, data_type string"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    rows = []
+    for layer, specs in tables:
+        for name in specs:
+            for i, f in enumerate(spark.table(catalog.table(layer, name)).schema):
+                rows.append((layer, name, i + 1, f.name, f.dataType.simpleString()))
+    return spark.createDataFrame(
+        rows, "layer string, table_name string, position int, column_name string, data_type string")
 
 
 def _in_target_order(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -113,20 +112,37 @@ def table_location(spark: SparkSession, qualified: str) -> str:
     return rows[0]["data_type"]
 
 
-def full_refresh(df: DataFrame, qualified: str) -> str:
-    """Replace a table's contents with ``df`` (bound by position); returns the new folder.
-
-    The new rows are written to a fresh version folder first; only after that
-    write succeeds is the table repointed, so repeated runs leave exactly one
-    copy and a failure keeps the previous contents readable.
-    """
+def write_version(df: DataFrame, qualified: str) -> str:
+    """Write ``df`` (bound by position to the table's columns) into a fresh version
+    folder of the table, without touching what readers of the table see."""
     spark = df.sparkSession
     target = spark.table(qualified).schema
     base = table_location(spark, qualified).rsplit("/v-", 1)[0]
     folder = _version_folder(base)
     _in_target_order(df, target).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def repoint(spark: SparkSession, qualified: str, folder: str) -> None:
+    """Make a written version folder the table's contents (a metadata change)."""
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(qualified)
+
+
+def truncate(spark: SparkSession, qualified: str) -> str:
+    """Point the table at a new, empty version folder."""
+    return full_refresh(spark.table(qualified).limit(0), qualified)
+
+
+def full_refresh(df: DataFrame, qualified: str) -> str:
+    """Replace a table's contents with ``df`` (bound by position); returns the new folder.
+
+    The new rows are written to a fresh version folder first; only after that
+    write succeeds is the table repointed, so repeated runs leave exactly one
+    copy and a failure keeps the previous contents readable.
+    """
+    folder = write_version(df, qualified)
+    repoint(df.sparkSession, qualified, folder)
     return folder
 
 
