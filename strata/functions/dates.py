@@ -19,24 +19,51 @@ def int_date_guard(c: Column | str) -> Column:
     return (c != F.lit(0)) & (F.length(c.cast("string")) == F.lit(8))
 
 
+def parse_int_date(c: Column | str) -> Column:
+    """``yyyyMMdd`` integer to DATE when it is a real date, else NULL (no guard)."""
+    c = col_(c)
+    year, month, day = (c / 10000).cast("int"), ((c / 100).cast("int") % 100), c % 100
+    month_ok = (c > F.lit(0)) & (month >= 1) & (month <= 12)
+    first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
+    return F.when(month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+
+
+def guarded_date(raw: Column | str, guard: Column, parsed: Column, on_invalid: str = "error") -> Column:
+    """Combine a guard and a parsed date: NULL when the guard fails; an unparsable
+    value that passes the guard raises (``error``) or gives NULL (``null``)."""
+    if on_invalid not in ("error", "null"):
+        raise ValueError("on_invalid must be 'error' or 'null'")
+    if on_invalid == "null":
+        return F.when(guard, parsed)
+    message = F.concat(F.lit("invalid yyyyMMdd date: "), col_(raw).cast("string"))
+    return F.when(guard & parsed.isNull(), F.raise_error(message).cast("date")).when(guard, parsed)
+
+
 def int_to_date(c: Column | str, on_invalid: str = "error") -> Column:
     """``yyyyMMdd`` integer to DATE; NULL when the guard fails.
 
     A value that passes the guard but is no real date (``20230230``,
     ``-2010122``) raises with ``on_invalid="error"`` and gives NULL with
-    ``on_invalid="null"``. The check does not depend on the session's ANSI mode.
+    ``on_invalid="null"``. The date is assembled arithmetically from the year,
+    month and day digits (no text parsing), and validity is checked explicitly,
+    so the result does not depend on the session's ANSI mode. For wide
+    projections prefer :func:`add_int_dates`, which evaluates each date once.
     """
-    if on_invalid not in ("error", "null"):
-        raise ValueError("on_invalid must be 'error' or 'null'")
-    c = col_(c)
-    text = c.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    guarded = F.when(int_date_guard(c), parsed)
-    if on_invalid == "null":
-        return guarded
-    bad = int_date_guard(c) & parsed.isNull()
-    message = F.concat(F.lit("invalid yyyyMMdd date: "), text)
-    return F.when(bad, F.raise_error(message).cast("date")).otherwise(guarded)
+    return guarded_date(c, int_date_guard(c), parse_int_date(c), on_invalid)
+
+
+def add_int_dates(df, columns, on_invalid: str = "error"):
+    """Replace integer ``yyyyMMdd`` columns by dates, in two projections.
+
+    The lower projection parses each value once; the upper one applies the guard
+    and the error rule. Keeping them apart keeps each generated method small
+    enough to be compiled by the JVM, which matters for wide cleaning projections.
+    """
+    staged = df.select("*", *[parse_int_date(c).alias(f"_parsed_{c}") for c in columns],
+                       *[int_date_guard(c).alias(f"_guard_{c}") for c in columns])
+    replaced = [guarded_date(c, F.col(f"_guard_{c}"), F.col(f"_parsed_{c}"), on_invalid).alias(c)
+                if c in columns else F.col(c) for c in df.columns]
+    return staged.select(*replaced)
 
 
 def as_of_literal(as_of: dt.datetime | dt.date | str | None) -> Column:

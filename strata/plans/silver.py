@@ -2,7 +2,7 @@
 
 Each builder is a pure DataFrame -> DataFrame function. Customers keep the
 newest row per id; products get their version end dates rebuilt; sales, the
-largest table, are cleaned in a single projection with no shuffle at all.
+largest table, are cleaned by projections alone, with no shuffle at all.
 
 Two modes exist. ``as_written`` reproduces the source warehouse exactly,
 including two of its mistakes (sales quantity and price are stored swapped, a
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.codes import map_codes, standardize_country
-from strata.functions.dates import as_of_literal, int_to_date, null_future
+from strata.functions.dates import add_int_dates, as_of_literal, null_future
 from strata.functions.ids import category_of_key, number_of_key, strip_prefix, strip_separator
 from strata.functions.text import fold, trim_spaces
 from strata.operators.windows import close_versions, keep_latest
@@ -80,7 +80,10 @@ def clean_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> D
 
 def clean_sales(bronze: DataFrame, mode: str = "as_written", loaded_at: dt.datetime | None = None,
                 on_invalid: str = "error") -> DataFrame:
-    """Order lines with dates converted and price and sales repaired, in one projection.
+    """Order lines with dates converted and price and sales repaired, with no shuffle.
+
+    Price and sales are repaired in one projection from the raw values; dates
+    are converted by :func:`add_int_dates` on top of it.
 
     ``as_written`` stores the repaired price in ``sls_quantity`` and the raw
     quantity in ``sls_price``, as the source warehouse does. ``corrected`` keeps
@@ -96,16 +99,14 @@ def clean_sales(bronze: DataFrame, mode: str = "as_written", loaded_at: dt.datet
         quantity_out, price_out = new_price, q
     else:
         quantity_out, price_out = q, new_price
-    return bronze.select(
-        F.col("sls_ord_num"), F.col("sls_prd_key"), F.col("sls_cust_id"),
-        int_to_date("sls_order_dt", on_invalid).alias("sls_order_dt"),
-        int_to_date("sls_ship_dt", on_invalid).alias("sls_ship_dt"),
-        int_to_date("sls_due_dt", on_invalid).alias("sls_due_dt"),
+    repaired = bronze.select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         new_sales.alias("sls_sales"),
         quantity_out.cast("int").alias("sls_quantity"),
         price_out.cast("int").alias("sls_price"),
-        load_stamp(loaded_at),
     )
+    dated = add_int_dates(repaired, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"], on_invalid)
+    return dated.select("*", load_stamp(loaded_at))
 
 
 def clean_demographics(bronze: DataFrame, as_of=None, mode: str = "as_written",
