@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped to every task instead of shuffled.
+# Largest lookup shipped to every task instead of shuffled: at most this many
+# rows and, by per-type size estimates, at most BROADCAST_BYTES.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is "hot" when it carries at least this share of the big side's rows.
 HOT_SHARE = 0.001
@@ -24,9 +26,22 @@ HOT_SHARE = 0.001
 HOT_SAMPLE_ROWS = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+# Estimated bytes of one value per type name, as Spark's size estimates count
+# them; text is taken at 20 bytes, other types not listed at 16.
+TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "int": 4, "date": 4, "float": 4, "long": 8, "bigint": 8,
+              "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20}
+
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types."""
+    return max(1, sum(TYPE_BYTES.get(f.dataType.simpleString(), 16) for f in df.schema))
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and its estimated size is at
+    most ``max_bytes``; counts at most one row past the bound."""
+    limit = min(max_rows, max_bytes // row_bytes(df))
+    return df.limit(limit + 1).count() <= limit
 
 
 def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE,

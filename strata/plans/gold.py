@@ -90,7 +90,8 @@ def dim_products(products: DataFrame, categories: DataFrame,
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               mode: str = "as_written", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+               mode: str = "as_written", broadcast_rows: int = BROADCAST_ROWS,
+               product_columns=(), customer_columns=()) -> DataFrame:
     """Sales fact: each silver order line with product and customer surrogate keys.
 
     Natural keys are swapped for surrogate keys by left joins (unmatched lines
@@ -98,11 +99,17 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     text is converted to an integer first; a value that is neither blank nor an
     integer fails the query. ``quantity`` and ``price`` are taken from silver as
     stored, so in ``as_written`` mode they hold price and quantity respectively.
+
+    ``product_columns`` and ``customer_columns`` name dimension attributes to
+    carry along (after the fact columns); that is the star without joining the
+    finished fact back to the dimensions on their surrogate keys.
     """
     sd = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
-    pr = products.select(F.col("product_key"), F.col("product_number").alias("pr_number"))
-    cu = customers.select(F.col("customer_key"), F.col("customer_id").alias("cu_id"))
+    pr = products.select(F.col("product_key"), F.col("product_number").alias("pr_number"),
+                         *[F.col(c).alias(f"pr_{c}") for c in product_columns])
+    cu = customers.select(F.col("customer_key"), F.col("customer_id").alias("cu_id"),
+                          *[F.col(c).alias(f"cu_{c}") for c in customer_columns])
     with_product = lookup_join(sd, pr, fold("sls_prd_key"), fold("pr_number"), broadcast_rows=broadcast_rows)
     with_customer = lookup_join(with_product, cu, customer_id_from_text("sls_cust_id"), F.col("cu_id"),
                                 broadcast_rows=broadcast_rows)
@@ -116,20 +123,20 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *[F.col(f"cu_{c}").alias(c) for c in customer_columns],
+        *[F.col(f"pr_{c}").alias(c) for c in product_columns],
     )
 
 
-def star(fact: DataFrame, customers: DataFrame, products: DataFrame,
+def star(sales: DataFrame, customers: DataFrame, products: DataFrame, mode: str = "as_written",
          customer_columns=("country", "birth_date"),
          product_columns=("category", "category_id", "subcategory", "product_number", "product_name"),
          broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The fact left-joined to both dimensions on their surrogate keys.
+    """Fact rows with the requested dimension attributes.
 
-    Only the requested dimension attributes are carried, so each join moves two
-    to six narrow columns. Surrogate keys are unique, so the fact keeps its rows.
+    Equal to the published fact left-joined to both dimensions on their
+    surrogate keys (the keys are unique, so no row is multiplied), but built in
+    the same two lookups that assign the keys.
     """
-    cu = customers.select(F.col("customer_key").alias("_cu_key"), *customer_columns)
-    pr = products.select(F.col("product_key").alias("_pr_key"), *product_columns)
-    out = lookup_join(fact, cu, F.col("customer_key"), F.col("_cu_key"), broadcast_rows=broadcast_rows)
-    out = lookup_join(out, pr, F.col("product_key"), F.col("_pr_key"), broadcast_rows=broadcast_rows)
-    return out.drop("_cu_key", "_pr_key")
+    return fact_sales(sales, products, customers, mode=mode, broadcast_rows=broadcast_rows,
+                      product_columns=product_columns, customer_columns=customer_columns)

@@ -119,7 +119,7 @@ class Warehouse:
              product_columns=("category", "category_id", "subcategory", "product_number",
                               "product_name")) -> DataFrame:
         """Fact rows with the requested dimension attributes."""
-        return gold.star(self.fact_sales, self.dim_customers, self.dim_products,
+        return gold.star(self.silver["crm_sales_details"], self.dim_customers, self.dim_products, mode=self.mode,
                          customer_columns=customer_columns, product_columns=product_columns)
 
 
