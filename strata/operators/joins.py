@@ -104,6 +104,14 @@ def enrich(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column,
     return lookup_join(df, lookup, df_key, lookup_key, broadcast_rows=broadcast_rows)
 
 
+def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, key: str,
+               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Add a dimension's surrogate key ``key`` to ``fact`` by its natural key (NULL
+    when unmatched); only the two key columns of the dimension take part."""
+    keys = dim.select(F.col(key), dim_key.alias("_natural"))
+    return lookup_join(fact, keys, fact_key, F.col("_natural"), broadcast_rows=broadcast_rows).drop("_natural")
+
+
 def missing_from(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column,
                  null_aware: bool = True) -> DataFrame:
     """Rows of ``child`` whose key is not among ``parent``'s keys.

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.codes import map_codes, standardize_country
 from strata.functions.dates import add_int_dates, as_of_literal, null_future
-from strata.functions.ids import category_of_key, number_of_key, strip_prefix, strip_separator
-from strata.functions.text import fold, trim_spaces
+from strata.functions.ids import strip_prefix, strip_separator
+from strata.functions.text import fold
+from strata.operators.cleaning import fill_defaults, split_key, trim_columns
 from strata.operators.windows import close_versions, keep_latest
 from strata.schemas import GENDER, GENDER_SPELLED, LOAD_STAMP, MARITAL_STATUS, PRODUCT_LINE
 
@@ -43,12 +44,12 @@ def clean_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
 
     Codes ignore trailing spaces and case but not leading spaces (``' S'`` is n/a).
     """
-    latest = keep_latest(bronze, "cst_id", "cst_create_date")
+    latest = trim_columns(keep_latest(bronze, "cst_id", "cst_create_date"), ["cst_firstname", "cst_lastname"])
     return latest.select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         F.col("cst_key"),
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
+        F.col("cst_firstname"),
+        F.col("cst_lastname"),
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         map_codes("cst_gndr", GENDER).alias("cst_gndr"),
         F.col("cst_create_date"),
@@ -64,13 +65,14 @@ def clean_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> D
     key, ``cat_id_2`` the category id and ``prd_key`` the product number.
     """
     versions = close_versions(bronze, fold("prd_key"), "prd_start_dt", ["prd_id"], "_end")
+    versions = fill_defaults(split_key(versions, "prd_key", "_category", "_number"), {"prd_cost": 0})
     return versions.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         F.col("prd_key").alias("cat_id"),
-        category_of_key("prd_key").alias("cat_id_2"),
-        number_of_key("prd_key").alias("prd_key"),
+        F.col("_category").alias("cat_id_2"),
+        F.col("_number").alias("prd_key"),
         F.col("prd_nm"),
-        F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
+        F.col("prd_cost").cast("int").alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE, trim=True).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("_end").alias("prd_end_dt"),

@@ -11,6 +11,7 @@ from strata.functions.codes import (map_codes, merge_gender_as_written, merge_ge
 from strata.functions.dates import int_to_date
 from strata.functions.ids import category_of_key, number_of_key, strip_prefix, strip_separator
 from strata.functions.text import fold
+from strata.operators.cleaning import preview
 from strata.operators.joins import BROADCAST_ROWS, lookup_join
 from strata.operators.keys import add_gap_free_key
 from strata.operators.windows import keep_latest, number_versions
@@ -32,12 +33,12 @@ def customer_lookup(spark: SparkSession, sf_dir: str, customer_id: int | None =
 
 def preview_rows(spark: SparkSession, sf_dir: str, n: int = 1000) -> DataFrame:
     """Any ``n`` rows of the sales extract, with no order (a quick look, not a sample)."""
-    return read_input(spark, sf_dir, "crm_sales_details").limit(n)
+    return preview(read_input(spark, sf_dir, "crm_sales_details"), n)
 
 
 def preview_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sales extract's columns and types, with no rows."""
-    return read_input(spark, sf_dir, "crm_sales_details").limit(0)
+    return preview(read_input(spark, sf_dir, "crm_sales_details"), 0)
 
 
 def code_mappings(spark: SparkSession, sf_dir: str) -> DataFrame:

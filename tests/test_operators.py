@@ -146,3 +146,18 @@ def test_not_in_semantics(spark):
     assert _rows(missing_from(child, no_null_parent, F.col("k"), F.col("p"))) == [(2,)]
     assert missing_from(child, null_parent, F.col("k"), F.col("p")).count() == 0
     assert _rows(missing_from(child, null_parent, F.col("k"), F.col("p"), null_aware=False)) == [(2,), (None,)]
+
+
+def test_lookup_key_swaps_natural_for_surrogate_keys(spark):
+    from strata.operators.cleaning import fill_defaults, preview, split_key, trim_columns
+    from strata.operators.joins import lookup_key
+
+    fact = spark.createDataFrame([("a ", 1), ("B", 2), (None, 3), ("zz", 4)], "nat string, amount int")
+    dim = spark.createDataFrame([(10, "A"), (20, "b")], "sk bigint, code string")
+    from strata.functions.text import fold
+    out = {r["amount"]: r["sk"] for r in lookup_key(fact, dim, fold("nat"), fold("code"), "sk").collect()}
+    assert out == {1: 10, 2: 20, 3: None, 4: None}
+    df = spark.createDataFrame([(" x ", None, "AB-CD-X-1")], "n string, c int, k string")
+    row = split_key(fill_defaults(trim_columns(df, ["n"]), {"c": 0}), "k", "cat", "num").first()
+    assert (row["n"], row["c"], row["cat"], row["num"]) == ("x", 0, "AB_CD", "X-1")
+    assert preview(df, 0).count() == 0 and preview(df, 5).count() == 1
