@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.codes import merge_gender_as_written, merge_gender_corrected
 from strata.functions.ids import customer_id_from_text
 from strata.functions.text import fold
-from strata.operators.joins import BROADCAST_ROWS, lookup_join
+from strata.operators.joins import BROADCAST_ROWS, enrich, lookup_join
 from strata.operators.keys import add_gap_free_key
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -41,8 +41,8 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     ca = demographics.select(F.col("cid").alias("ca_cid"), F.col("bdate").alias("ca_bdate"),
                              F.col("gen").alias("ca_gen"))
     la = locations.select(F.col("cid").alias("la_cid"), F.col("cntry").alias("la_cntry"))
-    joined = lookup_join(ci, ca, fold("cst_key"), fold("ca_cid"), broadcast_rows=broadcast_rows)
-    joined = lookup_join(joined, la, fold("cst_key"), fold("la_cid"), broadcast_rows=broadcast_rows)
+    joined = enrich(ci, ca, fold("cst_key"), fold("ca_cid"), broadcast_rows=broadcast_rows)
+    joined = enrich(joined, la, fold("cst_key"), fold("la_cid"), broadcast_rows=broadcast_rows)
     merge = merge_gender_corrected if mode == "corrected" else merge_gender_as_written
     rows = joined.select(
         F.col("cst_id").cast("bigint").alias("customer_id"),
@@ -71,7 +71,7 @@ def dim_products(products: DataFrame, categories: DataFrame,
         "prd_id", "cat_id_2", "prd_key", "prd_nm", "prd_line", "prd_cost", "prd_start_dt")
     pc = categories.select(F.col("id").alias("pc_id"), F.col("cat").alias("pc_cat"),
                            F.col("subcat").alias("pc_subcat"), F.col("maintenance").alias("pc_maintenance"))
-    joined = lookup_join(current, pc, fold("cat_id_2"), fold("pc_id"), broadcast_rows=broadcast_rows)
+    joined = enrich(current, pc, fold("cat_id_2"), fold("pc_id"), broadcast_rows=broadcast_rows)
     rows = joined.select(
         F.col("prd_id").cast("bigint").alias("product_id"),
         F.col("prd_key").alias("product_number"),
