@@ -20,13 +20,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     Uses the folder already set on the SparkContext, else ``spark.checkpoint.dir``.
     A local-mode session with neither gets a new temporary folder; a cluster
     session without the setting is an error, because a machine-local folder
-    would not survive an executor loss.
+    would not survive an executor loss. A session without a SparkContext handle
+    (Spark Connect) must name the folder in ``spark.checkpoint.dir``.
     """
-    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if not named:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running strata jobs")
+        return named
     current = sc.getCheckpointDir()
     if current:
         return current
-    named = spark.conf.get("spark.checkpoint.dir", None)
     if named:
         sc.setCheckpointDir(named)
     elif sc.master.startswith("local"):
