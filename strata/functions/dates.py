@@ -67,7 +67,7 @@ def add_int_dates(df, columns, on_invalid: str = "error"):
 
 
 def as_of_literal(as_of: dt.datetime | dt.date | str | None) -> Column:
-    """The reference time as a TIMESTAMP_NTZ literal (default 2025-01-01 00:00:00)."""
+    """The as-of time as a TIMESTAMP_NTZ literal (default 2025-01-01 00:00:00)."""
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, str):

@@ -4,7 +4,7 @@ Each builder is a pure DataFrame -> DataFrame function. Customers keep the
 newest row per id; products get their version end dates rebuilt; sales, the
 largest table, are cleaned by projections alone, with no shuffle at all.
 
-Two modes exist. ``as_written`` reproduces the source warehouse exactly,
+Two modes exist. ``as_written`` reproduces the published warehouse rules exactly,
 including two of its mistakes (sales quantity and price are stored swapped, a
 zero price erases sales; spelled-out ERP genders become n/a). ``corrected``
 fixes those.
@@ -61,7 +61,7 @@ def clean_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> D
     """Product versions with split keys, product lines as words, cost defaulted to 0
     and end dates rebuilt from the next version's start (source end dates ignored).
 
-    Column layout follows the source warehouse: ``cat_id`` holds the whole raw
+    Column layout follows the published warehouse layout: ``cat_id`` holds the whole raw
     key, ``cat_id_2`` the category id and ``prd_key`` the product number.
     """
     versions = close_versions(bronze, fold("prd_key"), "prd_start_dt", ["prd_id"], "_end")
@@ -88,7 +88,7 @@ def clean_sales(bronze: DataFrame, mode: str = "as_written", loaded_at: dt.datet
     are converted by :func:`add_int_dates` on top of it.
 
     ``as_written`` stores the repaired price in ``sls_quantity`` and the raw
-    quantity in ``sls_price``, as the source warehouse does. ``corrected`` keeps
+    quantity in ``sls_price``, as the published warehouse does. ``corrected`` keeps
     both in their own columns and treats a zero price as missing.
     """
     _check_mode(mode)

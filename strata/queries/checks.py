@@ -90,7 +90,7 @@ def dq_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dq_future_dates(spark: SparkSession, sf_dir: str, as_of=AS_OF) -> DataFrame:
-    """ERP birth dates after the reference date."""
+    """ERP birth dates after the as-of date."""
     return quality.future_dates(read_input(spark, sf_dir, "erp_cust_az12"), "bdate", as_of_literal(as_of))
 
 

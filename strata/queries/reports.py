@@ -86,7 +86,7 @@ def order_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dormant_customers(spark: SparkSession, sf_dir: str, window_days: int = 365) -> DataFrame:
-    """Customers who bought before but placed no order in the year before the reference date."""
+    """Customers who bought before but placed no order in the year before the as-of date."""
     return cust.dormant_customers(_customer_sales(spark, sf_dir), as_of_literal(AS_OF), window_days)
 
 

@@ -47,7 +47,7 @@ def silver_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def silver_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean CRM order lines as the source warehouse stores them (price and quantity swapped)."""
+    """Clean CRM order lines as the published warehouse stores them (price and quantity swapped)."""
     return _load_silver_table(spark, "crm_sales_details",
                               silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details")))
 
