@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.text import col_, source_length
+from strata.functions.text import col_
 
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -16,7 +16,8 @@ def int_date_guard(c: Column | str) -> Column:
     """True when an integer date passes the source's guard: not 0 and its
     decimal text (sign included) is 8 characters long. NULL gives NULL."""
     c = col_(c)
-    return (c != F.lit(0)) & (source_length(c) == F.lit(8))
+    # An integer's text has no trailing spaces, so its plain length is the source length.
+    return (c != F.lit(0)) & (F.length(c.cast("string")) == F.lit(8))
 
 
 def parse_int_date(c: Column | str) -> Column:
