@@ -135,7 +135,8 @@ def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 100, se
     Only the k centroids travel through the driver (k small rows per round);
     each round is one distributed pass that assigns points to the nearest
     centroid and averages the members. An empty segment is re-seeded with the
-    point farthest from its centroid. Stops when no assignment changes.
+    point farthest from its centroid. Stops when the members' means equal the
+    centroids they were assigned with, i.e. when no assignment can change.
     """
     features = [c for c in points.columns if c.startswith("z_")]
     points = reliable_checkpoint(points)
@@ -143,21 +144,20 @@ def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 100, se
     centroids = _spread_seeds([[r[c] for c in features] for r in seeds], k)
     assigned = None
     for _ in range(max_iterations):
-        new = _assign(points, features, centroids)
-        new = reliable_checkpoint(new)
-        if assigned is not None:
-            changed = (new.alias("n").join(assigned.alias("o"), "customer_id")
-                       .where(F.col("n.segment") != F.col("o.segment")).limit(1).count())
-            if changed == 0:
-                return new.select("customer_id", "segment")
-        assigned = new
+        assigned = reliable_checkpoint(_assign(points, features, centroids))
         means = {r["segment"]: [r[f] for f in features]
-                 for r in new.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()}
+                 for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()}
         for s in range(k):
             if s not in means:
-                far = (new.orderBy(F.col("_dist").desc(), F.col("customer_id")).first())
+                far = assigned.orderBy(F.col("_dist").desc(), F.col("customer_id")).first()
                 means[s] = [far[f] for f in features]
-        centroids = [means[s] for s in range(k)]
+        updated = [means[s] for s in range(k)]
+        moved = max(abs(a - b) for new, old in zip(updated, centroids) for a, b in zip(new, old))
+        if moved <= 1e-12:
+            # Every segment's centroid is the mean of its members and each point is
+            # nearest to its own centroid, so the assignment has settled.
+            return assigned.select("customer_id", "segment")
+        centroids = updated
     return assigned.select("customer_id", "segment")
 
 
