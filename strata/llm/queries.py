@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate
+from strata.llm import chat_format, decontaminate, sharding
 from strata.sources.tables import read_input
 
 
@@ -19,3 +19,16 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = decontaminate.find_contamination(docs, read_input(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A place for every document in 40 shards of near equal bytes, by language and length."""
+    docs = read_input(spark, sf_dir, "documents")
+    placed = sharding.shard_documents(docs, dims=["lang", "n_chars"], shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def speaker_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as training text from the view of each of its speakers."""
+    return chat_format.rotate_perspectives(read_input(spark, sf_dir, "conversations"))
