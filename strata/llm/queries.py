@@ -6,10 +6,12 @@ input row, with long texts and lists reduced to counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat_format, decontaminate, sharding
+from strata.llm import byte_bpe, chat_format, decontaminate, sharding
 from strata.sources.tables import read_input
 
 
@@ -21,6 +23,21 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"), "contaminated")
 
 
+def gpt_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
+    """The 50k byte-level vocabulary in ``folder``, by default that named by TOKENIZER_DIR."""
+    return byte_bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the bytes they decode to."""
+    vocabulary = gpt_vocabulary()
+    docs = read_input(spark, sf_dir, "documents")
+    encoded = byte_bpe.encode_texts(docs, vocabulary, keep=["doc_id"])
+    decoded = byte_bpe.decode_texts(encoded, vocabulary)
+    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A place for every document in 40 shards of near equal bytes, by language and length."""
     docs = read_input(spark, sf_dir, "documents")
