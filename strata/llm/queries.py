@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, sharding
+from strata.llm import byte_bpe, chat_format, decontaminate, quality_rules, sharding
 from strata.sources.tables import read_input
 
 
@@ -23,6 +23,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"), "contaminated")
 
 
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's measures and whether it passes the quality rules of its language and source."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
+    judged = quality_rules.judge_quality(quality_rules.measure_texts(docs).drop("text"))
+    return judged.select("doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                         "base_failed", "kept")
+
+
 def gpt_vocabulary(folder: str | None = None) -> byte_bpe.Vocabulary:
     """The 50k byte-level vocabulary in ``folder``, by default that named by TOKENIZER_DIR."""
     return byte_bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
