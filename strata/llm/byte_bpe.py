@@ -2,8 +2,8 @@
 
 A text is split into pieces by a pattern. The pieces that a task has not met yet become
 rows of a table, one per byte, with its position. A recursive query joins neighbouring
-rows with the merge table and, in every piece, contracts the pair of lowest rank from left
-to right, until no pair can merge. Ids are decoded by joining them with the vocabulary and
+rows with the merge table and contracts every piece's leftmost pair of the lowest rank, until
+no pair can merge. Ids are decoded by joining them with the vocabulary and
 concatenating each text's bytes in order.
 """
 
@@ -24,37 +24,37 @@ from strata.llm.texts import score_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 IDS = np.dtype("<u4")
-SLICE_CHARS = 1 << 20
-KNOWN_PIECES = 400_000
+SLICE_CHARS = 1 << 21
+KNOWN_PIECES = 600_000
 LONG_PIECE = 64
 
-# Each step looks up what every row and its next would merge into (this), and the same for the
-# two pairs before it. Pairs of the lowest rank in a piece merge: the row takes the merged token and
-# the next row goes. A pair that overlaps with an equal one before it (as in "aaa") waits for
-# the next step. A piece without pairs to merge is final.
+# Each step looks up what every row and its next would merge into. In every piece the leftmost
+# pair of the lowest rank merges: its row takes the merged token and the next row goes. A piece
+# without pairs to merge is final; only the others go into the next step.
 CONTRACT = """
 WITH RECURSIVE step(piece, pos, token, final) AS (
     SELECT piece, pos, token, false FROM bytes_of_pieces
     UNION ALL
-    SELECT piece, pos, CASE WHEN this = lowest AND last IS DISTINCT FROM lowest THEN lowest ELSE token END, lowest IS NULL
-    FROM (
-        SELECT piece, pos, token, a.merged AS this, b.merged AS last, c.merged AS last_but_one,
-               min(a.merged) OVER (PARTITION BY piece) AS lowest
-        FROM (
-            SELECT piece, pos, token, lead(token) OVER w AS next, lag(token) OVER w AS previous, lag(token, 2) OVER w AS earlier
-            FROM step WHERE NOT final WINDOW w AS (PARTITION BY piece ORDER BY pos)
+    (
+        WITH pairs AS MATERIALIZED (
+            SELECT piece, pos, next_pos, token, merged, merged::BIGINT << 32 | pos AS place
+            FROM (
+                SELECT piece, pos, token, lead(token) OVER w AS next, lead(pos) OVER w AS next_pos
+                FROM step WHERE NOT final WINDOW w AS (PARTITION BY piece ORDER BY pos)
+            ) LEFT JOIN merges ON first = token AND second = next
+        ), lowest AS (
+            SELECT piece, min(place) AS place, arg_min(next_pos, place) AS gone FROM pairs GROUP BY piece
         )
-        LEFT JOIN merges a ON a.first = token AND a.second = next
-        LEFT JOIN merges b ON b.first = previous AND b.second = token
-        LEFT JOIN merges c ON c.first = earlier AND c.second = previous
+        SELECT piece, pos, CASE WHEN pairs.place = lowest.place THEN merged ELSE token END, lowest.place IS NULL
+        FROM pairs JOIN lowest USING (piece)
+        WHERE pos IS DISTINCT FROM gone
     )
-    WHERE lowest IS NULL OR last IS DISTINCT FROM lowest OR last_but_one = lowest
 )
 SELECT piece, token FROM step WHERE final ORDER BY piece, pos
 """
 
-# The same for long pieces, which may repeat one pair thousands of times: of overlapping pairs
-# every other one merges at once, counted from the left.
+# For long pieces, which may repeat one pair thousands of times: all pairs of the lowest rank merge
+# in one step, of overlapping ones (as in "aaa") every other, counted from the left.
 CONTRACT_LONG = """
 WITH RECURSIVE step(piece, pos, token, final) AS (
     SELECT piece, pos, token, false FROM bytes_of_pieces
