@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, quality_rules, sharding
+from strata.llm import byte_bpe, chat_format, decontaminate, quality_rules, sharding, toxicity
 from strata.sources.tables import read_input
 
 
@@ -23,6 +23,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "hit_items"), 256).alias("items_sha256"), "contaminated")
 
 
+def toxicity_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's expected severity, its grade and whether it is toxic."""
+    docs = read_input(spark, sf_dir, "documents")
+    model = toxicity.fit_severity(toxicity.labelled_sample(docs, read_input(spark, sf_dir, "labels")))
+    return toxicity.grade_toxicity(docs, model, keep=["doc_id"])
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures and whether it passes the quality rules of its language and source."""
     docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
