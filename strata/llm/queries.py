@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, quality_rules, sharding, toxicity
+from strata.llm import byte_bpe, chat_format, decontaminate, language_id, quality_rules, sharding, toxicity
 from strata.sources.tables import read_input
 
 
@@ -64,3 +64,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as training text from the view of each of its speakers."""
     return chat_format.rotate_perspectives(read_input(spark, sf_dir, "conversations"))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's predicted language; a fifth of the documents is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_input(spark, sf_dir, "documents")
+    model = language_id.fit_languages(language_id.labelled_texts(docs, usable=~held_out))
+    found = language_id.identify_languages(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
