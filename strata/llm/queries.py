@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, language_id, quality_rules, sharding, toxicity
+from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, quality_rules, sharding, toxicity
 from strata.sources.tables import read_input
 
 
@@ -73,3 +73,9 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(language_id.labelled_texts(docs, usable=~held_out))
     found = language_id.identify_languages(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without later copies of runs of lines that hold 50 words or more."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, min_words=50).select("doc_id", "n_removed", "text")
