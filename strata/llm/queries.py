@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, quality_rules, sharding, toxicity
+from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules, sharding, toxicity
 from strata.sources.tables import read_input
 
 
@@ -79,3 +79,8 @@ def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without later copies of runs of lines that hold 50 words or more."""
     docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, min_words=50).select("doc_id", "n_removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked from a similarity of 0.85, and whether it is the one to keep."""
+    return near_dedup.find_near_duplicates(read_input(spark, sf_dir, "documents"), percent=85)
