@@ -136,3 +136,9 @@ def judge_quality(docs: DataFrame, *, lang_col: str = "lang", source_col: str =
     same = measured[lang_col].eqNullSafe(usual["_lang"]) & measured[source_col].eqNullSafe(usual["_source"])
     return (measured.join(usual, same, "left").withColumn("kept", ~F.col("base_failed") & within)
             .drop("_lang", "_source", *[f"_limit_{c}" for c in rates]))
+
+
+def keep_good_texts(docs: DataFrame, *, text_col: str = "text", **rules) -> DataFrame:
+    """The documents that pass :func:`judge_quality`, with their columns as they were."""
+    measured = measure_texts(docs, text_col=text_col, into="_measures")
+    return judge_quality(measured, measures="_measures", **rules).where("kept").select(*docs.columns)

@@ -11,9 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules, sharding, toxicity
+from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules, sharding, toxicity, url_filter
 from strata.sources.tables import read_input
 
+# Verdicts by host and path start, as an editor keeps them.
+CURATED_URLS = {
+    ("org", "/"): url_filter.ALLOW,
+    ("example.org", "/es/"): url_filter.BLOCK,
+    ("example.org", "/en/1"): url_filter.BLOCK,
+    ("com", "/fr/"): url_filter.ALLOW,
+    ("com", "/de/"): url_filter.BLOCK,
+}
+
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document's text occurs in the benchmark, and from which items."""
@@ -84,3 +93,9 @@ def texts_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, linked from a similarity of 0.85, and whether it is the one to keep."""
     return near_dedup.find_near_duplicates(read_input(spark, sf_dir, "documents"), percent=85)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to crawl every page's address, by the curated list or by rules learned from it."""
+    judged = url_filter.judge_urls(read_input(spark, sf_dir, "pages").select("page_id", "url"), CURATED_URLS)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "learned")
