@@ -71,10 +71,10 @@ def _rank(rows: DataFrame, order: list[str]) -> DataFrame:
 def find_later_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """The lines to delete: doc (a struct of id and text hash) and later_lines, sorted positions among the lines with a word."""
     doc = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"))
-    lines = score_texts(docs.select(doc.alias("doc"), docs[text_col].alias("text")), "text", StructType([StructField("lines", LINES)]),
+    split = score_texts(docs.select(doc.alias("doc"), docs[text_col].alias("text")), "text", StructType([StructField("lines", LINES)]),
                         lambda: _line_scorer(min_words), ["doc"])
-    level = stored(_rank(lines.dropDuplicates(["doc"]).select("doc", F.posexplode("lines").alias("at", "l"))
-                         .select("doc", "at", "l.line", "l.lengths"), ["line"]), "repeated-lines")
+    lines = split.dropDuplicates(["doc"]).select("doc", F.posexplode("lines").alias("at", "l")).select("doc", "at", "l.line", "l.lengths")
+    level = stored(_rank(stored(lines, "lines"), ["line"]), "repeated-lines")
     runs = None
     size = 1
     while size <= min_words and not level.isEmpty():
@@ -83,7 +83,7 @@ def find_later_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         follow = level.select("doc", F.col("at").alias("other"), F.col("rank").alias("next"))
         pairs = stored(blocks.join(follow, ["doc", "other"]).drop("other"), "line-blocks")
         found = pairs.where(F.col("offset") < size).select(
-            F.lit(size).alias("size"), "rank", "next", "offset", F.struct("doc", "at").alias("place"))
+            F.lit(size).alias("size"), "rank", "next", "offset", "doc", "at")
         runs = found if runs is None else runs.unionByName(found)
         level = stored(_rank(pairs.where(F.col("offset") == size).select("doc", "at", "lengths", F.col("rank").alias("half"), "next"),
                              ["half", "next"]), "line-ranks")
@@ -91,10 +91,10 @@ def find_later_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     if runs is None:
         return level.select("doc", F.array("at").alias("later_lines"))
     interval = ["size", "offset", "rank", "next"]
-    first = runs.groupBy(*interval).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = runs.join(first, interval).where(F.col("place") != F.col("first"))
-    at = F.col("place.at")
-    covered = later.select("place.doc", F.explode(F.sequence(at, at + F.col("size") + F.col("offset") - 1)).alias("line"))
+    first = runs.groupBy(*interval).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = runs.join(first, interval).where(F.struct("doc", "at") != F.col("first"))
+    lines = F.sequence(F.col("at"), F.col("at") + F.col("size") + F.col("offset") - 1)
+    covered = later.select("doc", F.explode(lines).alias("line"))
     return covered.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("later_lines"))
 
 
