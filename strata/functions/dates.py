@@ -75,7 +75,8 @@ def as_of_literal(as_of: dt.datetime | dt.date | str | None) -> Column:
         as_of = dt.datetime.fromisoformat(as_of)
     if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
         as_of = dt.datetime(as_of.year, as_of.month, as_of.day)
-    return F.lit(as_of).cast("timestamp_ntz")
+    # As text, since a timestamp literal would pass through the session's time zone.
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def null_future(c: Column | str, as_of: Column) -> Column:

@@ -54,6 +54,11 @@ class Audit:
     def add(self, record: AuditRecord) -> None:
         self.records.append(record)
 
+    def write(self, record: AuditRecord) -> None:
+        """Append one record at once, so that it survives whatever stops the run later."""
+        self.add(record)
+        self.flush()
+
     def flush(self) -> None:
         """Append the collected records (a handful of rows per run) to the audit table."""
         if not self.records:

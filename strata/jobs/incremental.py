@@ -26,24 +26,28 @@ from strata.schemas import LOAD_STAMP
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("part", T.StringType()), T.StructField("folder", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("written_at", T.TimestampNTZType()),
-    T.StructField("write_id", T.StringType()),
+    T.StructField("write_id", T.StringType()), T.StructField("load_id", T.StringType()),
 ])
 
 
-def write_partitions(df: DataFrame, root: str, part: Column) -> dict[str, int]:
+def write_partitions(df: DataFrame, root: str, part: Column, load_id: str | None = None,
+                     replace: tuple[str, ...] = ()) -> dict[str, int]:
     """Write ``df`` into a fresh folder, one subfolder per value of ``part``, and
     make those subfolders the current contents of their partitions.
 
-    Returns rows written per partition (counted while writing).
+    Partitions named in ``replace`` are emptied if ``df`` has no rows for them. The new
+    contents and ``load_id`` become visible in one manifest write, so a load is either
+    recorded with its data or not at all. Returns rows written per partition.
     """
     spark = df.sparkSession
     write_id = uuid.uuid4().hex[:12]
     folder = f"{root}/data/w-{write_id}"
     tagged = df.withColumn("_dir", part.cast("string"))
     tagged.write.mode("errorifexists").partitionBy("_dir").parquet(folder)
-    written = spark.read.parquet(folder).groupBy("_dir").count().collect()
+    written = spark.read.schema(tagged.schema).parquet(folder).groupBy("_dir").count().collect()
     now = dt.datetime.now()
-    rows = [(r["_dir"], f"{folder}/_dir={r['_dir']}", r["count"], now, write_id) for r in written]
+    rows = [(r["_dir"], f"{folder}/_dir={r['_dir']}", r["count"], now, write_id, load_id) for r in written]
+    rows += [(p, None, 0, now, write_id, load_id) for p in replace if p not in {r["_dir"] for r in written}]
     if rows:
         spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("append").parquet(f"{root}/manifest")
     return {r[0]: r[2] for r in rows}
@@ -56,7 +60,7 @@ def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
     except AnalysisException:
         return {}
     latest = manifest.groupBy("part").agg(F.max_by("folder", F.struct("written_at", "write_id")).alias("folder"))
-    return {r["part"]: r["folder"] for r in latest.collect()}
+    return {r["part"]: r["folder"] for r in latest.collect() if r["folder"]}
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -73,7 +77,9 @@ def write_sales_by_year(sales: DataFrame, path: str) -> DataFrame:
     """Write cleaned sales partitioned by ``order_year`` (year of the order date;
     NULL dates form their own partition) into the new folder ``path`` and return
     the stored table, whose year filters prune to their partitions."""
-    with_year = sales.withColumn("order_year", F.year("sls_order_dt").cast("int"))
+    # Rows are grouped by year before the write, so that not every task opens a file for every
+    # year; adaptive execution splits the years that are too large for one task.
+    with_year = sales.withColumn("order_year", F.year("sls_order_dt").cast("int")).hint("rebalance", "order_year")
     with_year.write.mode("errorifexists").partitionBy("order_year").parquet(path)
     return sales.sparkSession.read.parquet(path)
 
@@ -89,7 +95,7 @@ def load_sales_batch(root: str, batch_id: str, bronze_batch: DataFrame, mode: st
     """Clean one batch of raw sales lines and make it partition ``batch_id`` of
     the store at ``root``; loading a batch again replaces it. Returns rows written."""
     cleaned = clean_sales(bronze_batch, mode)
-    written = write_partitions(cleaned, root, F.lit(batch_id))
+    written = write_partitions(cleaned, root, F.lit(batch_id), replace=(batch_id,))
     return written.get(batch_id, 0)
 
 
@@ -122,15 +128,10 @@ def _history_rows(raw: DataFrame, buckets: int) -> DataFrame:
         F.col("prd_start_dt").alias("_start"), _bucket(F.col("prd_key"), buckets).alias("_bucket"))
 
 
-LOAD_LOG_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()),
-                                T.StructField("merged_at", T.TimestampNTZType())])
-
-
 def build_product_history(root: str, raw_versions: DataFrame, load_id: str,
                           buckets: int = HISTORY_BUCKETS) -> None:
     """Build the stored history from a first load of raw product versions."""
-    write_partitions(_history_rows(raw_versions, buckets), f"{root}/history", F.col("_bucket"))
-    _log_load(raw_versions.sparkSession, root, load_id)
+    write_partitions(_history_rows(raw_versions, buckets), f"{root}/history", F.col("_bucket"), load_id)
 
 
 def merge_product_history(root: str, new_versions: DataFrame, load_id: str,
@@ -155,8 +156,7 @@ def merge_product_history(root: str, new_versions: DataFrame, load_id: str,
     touched_buckets = arriving.select(_bucket(F.col("prd_key"), buckets).alias("_bucket")).distinct()
     kept = (history.join(touched_buckets, "_bucket", "left_semi")
             .join(keys, fold("prd_key") == F.col("_key"), "left_anti"))
-    write_partitions(renumbered.unionByName(kept.select(*renumbered.columns)), f"{root}/history", F.col("_bucket"))
-    _log_load(spark, root, load_id)
+    write_partitions(renumbered.unionByName(kept.select(*renumbered.columns)), f"{root}/history", F.col("_bucket"), load_id)
     return True
 
 
@@ -164,14 +164,9 @@ def read_product_history(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, f"{root}/history").select(*HISTORY_COLUMNS)
 
 
-def _log_load(spark: SparkSession, root: str, load_id: str) -> None:
-    spark.createDataFrame([(load_id, dt.datetime.now())], LOAD_LOG_SCHEMA).write.mode("append").parquet(
-        f"{root}/loads")
-
-
 def _load_done(spark: SparkSession, root: str, load_id: str) -> bool:
     try:
-        loads = spark.read.schema(LOAD_LOG_SCHEMA).parquet(f"{root}/loads")
+        loads = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/history/manifest")
         return loads.where(F.col("load_id") == F.lit(load_id)).limit(1).count() > 0
     except AnalysisException:
         return False

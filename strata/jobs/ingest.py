@@ -4,12 +4,13 @@ rejected lines into quarantine, and the customer file merged into silver.
 A delivery is a set of files (customers, demographics, locations), each stored
 as numbered text lines. Line 1 of each file is its header. A file whose rejects
 exceed ``max_errors`` fails as a whole: its lines stay in quarantine only and its
-staging rows are not written.
+staging rows are not written. The customer merge has no such limit and takes every good line.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from strata.operators.joins import lookup_join
 from strata.plans.silver import clean_customers
 from strata.schemas import BRONZE_SCHEMAS, DELIVERY_FILES
+from strata.session import reliable_checkpoint
 from strata.sources.catalog import Catalog, create_table, full_refresh
 from strata.sources.delimited import fields_of, parse_lines
 
@@ -41,26 +43,22 @@ def loaded_rows(lines: DataFrame, file_name: str) -> DataFrame:
     return parsed.where(F.col("_reason").isNull()).select("batch_id", "line_no", *columns)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every rejected data line of every delivery file with its first failing check."""
-    out = None
-    for file_name in DELIVERY_FILES:
-        part = (parse_delivery_file(lines, file_name).where(F.col("_reason").isNotNull())
-                .select(*KEYS, "line", F.col("_reason").alias("reason")))
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def file_status(lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """One row per (batch_id, file_name): data_lines, loaded, rejected and status."""
-    out = None
-    for file_name in DELIVERY_FILES:
-        parsed = parse_delivery_file(lines, file_name)
-        part = parsed.groupBy("batch_id", "file_name").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count(F.when(F.col("_reason").isNull(), F.lit(1))).alias("loaded"),
-            F.count(F.when(F.col("_reason").isNotNull(), F.lit(1))).alias("rejected"))
-        out = part if out is None else out.unionByName(part)
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of every delivery file: batch_id, file_name, line_no, line and reason (null if good)."""
+    parts = [parse_delivery_file(lines, file_name).select(*KEYS, "line", F.col("_reason").alias("reason"))
+             for file_name in DELIVERY_FILES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_status(lines: DataFrame, checked: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """One row per (batch_id, file_name), also for a file with only a header: data_lines, loaded, rejected and status."""
+    files = lines.where(F.col("file_name").isin(*DELIVERY_FILES)).select(
+        "batch_id", "file_name", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("reason")).distinct()
+    data = F.col("line_no").isNotNull()
+    out = files.unionByName(checked.select("batch_id", "file_name", "line_no", "reason")).groupBy("batch_id", "file_name").agg(
+        F.count(F.when(data, F.lit(1))).alias("data_lines"),
+        F.count(F.when(data & F.col("reason").isNull(), F.lit(1))).alias("loaded"),
+        F.count("reason").alias("rejected"))
     status = F.when(F.col("rejected") <= F.lit(max_errors), F.lit("loaded")).otherwise(F.lit("failed"))
     return out.withColumn("status", status)
 
@@ -80,9 +78,12 @@ def ingest_delivery(lines: DataFrame, catalog: Catalog, max_errors: int = MAX_ER
 
     Staging tables are ``bronze.stage_<table>`` with batch_id and line_no in
     front of the table's columns; the quarantine table is ``bronze.quarantine``.
+    Rows of earlier batches stay; a batch that comes again replaces itself.
     """
     catalog.create_schemas()
-    status = file_status(lines, max_errors)
+    checked = reliable_checkpoint(check_lines(lines))
+    status = reliable_checkpoint(file_status(lines, checked, max_errors))
+    batches = status.select("batch_id").distinct()
     for file_name, table in DELIVERY_FILES.items():
         schema = BRONZE_SCHEMAS[table]
         staged = staged_rows(lines, file_name, status)
@@ -91,16 +92,22 @@ def ingest_delivery(lines: DataFrame, catalog: Catalog, max_errors: int = MAX_ER
             stage_schema = T.StructType([T.StructField("batch_id", T.LongType()),
                                          T.StructField("line_no", T.LongType()), *schema.fields])
             create_table(catalog, "bronze", qualified, stage_schema)
-        full_refresh(staged, catalog.table("bronze", qualified))
+        _replace_batches(catalog, qualified, staged, batches)
     if not catalog.exists("bronze", "quarantine"):
         create_table(catalog, "bronze", "quarantine", T.StructType([
             T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
             T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
             T.StructField("reason", T.StringType())]))
-    full_refresh(rejected_lines(lines), catalog.table("bronze", "quarantine"))
+    _replace_batches(catalog, "quarantine", checked.where(F.col("reason").isNotNull()), batches)
     return status
 
 
+def _replace_batches(catalog: Catalog, name: str, rows: DataFrame, batches: DataFrame) -> None:
+    """Replace the given batches of a bronze table by ``rows`` and keep all others."""
+    others = catalog.read("bronze", name).join(batches, "batch_id", "left_anti")
+    full_refresh(others.select(*rows.columns).unionByName(rows), catalog.table("bronze", name))
+
+
 def merge_customers(current: DataFrame, delivered: DataFrame, merged_at: dt.datetime | None = None) -> DataFrame:
     """Silver customers after merging delivered raw customer rows.
 

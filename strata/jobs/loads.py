@@ -18,11 +18,17 @@ from pyspark.sql import types as T
 from strata.jobs.audit import Audit, AuditRecord
 from strata.plans import gold, silver
 from strata.schemas import BRONZE_SCHEMAS, GOLD_OBJECTS, INPUT_TABLES, SILVER_SCHEMAS
-from strata.sources.catalog import Catalog, create_table, full_refresh, repoint, truncate, write_version
+from strata.sources.catalog import OPS, Catalog, append, create_table, full_refresh, repoint, truncate, write_version
 from strata.sources.delimited import fields_of, parse_lines, read_extract_lines
 
 MAX_ERRORS = 10
 
+REJECTS_TABLE = "rejected_lines"
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("table_name", T.StringType()),
+    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+])
+
 BRONZE_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("rows_read", T.LongType()),
     T.StructField("rows_loaded", T.LongType()), T.StructField("rows_rejected", T.LongType()),
@@ -53,15 +59,15 @@ def write_counted(df: DataFrame, qualified: str, name: str) -> int:
     return int(obs.get["rows"])
 
 
-def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int = MAX_ERRORS,
+def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | None = MAX_ERRORS,
                 audit: Audit | None = None) -> DataFrame:
     """Fully refresh the bronze tables from delimited files (CRM tables, then ERP).
 
     ``sources`` maps a table name to a file or folder of comma-separated files
     with a header line. Lines are typed by field position; rejected lines
     (wrong field count, unconvertible value, text over 50 characters) are
-    counted while the good rows are written. A table with more than
-    ``max_errors`` rejects is emptied and the load stops: later tables are
+    counted while the good rows are written, and go to ``ops.rejected_lines`` with the reason. A table with more than
+    ``max_errors`` rejects (None: any number is fine) is emptied and the load stops: later tables are
     skipped. Returns one row per table with read, loaded and rejected counts.
     """
     spark = catalog.spark
@@ -74,16 +80,20 @@ def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int = MAX
         qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
         if failed:
             results.append((name, 0, 0, 0, "skipped"))
+            audit.add(AuditRecord("bronze", name, _now(), _now(), 0, "skipped", "an earlier table failed"))
             continue
         started = _now()
         columns = [f.name for f in BRONZE_SCHEMAS[name]]
-        parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]))
+        parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]), keep=("line",))
         obs = Observation(f"bronze_{name}")
         observed = parsed.observe(obs, F.count(F.lit(1)).alias("read"),
                                   F.count(F.when(F.col("_reason").isNotNull(), F.lit(1))).alias("rejected"))
         folder = write_version(observed.where(F.col("_reason").isNull()).select(*columns), qualified)
         read, rejected = int(obs.get["read"]), int(obs.get["rejected"])
-        if rejected > max_errors:
+        if rejected:
+            bad = parsed.where(F.col("_reason").isNotNull()).select(F.lit(audit.run_id), F.lit(name), "line", "_reason")
+            append(bad, ensure_table(catalog, OPS, REJECTS_TABLE, REJECTS_SCHEMA))
+        if max_errors is not None and rejected > max_errors:
             truncate(spark, qualified)
             failed = True
             results.append((name, read, 0, rejected, "failed"))
@@ -154,7 +164,7 @@ def load_silver(catalog: Catalog, as_of=None, mode: str = "as_written", loaded_a
         try:
             rows = write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified, f"silver_{name}")
         except Exception as exc:
-            audit.add(AuditRecord("silver", name, started, _now(), None, "failed", str(exc)[:1000]))
+            audit.add(AuditRecord("silver", name, started, _now(), None, "failed", str(exc)))
             audit.add(AuditRecord("silver", "batch", batch_start, _now(), sum(r[1] for r in results),
                                   "failed", f"{name} failed"))
             audit.flush()
@@ -204,7 +214,13 @@ def publish_gold(catalog: Catalog, mode: str = "as_written", audit: Audit | None
     batch_start = _now()
     for name in GOLD_OBJECTS:
         started = _now()
-        rows = publish_gold_object(catalog, name, mode)
+        try:
+            rows = publish_gold_object(catalog, name, mode)
+        except Exception as exc:
+            audit.add(AuditRecord("gold", name, started, _now(), None, "failed", str(exc)))
+            audit.add(AuditRecord("gold", "batch", batch_start, _now(), sum(r[1] for r in results), "failed", f"{name} failed"))
+            audit.flush()
+            raise LoadError(f"gold publication stopped at {name}") from exc
         results.append((name, rows))
         audit.add(AuditRecord("gold", name, started, _now(), rows, "ok"))
         if on_table_done:
@@ -212,3 +228,25 @@ def publish_gold(catalog: Catalog, mode: str = "as_written", audit: Audit | None
     audit.add(AuditRecord("gold", "batch", batch_start, _now(), sum(r[1] for r in results), "ok"))
     audit.flush()
     return catalog.spark.createDataFrame(results, GOLD_RESULT)
+
+
+RUN_RESULT = T.StructType([T.StructField("layer", T.StringType()), T.StructField("name", T.StringType()),
+                           T.StructField("row_count", T.LongType())])
+
+
+def load_files_to_gold(catalog: Catalog, sources: dict[str, str], max_errors: int | None = None, as_of=None,
+                       mode: str = "as_written") -> DataFrame:
+    """Run the warehouse from delimited files through bronze and silver to published gold tables.
+
+    Every table is replaced with the files' content. Returns layer, name and row_count of all
+    tables and gold objects. A failing step stops the run and raises; the audit has a row for every
+    table and layer that the run reached, under one run id.
+    """
+    audit = Audit(catalog)
+    bronze = load_bronze(catalog, sources, max_errors, audit).collect()
+    if failed := [r["table_name"] for r in bronze if r["status"] == "failed"]:
+        raise LoadError(f"bronze load stopped at {failed[0]}")
+    rows = [("bronze", r["table_name"], r["rows_loaded"]) for r in bronze]
+    rows += [("silver", *r) for r in load_silver(catalog, as_of, mode, audit=audit).collect()]
+    rows += [("gold", *r) for r in publish_gold(catalog, mode, audit=audit).collect()]
+    return catalog.spark.createDataFrame(rows, RUN_RESULT)

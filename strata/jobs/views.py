@@ -4,7 +4,8 @@ Each read of a view re-resolves the silver tables, so it always reflects their
 current contents. Surrogate keys are computed inside the view without a
 single-partition window: rows are cut into order-preserving buckets, a running
 sum over the small table of bucket sizes gives each bucket's offset, and
-``row_number`` runs per bucket. Customers bucket on a range of the customer id;
+``row_number`` runs per bucket. Customers are cut at quantiles of the customer id, so that
+buckets are even whatever the ids are;
 products on their start date and the first characters of the product number.
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import types as T
 
 from strata.sources.catalog import Catalog, publish_view
 
-# Target number of customer-id buckets; each bucket is numbered by one task.
-CUSTOMER_BUCKETS = 4096
+# Number of customer-id buckets; each bucket is numbered by one task.
+CUSTOMER_BUCKETS = 128
 
 GENDER_AS_WRITTEN = ("CASE WHEN ca.gen IS NOT NULL AND ci.cst_gndr <> ca.gen THEN ci.cst_gndr "
                      "ELSE coalesce(ca.gen, 'n/a') END")
@@ -30,6 +31,7 @@ PRODUCT_ORDER = ("product_start_date, product_number, product_id, subcategory, c
 
 
 def dim_customers_sql(silver: str, mode: str = "as_written", buckets: int = CUSTOMER_BUCKETS) -> str:
+    shares = ", ".join(f"{i / buckets}D" for i in range(1, buckets))
     gender = GENDER_CORRECTED if mode == "corrected" else GENDER_AS_WRITTEN
     return f"""
 WITH dim_rows AS (
@@ -43,9 +45,8 @@ WITH dim_rows AS (
 ),
 bucketed AS (
   SELECT d.*,
-         CAST(floor((d.customer_id - (SELECT min(cst_id) FROM {silver}.crm_cust_info))
-                    / (SELECT greatest(1, CAST(ceil((max(cst_id) - min(cst_id) + 1) / {buckets}) AS BIGINT))
-                       FROM {silver}.crm_cust_info)) AS BIGINT) AS _bucket
+         size(filter(coalesce((SELECT percentile_approx(cst_id, array({shares})) FROM {silver}.crm_cust_info), array()),
+                     b -> b < d.customer_id)) AS _bucket
   FROM dim_rows d
 ),
 sizes AS (SELECT _bucket, count(*) AS _rows FROM bucketed GROUP BY _bucket),
@@ -103,12 +104,11 @@ LEFT JOIN {dim_customers} cu ON {cust_id} = cu.customer_id
 VIEW_RESULT = T.StructType([T.StructField("view_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def register_gold_views(catalog: Catalog, mode: str = "as_written", prefix: str | None = None) -> dict[str, str]:
-    """Register dim_customers, dim_products and fact_sales as views over the silver
-    tables of ``catalog``; returns object name -> view name."""
-    prefix = catalog.prefix if prefix is None else prefix
+def register_gold_views(catalog: Catalog, mode: str = "as_written") -> dict[str, str]:
+    """Register dim_customers, dim_products and fact_sales in the gold schema as views over the silver
+    tables of ``catalog``; returns object name -> view name. They take the place of stored gold tables."""
     silver = catalog.schema("silver")
-    names = {o: f"{prefix}{o}" for o in ("dim_customers", "dim_products", "fact_sales")}
+    names = {o: catalog.table("gold", o) for o in ("dim_customers", "dim_products", "fact_sales")}
     publish_view(catalog.spark, names["dim_customers"], dim_customers_sql(silver, mode))
     publish_view(catalog.spark, names["dim_products"], dim_products_sql(silver))
     publish_view(catalog.spark, names["fact_sales"],

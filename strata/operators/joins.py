@@ -1,115 +1,65 @@
-"""Joins of the warehouse: lookups, skew-aware key swaps and anti-joins.
+"""Joins of the warehouse: lookups, key swaps and anti-joins that withstand skewed keys.
 
-Broadcasts happen only behind a measured bound (``fits_broadcast`` counts at
-most ``limit + 1`` rows). Beyond the bound a lookup becomes a shuffle join, and
-keys that carry a large share of the big side (one product on a tenth of all
-order lines, one reseller on a fiftieth) are split off and joined map-side
-against a broadcast of just their lookup rows, so no reducer receives a hot key.
+A lookup is one outer join over one scan of the big side; Spark decides from the measured size whether to broadcast
+the lookup. Keys that carry a large share of the big side (one product on a tenth of all
+order lines, one reseller on a fiftieth) are found by an exact count. Their rows, and those
+without a key, are dealt over several partitions by a salt, and their lookup rows are repeated to match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup shipped to every task instead of shuffled: at most this many
-# rows and, by per-type size estimates, at most BROADCAST_BYTES.
-BROADCAST_ROWS = 2_000_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A key is hot when it carries at least this share of the big side's rows.
+HOT_SHARE = 0.005
+# Partitions over which a hot key's rows are dealt.
+SALTS = 32
 
-# A key is "hot" when it carries at least this share of the big side's rows.
-HOT_SHARE = 0.001
 
-# Rows sampled to find hot keys; bounds the sampling cost whatever the table size.
-HOT_SAMPLE_ROWS = 1_000_000
-
-
-# Estimated bytes of one value per type name, as Spark's size estimates count
-# them; text is taken at 20 bytes, other types not listed at 16.
-TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "int": 4, "date": 4, "float": 4, "long": 8, "bigint": 8,
-              "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20}
-
-
-def row_bytes(df: DataFrame) -> int:
-    """Estimated bytes per row from the column types."""
-    return max(1, sum(TYPE_BYTES.get(f.dataType.simpleString(), 16) for f in df.schema))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows and its estimated size is at
-    most ``max_bytes``; counts at most one row past the bound."""
-    limit = min(max_rows, max_bytes // row_bytes(df))
-    return df.limit(limit + 1).count() <= limit
-
-
-def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE,
-             sample_rows: int = HOT_SAMPLE_ROWS, seed: int = 7) -> DataFrame:
-    """Non-NULL values of ``key`` carrying at least ``share`` of the rows, as column ``_hot``.
-
-    Estimated from a Bernoulli sample of about ``sample_rows`` rows, so the cost
-    is one counting pass plus a sampled scan; the result has at most ``1/share``
-    rows, which bounds its broadcast.
-    """
+def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE) -> list[Any]:
+    """The non-NULL values of ``key`` that carry at least ``share`` of the rows: 1 / share values at most."""
     total = df.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
-    expected = max(1.0, total * fraction)
-    return (sampled.select(key.alias("_hot")).where(F.col("_hot").isNotNull())
-            .groupBy("_hot").count()
-            .where(F.col("count") >= F.lit(max(2.0, share * expected)))
-            .select("_hot"))
+    counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
+    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_rows") >= share * total)).collect()] if total else []
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,
-                broadcast_rows: int = BROADCAST_ROWS, hot_share: float = HOT_SHARE) -> DataFrame:
+                hot: Sequence[Any] | None = None) -> DataFrame:
     """Left outer equi-join ``big`` to ``lookup`` on ``big_key == lookup_key``.
 
     Output: ``big``'s columns then ``lookup``'s; a NULL or unmatched key keeps
     NULL lookup columns, and a key repeated in ``lookup`` multiplies the row.
-    A lookup of at most ``broadcast_rows`` rows is broadcast. Otherwise rows
-    with a NULL key skip the join, hot keys join map-side against a broadcast of
-    their own lookup rows, and the rest is a shuffle join.
+    ``hot`` lists the hot keys if they are known, as when the key comes from a
+    table that ``big`` was made of; none for a key that is unique. They are counted otherwise.
     """
-    big_cols, lookup_cols = big.columns, lookup.columns
-    left = big.withColumn("_lk", big_key)
-    right = lookup.withColumn("_rk", lookup_key)
-    out_cols = [F.col(c) for c in big_cols] + [F.col(c) for c in lookup_cols]
-
-    if fits_broadcast(lookup, broadcast_rows):
-        joined = left.join(F.broadcast(right), F.col("_lk") == F.col("_rk"), "left")
-        return joined.select(*out_cols)
-
-    null_side = left.where(F.col("_lk").isNull()).select(
-        *[F.col(c) for c in big_cols],
-        *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in lookup_cols])
-    keyed = left.where(F.col("_lk").isNotNull())
-    hot = hot_keys(keyed, F.col("_lk"), share=hot_share)
-    hot_lookup = right.join(F.broadcast(hot), F.col("_rk") == F.col("_hot"), "left_semi")
-    if fits_broadcast(hot_lookup, broadcast_rows):
-        hot_rows = keyed.join(F.broadcast(hot), F.col("_lk") == F.col("_hot"), "left_semi")
-        cold_rows = keyed.join(F.broadcast(hot), F.col("_lk") == F.col("_hot"), "left_anti")
-        hot_joined = hot_rows.join(F.broadcast(hot_lookup), F.col("_lk") == F.col("_rk"), "left")
-        cold_joined = cold_rows.join(right, F.col("_lk") == F.col("_rk"), "left")
-        matched = hot_joined.select(*out_cols).unionByName(cold_joined.select(*out_cols))
-    else:
-        matched = keyed.join(right, F.col("_lk") == F.col("_rk"), "left").select(*out_cols)
-    return matched.unionByName(null_side)
-
-
-def enrich(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column,
-           broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Left outer equi-join to a lookup (a dimension attribute source)."""
-    return lookup_join(df, lookup, df_key, lookup_key, broadcast_rows=broadcast_rows)
-
-
-def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, key: str,
-               broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    hot = hot_keys(big, big_key) if hot is None else list(hot)
+    left, right = big.withColumn("_lk", big_key), lookup.withColumn("_rk", lookup_key)
+    same = F.col("_lk") == F.col("_rk")
+    if hot:
+        spread = F.col("_lk").isNull() | F.col("_lk").isin(hot)
+        # The salt depends on the row alone, so a repeated task deals the same rows to the same partitions.
+        salt = F.when(spread, F.pmod(F.xxhash64(*big.columns), F.lit(SALTS))).otherwise(0)
+        left = left.withColumn("_ls", salt.cast("int"))
+        copies = F.when(F.col("_rk").isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+        right = right.withColumn("_rs", F.explode(copies))
+        same = same & (F.col("_ls") == F.col("_rs"))
+    return left.join(right, same, "left").select(*big.columns, *lookup.columns)
+
+
+def enrich(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column) -> DataFrame:
+    """Add attributes to rows that each have a key of their own (such as customers) from a lookup."""
+    return lookup_join(df, lookup, df_key, lookup_key, hot=())
+
+
+def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, key: str) -> DataFrame:
     """Add a dimension's surrogate key ``key`` to ``fact`` by its natural key (NULL
     when unmatched); only the two key columns of the dimension take part."""
     keys = dim.select(F.col(key), dim_key.alias("_natural"))
-    return lookup_join(fact, keys, fact_key, F.col("_natural"), broadcast_rows=broadcast_rows).drop("_natural")
+    return lookup_join(fact, keys, fact_key, F.col("_natural")).drop("_natural")
 
 
 def missing_from(child: DataFrame, parent: DataFrame, child_key: Column, parent_key: Column,
@@ -149,7 +99,7 @@ def unmatched(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFra
         found = f"_found_{i}"
         keys = dim.select(F.col(key).alias(f"_dk_{i}")).where(F.col(f"_dk_{i}").isNotNull()).distinct()
         keys = keys.withColumn(found, F.lit(True))
-        out = lookup_join(out, keys, F.col(key), F.col(f"_dk_{i}")).drop(f"_dk_{i}")
+        out = lookup_join(out, keys, F.col(key), F.col(f"_dk_{i}"), hot_keys(fact, F.col(key))).drop(f"_dk_{i}")
         flags.append(F.col(found).isNull())
     cond = flags[0]
     for f in flags[1:]:

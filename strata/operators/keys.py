@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import lookup_join
 from strata.session import reliable_checkpoint
 
 _POSITION_BITS = 33
@@ -53,16 +52,15 @@ def add_gap_free_key(df: DataFrame, name: str, order: Sequence[Column | str],
     return keyed.select(name, *df.columns)
 
 
-def add_value_rank(df: DataFrame, value: str, name: str, descending: bool = False,
-                   num_ranges: int | None = None) -> DataFrame:
-    """Add ``name``: the rank of ``value`` with equal values sharing the lowest rank
-    (SQL ``RANK()``), over the whole table, without a single-partition window.
+def value_ranks(df: DataFrame, value: str, name: str, descending: bool = False,
+                num_ranges: int | None = None) -> DataFrame:
+    """Every distinct ``value`` (as ``_value``) with its rank ``name`` over the whole table: equal values
+    share the lowest rank (SQL ``RANK()``), without a single-partition window.
 
     Rows are first reduced to distinct values with their counts. Those are
     range-partitioned and checkpointed as in :func:`add_gap_free_key`; each range's
     offset is a running sum over the small table of range totals, and the rank is
-    offset + rows before the value in its range + 1. The value -> rank table is
-    then joined back (broadcast when small, shuffled otherwise).
+    offset + rows before the value in its range + 1.
     """
     counts = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
     order_v = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_first()
@@ -78,6 +76,5 @@ def add_value_rank(df: DataFrame, value: str, name: str, descending: bool = Fals
          - F.col("_range_rows")).alias("_offset"))
     before = F.coalesce(F.sum("_rows").over(
         Window.partitionBy("_range").orderBy("_row_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = (tagged.join(F.broadcast(offsets), "_range")
-             .select("_value", (F.col("_offset") + before + F.lit(1)).cast("bigint").alias(name)))
-    return lookup_join(df, ranks, F.col(value), F.col("_value")).drop("_value")
+    return (tagged.join(F.broadcast(offsets), "_range")
+            .select("_value", (F.col("_offset") + before + F.lit(1)).cast("bigint").alias(name)))

@@ -3,8 +3,8 @@
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which are built
 per partition and merged, so the shuffle carries one small sketch per group
 and partition instead of every distinct value. Quantiles use Spark's
-Greenwald-Khanna ``percentile_approx``. Heavy hitters are estimated from a
-Bernoulli sample whose size is bounded whatever the table size.
+Greenwald-Khanna ``percentile_approx``. Heavy hitters are counted exactly, since
+partial counts already keep the shuffle small.
 """
 
 from __future__ import annotations
@@ -14,15 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import reliable_checkpoint
-
 # log2 of the HLL register count: 2^14 registers, relative standard error about 0.8%.
 HLL_LG_K = 14
 
-# Rows a heavy-hitter estimate reads (in expectation); the share error is about
-# sqrt(p (1 - p) / HEAVY_HITTER_SAMPLE_ROWS), below 0.0003 for any share p.
-HEAVY_HITTER_SAMPLE_ROWS = 4_000_000
-
 
 def approx_distinct(c: Column | str, lg_k: int = HLL_LG_K) -> Column:
     """Estimated number of distinct non-NULL values (0 when there are none), as DOUBLE."""
@@ -37,21 +31,13 @@ def approx_quantiles(c: Column | str, quantiles: Sequence[float], accuracy: int
     return F.percentile_approx(c, list(quantiles), accuracy)
 
 
-def heavy_hitters(df: DataFrame, key: Column, min_share: float, margin: float = 0.0005,
-                  sample_rows: int = HEAVY_HITTER_SAMPLE_ROWS, seed: int = 5) -> DataFrame:
-    """Keys whose estimated share of all rows is at least ``min_share - margin``,
-    as ``key`` and ``est_share`` (count in the sample / rows in the sample).
+def heavy_hitters(df: DataFrame, key: Column, min_share: float) -> DataFrame:
+    """Keys on at least ``min_share`` of all rows, as ``key`` and ``est_share``.
 
-    The sample fraction is chosen so that about ``sample_rows`` rows are read;
-    a table smaller than that is read whole, which makes the estimate exact.
-    NULL keys count toward the total but are never reported.
+    Every row is counted. Counts are combined before the shuffle, so a heavy key costs one row per
+    partition. NULL keys count toward the total but are never reported.
     """
     total = df.count()
-    fraction = min(1.0, sample_rows / max(total, 1))
-    sample = df.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else df
-    counts = reliable_checkpoint(sample.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("_n")))
-    sampled_rows = counts.agg(F.sum("_n")).first()[0] or 0
-    if sampled_rows == 0:
-        return counts.select("key", F.lit(None).cast("double").alias("est_share")).limit(0)
-    shares = counts.select("key", (F.col("_n") / F.lit(sampled_rows)).cast("double").alias("est_share"))
-    return shares.where(F.col("key").isNotNull() & (F.col("est_share") >= F.lit(min_share - margin)))
+    counts = df.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("_n"))
+    shares = counts.select("key", (F.col("_n") / F.lit(max(total, 1))).cast("double").alias("est_share"))
+    return shares.where(F.col("key").isNotNull() & (F.col("est_share") >= F.lit(min_share)))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import month_start
 from strata.functions.ids import customer_id_from_text
 from strata.operators.joins import lookup_join
-from strata.operators.keys import add_value_rank
+from strata.operators.keys import value_ranks
 from strata.session import reliable_checkpoint
 
 
@@ -53,24 +53,32 @@ def rfm_values(cs: DataFrame, as_of: Column) -> DataFrame:
         F.coalesce(F.sum(F.col("amount").cast("bigint")), F.lit(0).cast("bigint")).alias("monetary"))
 
 
-def _score(rank: Column, n: int) -> Column:
-    return (F.lit(1) + F.floor(F.lit(5) * (rank - F.lit(1)) / F.lit(n))).cast("int")
+def _score(values: DataFrame, n: int, measure: str, descending: bool = False) -> Column:
+    """The score of ``measure`` as an expression on its value.
+
+    Scores rise with the rank, so the first value of each of the five scores tells them all.
+    """
+    ranks = value_ranks(values, measure, "_rank", descending)
+    score = (F.lit(1) + F.floor(F.lit(5) * (F.col("_rank") - F.lit(1)) / F.lit(n))).cast("int")
+    first = F.max("_value") if descending else F.min("_value")
+    out = F.lit(1)
+    for r in sorted(ranks.groupBy(score.alias("score")).agg(first.alias("first")).collect(), key=lambda r: r["score"]):
+        reached = F.col(measure) <= r["first"] if descending else F.col(measure) >= r["first"]
+        out = F.when(reached, F.lit(r["score"])).otherwise(out)
+    return out.cast("int")
 
 
 def rfm_scores(values: DataFrame) -> DataFrame:
     """Scores 1..5: rank with ties sharing the lowest rank, score = 1 + floor(5 (r - 1) / N).
 
     Recency ranks descending (recent customers score high), frequency and
-    monetary ascending. Ranks come from :func:`add_value_rank`, not a global window.
+    monetary ascending.
     """
     values = reliable_checkpoint(values)
     n = values.count()
-    ranked = add_value_rank(values, "recency_days", "_r", descending=True)
-    ranked = add_value_rank(ranked, "frequency", "_f")
-    ranked = add_value_rank(ranked, "monetary", "_m")
-    return ranked.select("customer_id", "recency_days", "frequency", "monetary",
-                         _score(F.col("_r"), n).alias("r_score"), _score(F.col("_f"), n).alias("f_score"),
-                         _score(F.col("_m"), n).alias("m_score"))
+    return values.select("customer_id", "recency_days", "frequency", "monetary",
+                         _score(values, n, "recency_days", descending=True).alias("r_score"),
+                         _score(values, n, "frequency").alias("f_score"), _score(values, n, "monetary").alias("m_score"))
 
 
 def cohort_retention(cs: DataFrame) -> DataFrame:
@@ -129,22 +137,22 @@ def standardize(values: DataFrame, columns: list[str]) -> DataFrame:
     return values.select("customer_id", *cols)
 
 
-def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 100, seed: int = 11) -> DataFrame:
+def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 10_000, seed: int = 11) -> DataFrame:
     """Lloyd's k-means on the ``z_*`` columns until assignments settle.
 
     Only the k centroids travel through the driver (k small rows per round);
     each round is one distributed pass that assigns points to the nearest
-    centroid and averages the members. An empty segment is re-seeded with the
-    point farthest from its centroid. Stops when the members' means equal the
-    centroids they were assigned with, i.e. when no assignment can change.
+    centroid and averages the members, and only the last assignment is returned. An empty
+    segment is re-seeded with the point farthest from its centroid. Stops when the members'
+    means equal the centroids they were assigned with, i.e. when no assignment can change;
+    if that takes more than ``max_iterations`` rounds it is an error.
     """
     features = [c for c in points.columns if c.startswith("z_")]
     points = reliable_checkpoint(points)
     seeds = points.orderBy(F.xxhash64(F.col("customer_id"), F.lit(seed))).limit(k * 20).collect()
     centroids = _spread_seeds([[r[c] for c in features] for r in seeds], k)
-    assigned = None
     for _ in range(max_iterations):
-        assigned = reliable_checkpoint(_assign(points, features, centroids))
+        assigned = _assign(points, features, centroids)
         means = {r["segment"]: [r[f] for f in features]
                  for r in assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()}
         for s in range(k):
@@ -158,7 +166,7 @@ def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 100, se
             # nearest to its own centroid, so the assignment has settled.
             return assigned.select("customer_id", "segment")
         centroids = updated
-    return assigned.select("customer_id", "segment")
+    raise RuntimeError(f"segments did not settle in {max_iterations} rounds")
 
 
 def _spread_seeds(candidates: list[list[float]], k: int) -> list[list[float]]:

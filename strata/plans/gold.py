@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.codes import merge_gender_as_written, merge_gender_corrected
 from strata.functions.ids import customer_id_from_text
 from strata.functions.text import fold
-from strata.operators.joins import BROADCAST_ROWS, enrich, lookup_join
+from strata.operators.joins import enrich, hot_keys, lookup_join
 from strata.operators.keys import add_gap_free_key
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -27,11 +27,12 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sh
                 "sales_amount", "quantity", "price")
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  mode: str = "as_written", broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Customer dimension: CRM customers with ERP birth date, country and merged gender.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  mode: str = "as_written") -> DataFrame:
+    """The customer dimension without its surrogate key: CRM customers with ERP birth date,
+    country and merged gender.
 
-    ``customer_key`` numbers rows 1..N by customer id. In ``as_written`` mode the
+    In ``as_written`` mode the
     ERP gender never fills a CRM gap (see ``merge_gender_as_written``); in
     ``corrected`` mode the first known value wins. Pass the demographics cleaned
     in the same mode.
@@ -41,10 +42,10 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     ca = demographics.select(F.col("cid").alias("ca_cid"), F.col("bdate").alias("ca_bdate"),
                              F.col("gen").alias("ca_gen"))
     la = locations.select(F.col("cid").alias("la_cid"), F.col("cntry").alias("la_cntry"))
-    joined = enrich(ci, ca, fold("cst_key"), fold("ca_cid"), broadcast_rows=broadcast_rows)
-    joined = enrich(joined, la, fold("cst_key"), fold("la_cid"), broadcast_rows=broadcast_rows)
+    joined = enrich(ci, ca, fold("cst_key"), fold("ca_cid"))
+    joined = enrich(joined, la, fold("cst_key"), fold("la_cid"))
     merge = merge_gender_corrected if mode == "corrected" else merge_gender_as_written
-    rows = joined.select(
+    return joined.select(
         F.col("cst_id").cast("bigint").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -55,24 +56,28 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_create_date").alias("create_date"),
         merge("cst_gndr", "ca_gen").alias("gender"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  mode: str = "as_written") -> DataFrame:
+    """Customer dimension: :func:`customer_rows` with ``customer_key``, which numbers them 1..N by customer id."""
+    rows = customer_rows(customers, demographics, locations, mode)
     tie_breakers = [c for c in rows.columns if c != "customer_id"]
     return add_gap_free_key(rows, "customer_key", ["customer_id", *tie_breakers])
 
 
-def dim_products(products: DataFrame, categories: DataFrame,
-                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Product dimension: the current version of each product with its category.
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension without its surrogate key: the current version of each product with its category.
 
     Current means the rebuilt end date is NULL (the last version of each raw key,
-    even if the source ended it). ``product_key`` numbers rows by start date,
-    product number, product id and subcategory.
+    even if the source ended it).
     """
     current = products.where(F.col("prd_end_dt").isNull()).select(
         "prd_id", "cat_id_2", "prd_key", "prd_nm", "prd_line", "prd_cost", "prd_start_dt")
     pc = categories.select(F.col("id").alias("pc_id"), F.col("cat").alias("pc_cat"),
                            F.col("subcat").alias("pc_subcat"), F.col("maintenance").alias("pc_maintenance"))
-    joined = enrich(current, pc, fold("cat_id_2"), fold("pc_id"), broadcast_rows=broadcast_rows)
-    rows = joined.select(
+    joined = enrich(current, pc, fold("cat_id_2"), fold("pc_id"))
+    return joined.select(
         F.col("prd_id").cast("bigint").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -84,13 +89,19 @@ def dim_products(products: DataFrame, categories: DataFrame,
         F.col("prd_cost").alias("product_cost"),
         F.col("prd_start_dt").alias("product_start_date"),
     )
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: :func:`product_rows` with ``product_key``, which numbers them by start
+    date, product number, product id and subcategory."""
+    rows = product_rows(products, categories)
     order = ["product_start_date", "product_number", "product_id", "subcategory",
              "category", "maintenance", "product_name", "category_id", "product_line", "product_cost"]
     return add_gap_free_key(rows, "product_key", order)
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
-               mode: str = "as_written", broadcast_rows: int = BROADCAST_ROWS,
+               mode: str = "as_written",
                product_columns=(), customer_columns=()) -> DataFrame:
     """Sales fact: each silver order line with product and customer surrogate keys.
 
@@ -102,21 +113,22 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
 
     ``product_columns`` and ``customer_columns`` name dimension attributes to
     carry along (after the fact columns); that is the star without joining the
-    finished fact back to the dimensions on their surrogate keys.
+    finished fact back to the dimensions on their surrogate keys. A dimension without
+    its surrogate key gives a fact without it.
     """
     sd = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
                       "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
-    pr = products.select(F.col("product_key"), F.col("product_number").alias("pr_number"),
+    keys = [k for k, dim in (("product_key", products), ("customer_key", customers)) if k in dim.columns]
+    pr = products.select(*[k for k in keys if k == "product_key"], F.col("product_number").alias("pr_number"),
                          *[F.col(c).alias(f"pr_{c}") for c in product_columns])
-    cu = customers.select(F.col("customer_key"), F.col("customer_id").alias("cu_id"),
+    cu = customers.select(*[k for k in keys if k == "customer_key"], F.col("customer_id").alias("cu_id"),
                           *[F.col(c).alias(f"cu_{c}") for c in customer_columns])
-    with_product = lookup_join(sd, pr, fold("sls_prd_key"), fold("pr_number"), broadcast_rows=broadcast_rows)
-    with_customer = lookup_join(with_product, cu, customer_id_from_text("sls_cust_id"), F.col("cu_id"),
-                                broadcast_rows=broadcast_rows)
+    product, customer = fold("sls_prd_key"), customer_id_from_text("sls_cust_id")
+    with_product = lookup_join(sd, pr, product, fold("pr_number"), hot_keys(sd, product))
+    with_customer = lookup_join(with_product, cu, customer, F.col("cu_id"), hot_keys(sd, customer))
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("customer_key"),
+        *keys,
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
@@ -130,13 +142,12 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
 
 def star(sales: DataFrame, customers: DataFrame, products: DataFrame, mode: str = "as_written",
          customer_columns=("country", "birth_date"),
-         product_columns=("category", "category_id", "subcategory", "product_number", "product_name"),
-         broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+         product_columns=("category", "category_id", "subcategory", "product_number", "product_name")) -> DataFrame:
     """Fact rows with the requested dimension attributes.
 
     Equal to the published fact left-joined to both dimensions on their
     surrogate keys (the keys are unique, so no row is multiplied), but built in
     the same two lookups that assign the keys.
     """
-    return fact_sales(sales, products, customers, mode=mode, broadcast_rows=broadcast_rows,
+    return fact_sales(sales, products, customers, mode=mode,
                       product_columns=product_columns, customer_columns=customer_columns)

@@ -81,10 +81,9 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
     """Learn product lines from product names and predict a line for every product
     (multinomial logistic regression, trained and applied as a Spark ML pipeline).
 
-    The feature is the series word that leads a product name: in a name such as
-    ``Summit Bags - Cobalt - 48`` the series carries the line, while the product
-    type, colour, size and category columns are shared across lines and only
-    add noise. Training uses labelled rows whose ``product_id % holdout_modulo`` is
+    The features are all words of the product name. In a name such as
+    ``Summit Bags - Cobalt - 48`` the leading word names the series, which carries the
+    line, so it counts as a feature of its own with more weight. Training uses labelled rows whose ``product_id % holdout_modulo`` is
     at least ``holdout_below``; the rest are held out for measuring accuracy.
     """
     from pyspark.ml import Pipeline
@@ -92,17 +91,18 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
     from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
     words = F.split(F.lower(F.coalesce(F.col("product_name"), F.lit(""))), "[^\\p{L}\\p{N}]+")
-    lead = F.filter(words, lambda w: w != F.lit(""))
-    tagged = F.array(F.concat(F.lit("series="), F.coalesce(F.try_element_at(lead, F.lit(1)), F.lit(""))))
-    rows = dim_products.select("product_key", "product_id", "product_line",
-                               tagged.alias("_tokens"))
+    named = F.filter(words, lambda w: w != F.lit(""))
+    series = F.concat(F.lit("series="), F.coalesce(F.try_element_at(named, F.lit(1)), F.lit("")))
+    # Counts, not presence: the series word stands for as many as eight others.
+    tokens = F.concat(F.array_repeat(series, 8), named)
+    rows = dim_products.select("product_key", "product_id", "product_line", tokens.alias("_tokens"))
     known = F.when(F.col("product_line").isin(*KNOWN_LINES), F.col("product_line"))
     rows = rows.withColumn("known_line", known)
     train = rows.where(F.col("known_line").isNotNull()
                        & ((F.col("product_id") % holdout_modulo) >= holdout_below))
     indexer = StringIndexer(inputCol="known_line", outputCol="_label").fit(train)
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18, binary=True),
+        HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),
         indexer,
         LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                            family="multinomial", regParam=0.01, maxIter=200),
@@ -113,9 +113,9 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
     return scored.select("product_key", "product_id", "known_line", "predicted_line")
 
 
-def sales_forecast(star: DataFrame, horizon: int = 6, history_months: int = 36) -> DataFrame:
+def sales_forecast(star: DataFrame, horizon: int = 6) -> DataFrame:
     """Next ``horizon`` months of sales amount per category from a least-squares
-    linear trend over the last ``history_months`` months of monthly totals
+    linear trend over the monthly totals since the category's first month
     (months without facts count 0; forecasts never go below 0).
 
     Fitting uses the built-in ``regr_slope``/``regr_intercept`` aggregates, one
@@ -125,9 +125,9 @@ def sales_forecast(star: DataFrame, horizon: int = 6, history_months: int = 36)
                .groupBy(F.col("category"), month_start("order_date").alias("order_month"))
                .agg(F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).alias("amount")))
     idx = (F.year("order_month") * 12 + F.month("order_month") - 1).alias("_t")
-    spans = monthly.groupBy("category").agg(F.max("order_month").alias("_last"))
+    spans = monthly.groupBy("category").agg(F.min("order_month").alias("_first"), F.max("order_month").alias("_last"))
     months = spans.select("category", "_last", F.explode(F.sequence(
-        F.add_months("_last", -(history_months - 1)), F.col("_last"), F.expr("interval 1 month"))).alias("order_month"))
+        F.col("_first"), F.col("_last"), F.expr("interval 1 month"))).alias("order_month"))
     m = monthly.select(F.col("category").alias("_c"), F.col("order_month").alias("_m"), "amount")
     filled = (months.join(m, F.col("category").eqNullSafe(F.col("_c")) & (F.col("order_month") == F.col("_m")), "left")
               .select("category", "_last", "order_month", F.coalesce("amount", F.lit(0)).cast("double").alias("amount")))

@@ -31,7 +31,7 @@ MODES = ("as_written", "corrected")
 
 def load_stamp(loaded_at: dt.datetime | None = None) -> Column:
     """The ``dwh_create_date`` value: one load time shared by every row of a run."""
-    return F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz").alias(LOAD_STAMP)
+    return F.lit((loaded_at or dt.datetime.now()).isoformat(sep=" ")).cast("timestamp_ntz").alias(LOAD_STAMP)
 
 
 def _check_mode(mode: str) -> None:
@@ -81,9 +81,11 @@ def clean_products(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> D
 
 
 def clean_sales(bronze: DataFrame, mode: str = "as_written", loaded_at: dt.datetime | None = None,
-                on_invalid: str = "error") -> DataFrame:
+                on_invalid: str = "error", keep: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with dates converted and price and sales repaired, with no shuffle.
 
+    ``keep`` names further columns of ``bronze`` to carry along.
+
     Price and sales are repaired in one projection from the raw values; dates
     are converted by :func:`add_int_dates` on top of it.
 
@@ -105,7 +107,7 @@ def clean_sales(bronze: DataFrame, mode: str = "as_written", loaded_at: dt.datet
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         new_sales.alias("sls_sales"),
         quantity_out.cast("int").alias("sls_quantity"),
-        price_out.cast("int").alias("sls_price"),
+        price_out.cast("int").alias("sls_price"), *keep,
     )
     dated = add_int_dates(repaired, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"], on_invalid)
     return dated.select("*", load_stamp(loaded_at))

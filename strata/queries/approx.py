@@ -14,7 +14,7 @@ from strata.sources.tables import read_input
 
 def approx_distinct_customers_by_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct buying customers per country, with exact fact rows."""
-    star = Warehouse(spark, sf_dir).star(customer_columns=("country",), product_columns=())
+    star = Warehouse(spark, sf_dir).star(customer_columns=("country",), product_columns=(), keys=True)
     return star.groupBy("country").agg(F.count(F.lit(1)).alias("sales_rows"),
                                        approx_distinct("customer_key").alias("est_customers"))
 

@@ -100,14 +100,13 @@ def dq_sales_orphans(spark: SparkSession, sf_dir: str, null_aware: bool = True)
     sales = read_input(spark, sf_dir, "crm_sales_details")
     customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
     products = silver.clean_products(read_input(spark, sf_dir, "crm_prd_info"))
-    by_customer = missing_from(sales, customers, customer_id_from_text("sls_cust_id", strict=False),
+    # Lines are counted per raw value first, so the joins see each value once.
+    counts = {kind: sales.groupBy(F.lit(kind).alias("kind"), F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+              for kind, column in (("customer", "sls_cust_id"), ("product", "sls_prd_key"))}
+    by_customer = missing_from(counts["customer"], customers, customer_id_from_text("value", strict=False),
                                F.col("cst_id"), null_aware=null_aware)
-    by_product = missing_from(sales, products, fold("sls_prd_key"), fold("prd_key"), null_aware=null_aware)
-    parts = [
-        by_customer.groupBy(F.lit("customer").alias("kind"), F.col("sls_cust_id").alias("value")).count(),
-        by_product.groupBy(F.lit("product").alias("kind"), F.col("sls_prd_key").alias("value")).count(),
-    ]
-    return parts[0].unionByName(parts[1]).withColumnRenamed("count", "rows")
+    by_product = missing_from(counts["product"], products, fold("value"), fold("prd_key"), null_aware=null_aware)
+    return by_customer.unionByName(by_product)
 
 
 def dq_erp_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,9 +118,9 @@ def dq_erp_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     ]
     out = None
     for source, ids in sources:
-        orphans = missing_from(ids, customers, fold("cid"), fold("cst_key"), null_aware=False)
-        part = (orphans.where(F.col("cid").isNotNull())
-                .groupBy(F.lit(source).alias("source"), F.col("cid")).agg(F.count(F.lit(1)).alias("rows")))
+        counts = (ids.where(F.col("cid").isNotNull())
+                  .groupBy(F.lit(source).alias("source"), F.col("cid")).agg(F.count(F.lit(1)).alias("rows")))
+        part = missing_from(counts, customers, fold("cid"), fold("cst_key"), null_aware=False)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -145,3 +144,35 @@ def dq_orphan_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dq_repeated_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines delivered more than once, identical in every column."""
     return quality.repeated_rows(read_input(spark, sf_dir, "crm_sales_details"))
+
+
+def dq_customer_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """CRM customers that neither ERP extract knows, counted per year in which they were created."""
+    customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
+    known = (silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF).select("cid")
+             .unionByName(silver.clean_locations(read_input(spark, sf_dir, "erp_loc_a101")).select("cid")))
+    missing = missing_from(customers, known, fold("cst_key"), fold("cid"), null_aware=False)
+    return missing.groupBy(F.year("cst_create_date").alias("create_year")).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and amounts of sales per order year in bronze, silver and gold, with what changed between them.
+
+    Cleaning keeps every line, so bronze and silver are compared line by line in one pass.
+    """
+    wh = Warehouse(spark, sf_dir)
+    lines = silver.clean_sales(wh.bronze["crm_sales_details"].withColumn("_raw", F.col("sls_sales")), keep=("_raw",))
+
+    def amount(c: str):
+        return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint")
+
+    stored = lines.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("silver_rows"), amount("_raw").alias("bronze_amount"), amount("sls_sales").alias("silver_amount"),
+        F.count(F.when(~F.col("_raw").eqNullSafe(F.col("sls_sales")), F.lit(1))).alias("repaired_rows"))
+    gold = wh.fact_sales.groupBy(F.year("order_date").alias("_year")).agg(
+        F.count(F.lit(1)).alias("gold_rows"), amount("sales_amount").alias("gold_amount"),
+        F.count(F.when(F.col("product_key").isNull() | F.col("customer_key").isNull(), F.lit(1))).alias("unmatched_rows"))
+    joined = stored.join(gold, F.col("order_year").eqNullSafe(F.col("_year")))
+    return joined.select("order_year", F.col("silver_rows").alias("bronze_rows"), "silver_rows", "gold_rows", "bronze_amount",
+                         "silver_amount", "gold_amount", "repaired_rows",
+                         (F.col("gold_rows") - F.col("silver_rows")).alias("fanout_rows"), "unmatched_rows")

@@ -12,7 +12,7 @@ from strata.functions.dates import int_to_date
 from strata.functions.ids import category_of_key, number_of_key, strip_prefix, strip_separator
 from strata.functions.text import fold
 from strata.operators.cleaning import preview
-from strata.operators.joins import BROADCAST_ROWS, lookup_join
+from strata.operators.joins import lookup_join
 from strata.operators.keys import add_gap_free_key
 from strata.operators.windows import keep_latest, number_versions
 from strata.plans import silver
@@ -105,7 +105,7 @@ def merged_gender(spark: SparkSession, sf_dir: str) -> DataFrame:
     customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info")).select("cst_key", "cst_gndr")
     demo = (silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF, mode="corrected")
             .select(F.col("cid").alias("_cid"), F.col("gen").alias("_gen"), F.lit(True).alias("_matched")))
-    joined = lookup_join(customers, demo, fold("cst_key"), fold("_cid"), broadcast_rows=BROADCAST_ROWS)
+    joined = lookup_join(customers, demo, fold("cst_key"), fold("_cid"))
     combos = (joined.groupBy(F.col("cst_gndr").alias("crm_gender"), F.col("_gen").alias("erp_gender"),
                              F.coalesce(F.col("_matched"), F.lit(False)).alias("matched"))
               .agg(F.count(F.lit(1)).alias("rows")))

@@ -49,6 +49,7 @@ def customer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     catalog = scratch_catalog(spark, "upsert")
     silver_table = create_table(catalog, "silver", "crm_cust_info", SILVER_SCHEMAS["crm_cust_info"])
     full_refresh(clean_customers(read_input(spark, sf_dir, "crm_cust_info")), silver_table)
-    ingest.ingest_delivery(_lines(spark, sf_dir), catalog)
-    staged = catalog.read("bronze", "stage_crm_cust_info").drop("batch_id", "line_no")
-    return ingest.upsert_customers(catalog, staged)
+    lines = _lines(spark, sf_dir)
+    ingest.ingest_delivery(lines, catalog)
+    delivered = ingest.loaded_rows(lines, "crm/cust_info.csv").drop("batch_id", "line_no")
+    return ingest.upsert_customers(catalog, delivered)

@@ -14,8 +14,8 @@ from strata.sources.tables import read_input
 
 
 def _star(spark: SparkSession, sf_dir: str, customer_columns=("country", "birth_date"),
-          product_columns=("category",)) -> DataFrame:
-    return Warehouse(spark, sf_dir).star(customer_columns=customer_columns, product_columns=product_columns)
+          product_columns=("category",), keys: bool = False) -> DataFrame:
+    return Warehouse(spark, sf_dir).star(customer_columns=customer_columns, product_columns=product_columns, keys=keys)
 
 
 def monthly_sales_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def top_products_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_by_country_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales amount, order lines and customers per customer country and order year."""
-    return reports.revenue_by_country_year(_star(spark, sf_dir, customer_columns=("country",), product_columns=()))
+    return reports.revenue_by_country_year(_star(spark, sf_dir, customer_columns=("country",), product_columns=(), keys=True))
 
 
 def sales_by_age_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales amount by customer age band at the time of the order."""
-    return reports.sales_by_age_band(_star(spark, sf_dir, customer_columns=("birth_date",), product_columns=()))
+    return reports.sales_by_age_band(_star(spark, sf_dir, customer_columns=("birth_date",), product_columns=(), keys=True))
 
 
 def shipping_lead_times(spark: SparkSession, sf_dir: str) -> DataFrame:

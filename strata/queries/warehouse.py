@@ -54,7 +54,8 @@ def silver_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_sales_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean CRM order lines with price and quantity in their own columns and zero prices repaired."""
-    return silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details"), mode="corrected")
+    return _load_silver_table(spark, "crm_sales_details",
+                              silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details"), mode="corrected"))
 
 
 def silver_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def silver_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_demographics_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean ERP demographics, also mapping spelled-out genders."""
-    return silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF, mode="corrected")
+    return _load_silver_table(spark, "erp_cust_az12",
+                              silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF, mode="corrected"))
 
 
 def silver_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -117,9 +119,13 @@ class Warehouse:
 
     def star(self, customer_columns=("country", "birth_date"),
              product_columns=("category", "category_id", "subcategory", "product_number",
-                              "product_name")) -> DataFrame:
-        """Fact rows with the requested dimension attributes."""
-        return gold.star(self.silver["crm_sales_details"], self.dim_customers, self.dim_products, mode=self.mode,
+                              "product_name"), keys: bool = False) -> DataFrame:
+        """Fact rows with the requested dimension attributes, and surrogate keys if asked for."""
+        s = self.silver
+        customers = self.dim_customers if keys else gold.customer_rows(
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], mode=self.mode)
+        products = self.dim_products if keys else gold.product_rows(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        return gold.star(s["crm_sales_details"], customers, products, mode=self.mode,
                          customer_columns=customer_columns, product_columns=product_columns)
 
 

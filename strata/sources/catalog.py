@@ -154,7 +154,7 @@ def append(df: DataFrame, qualified: str) -> None:
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> str:
-    """Register ``name`` as a view defined by SQL text, so every read re-resolves the
-    tables it names and reflects their current contents."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    """Register ``name`` in the catalog as a view defined by SQL text, for this and later sessions. Every
+    read re-resolves the tables it names and reflects their current contents."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return name

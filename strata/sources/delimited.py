@@ -23,6 +23,7 @@ REASONS = ("field_count", "bad_number", "bad_date", "bad_timestamp", "too_long")
 _INTEGER = r"^[+-]?[0-9]+$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_BLANK = r"^[\x00-\x20]*$"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ def fields_of(schema: T.StructType) -> list[Field]:
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _raw(parts: Column, i: int) -> Column:
@@ -57,8 +58,10 @@ def _date(raw: Column) -> tuple[Column, Column]:
 
 
 def _timestamp(raw: Column) -> tuple[Column, Column]:
-    value = F.when(raw.rlike(_TIMESTAMP), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
-                   .cast("timestamp_ntz"))
+    """A time, or a date for its midnight."""
+    text = F.when(raw.rlike(_DATE), F.concat(raw, F.lit(" 00:00:00"))).otherwise(raw)
+    # Casting keeps the written time in every session time zone; the pattern rules out looser forms.
+    value = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
     return value, raw.isNotNull() & value.isNull()
 
 
@@ -108,8 +111,12 @@ def parse_lines(lines: DataFrame, fields: list[Field], line_col: str = "line",
 
 def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     """Data lines of delimited files (each file's first line is its header and is
-    skipped), one ``line`` column, read in parallel splits."""
-    return (spark.read.format("csv")
+    skipped), one ``line`` column, read in parallel splits.
+
+    The reader that skips headers also skips blank lines, so a second pass adds these.
+    """
+    blank = spark.read.text(path).where(F.col("value").rlike(_BLANK)).select(F.col("value").alias("line"))
+    lines = (spark.read.format("csv")
             .schema("line string")
             .option("header", True)
             .option("sep", "\u0001")
@@ -121,6 +128,7 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", False)
             .load(path)
             .select(F.coalesce(F.col("line"), F.lit("")).alias("line")))
+    return lines.unionByName(blank)
 
 
 def to_delimited_line(df: DataFrame) -> Column:

@@ -77,16 +77,3 @@ def test_top_products(spark, sf001):
             assert p not in est
     for p, e in est.items():
         assert abs(e - shares[p]) <= 0.001
-
-
-def test_top_products_sampled_estimate(spark, sf001):
-    """With a forced small sample the estimate still respects the error bounds on the hot product."""
-    from strata.operators.sketches import heavy_hitters
-
-    sales = read_input(spark, sf001, "crm_sales_details")
-    sampled = {r["key"]: r["est_share"] for r in heavy_hitters(sales, fold("sls_prd_key"), 0.05,
-                                                               sample_rows=40_000).collect()}
-    total = sales.count()
-    top = sales.groupBy(fold("sls_prd_key").alias("p")).count().orderBy(F.col("count").desc()).first()
-    assert top["p"] in sampled
-    assert abs(sampled[top["p"]] - top["count"] / total) < 0.01

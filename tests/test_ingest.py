@@ -30,7 +30,7 @@ def test_customer_upsert_matches_reference(spark, sf001):
 
 def test_loaded_and_rejected_partition_the_data_lines(spark, sf001):
     lines = ingest.read_input(spark, sf001, "extract_lines")
-    rejects = ingest_job.rejected_lines(lines).count()
+    rejects = ingest_job.check_lines(lines).where("reason IS NOT NULL").count()
     loaded = sum(ingest_job.loaded_rows(lines, f).count() for f in ingest_job.DELIVERY_FILES)
     assert loaded + rejects == lines.where(F.col("line_no") > 1).count()
 
@@ -53,10 +53,10 @@ def test_hand_written_lines(spark):
     assert set(good) == {2, 3}
     assert good[2]["cst_id"] == 7 and good[2]["cst_lastname"] == " Lee " and str(good[2]["cst_create_date"]) == "2024-02-29"
     assert good[3]["cst_lastname"] == '"Q"' and good[3]["cst_create_date"] is None
-    reasons = {r["line_no"]: r["reason"] for r in ingest_job.rejected_lines(lines).collect()}
+    reasons = {r["line_no"]: r["reason"] for r in ingest_job.check_lines(lines).where("reason IS NOT NULL").collect()}
     assert reasons == {4: "bad_number", 5: "bad_date", 6: "field_count", 7: "field_count", 8: "too_long",
                        9: "bad_date"}
-    status = ingest_job.file_status(lines, max_errors=5).where(F.col("file_name") == "crm/cust_info.csv").first()
+    status = ingest_job.file_status(lines, ingest_job.check_lines(lines), max_errors=5).where(F.col("file_name") == "crm/cust_info.csv").first()
     assert (status["data_lines"], status["loaded"], status["rejected"], status["status"]) == (8, 2, 6, "failed")
 
 

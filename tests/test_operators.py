@@ -14,7 +14,7 @@ from strata.functions.codes import map_codes, merge_gender_as_written, merge_gen
 from strata.functions.dates import int_to_date, null_future
 from strata.functions.ids import category_of_key, customer_id_from_text, number_of_key, strip_prefix, strip_separator
 from strata.operators.joins import hot_keys, lookup_join, missing_from
-from strata.operators.keys import add_gap_free_key, add_value_rank
+from strata.operators.keys import add_gap_free_key, value_ranks
 from strata.operators.windows import close_versions, keep_latest
 from strata.schemas import GENDER, GENDER_SPELLED, MARITAL_STATUS, PRODUCT_LINE
 
@@ -23,23 +23,42 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
-def test_lookup_join_hot_split_equals_plain_left_join(spark, broadcast_rows):
+@pytest.mark.parametrize("hot", [None, (), (1, 2)])
+def test_lookup_join_equals_plain_left_join(spark, hot):
     # Made-up skewed fact: key 1 carries most rows, some keys are NULL or unknown.
     fact = spark.range(0, 20000).select(
         F.when(F.col("id") % 10 < 6, F.lit(1)).when(F.col("id") % 10 == 6, F.lit(None))
         .otherwise(F.col("id") % 97).cast("bigint").alias("k"), F.col("id"))
     dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "two again"), (5, "five"), (None, "null key")],
                                 "dk bigint, label string")
-    got = lookup_join(fact, dim, F.col("k"), F.col("dk"), broadcast_rows=broadcast_rows, hot_share=0.05)
+    got = lookup_join(fact, dim, F.col("k"), F.col("dk"), hot)
     expected = fact.join(dim, fact.k == dim.dk, "left").select(*fact.columns, *dim.columns)
     assert got.columns == expected.columns
     assert _rows(got) == _rows(expected)
 
 
-def test_hot_keys_finds_the_heavy_key(spark):
+def test_hot_rows_spread_over_partitions_with_one_scan(spark, tmp_path):
+    spark.range(0, 40000).select(F.when(F.col("id") % 4 > 0, F.lit(7)).otherwise(F.col("id")).alias("k"), "id").write.parquet(str(tmp_path / "fact"))
+    fact = spark.read.parquet(str(tmp_path / "fact"))
+    dim = spark.range(0, 40000).select(F.col("id").alias("dk"), F.lit("x").alias("label"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, v in zip(kept, ("-1", "false")):
+            spark.conf.set(k, v)
+        joined = lookup_join(fact, dim, F.col("k"), F.col("dk"))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 40000 and max(sizes) < 15000
+    assert plan.count("FileScan parquet") == 1
+
+
+def test_hot_keys_are_counted_exactly(spark):
     df = spark.range(0, 50000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
-    assert [r["_hot"] for r in hot_keys(df, F.col("k"), share=0.01, sample_rows=5000).collect()] == [7]
+    assert hot_keys(df, F.col("k"), share=0.01) == [7]
+    assert hot_keys(df.limit(0), F.col("k")) == []
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 7])
@@ -57,7 +76,8 @@ def test_gap_free_key_matches_global_row_number(spark, ranges):
 @pytest.mark.parametrize("descending", [False, True])
 def test_value_rank_matches_sql_rank(spark, descending):
     df = spark.range(0, 3000).select(F.col("id"), (F.col("id") * 31 % 97).alias("v"))
-    got = add_value_rank(df, "v", "r", descending=descending, num_ranges=5)
+    ranks = value_ranks(df, "v", "r", descending=descending, num_ranges=5)
+    got = df.join(ranks, df.v == ranks["_value"]).drop("_value")
     order = F.col("v").desc() if descending else F.col("v").asc()
     expected = df.withColumn("r", F.rank().over(Window.orderBy(order)).cast("bigint"))
     assert _rows(got.select("id", "v", "r")) == _rows(expected.select("id", "v", "r"))
