@@ -43,12 +43,13 @@ WITH dim_rows AS (
   LEFT JOIN {silver}.erp_cust_az12 ca ON upper(rtrim(ci.cst_key)) = upper(rtrim(ca.cid))
   LEFT JOIN {silver}.erp_loc_a101 la ON upper(rtrim(ci.cst_key)) = upper(rtrim(la.cid))
 ),
-bucketed AS (
-  SELECT d.*,
-         size(filter(coalesce((SELECT percentile_approx(cst_id, array({shares})) FROM {silver}.crm_cust_info), array()),
-                     b -> b < d.customer_id)) AS _bucket
+bounded AS (
+  SELECT d.*, coalesce((SELECT percentile_approx(cst_id, array({shares})) FROM {silver}.crm_cust_info), array()) AS _bounds
   FROM dim_rows d
 ),
+bucketed AS (
+  SELECT b.*, size(filter(b._bounds, x -> x < b.customer_id)) AS _bucket FROM bounded b
+),
 sizes AS (SELECT _bucket, count(*) AS _rows FROM bucketed GROUP BY _bucket),
 offsets AS (
   SELECT _bucket, sum(_rows) OVER (ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - _rows AS _offset

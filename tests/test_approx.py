@@ -19,7 +19,7 @@ def _key(v):
 
 def test_distinct_customers_by_country(spark, sf001):
     est = {r["country"]: r for r in approx.approx_distinct_customers_by_country(spark, sf001).collect()}
-    star = Warehouse(spark, sf001).star(customer_columns=("country",), product_columns=())
+    star = Warehouse(spark, sf001).star(customer_columns=("country",), product_columns=(), keys=True)
     exact = star.groupBy("country").agg(F.count(F.lit(1)).alias("rows"),
                                          F.countDistinct("customer_key").alias("d")).collect()
     assert len(est) == len(exact)
