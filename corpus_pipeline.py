@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.byte_bpe import decode_texts, encode_texts
+from strata.llm.byte_bpe import encode_and_decode
 from strata.llm.decontaminate import drop_contaminated
 from strata.llm.line_dedup import drop_repeated_lines
 from strata.llm.near_dedup import find_near_duplicates
@@ -44,8 +44,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its text again."""
-    vocabulary = gpt_vocabulary()
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_and_decode(docs, gpt_vocabulary())
     return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.col("text").cast("binary")).alias("intact"))
 

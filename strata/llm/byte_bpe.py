@@ -204,6 +204,15 @@ def _decoding(vocabulary: Vocabulary) -> Callable[[pa.Array], list[pa.Array]]:
     return lambda ids: [_by_slices(decoder.decode, ids)]
 
 
+def _round_trip(vocabulary: Vocabulary) -> Callable[[pa.Array], list[pa.Array]]:
+    encode, decode = _encoding(vocabulary), _decoding(vocabulary)
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        ids, = encode(texts)
+        return [ids, *decode(ids)]
+    return run
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", ids_col: str = "token_ids",
                  keep: list[str] | None = None) -> DataFrame:
     """Add each text's token ids, packed as little-endian unsigned 32-bit integers.
@@ -220,3 +229,10 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "
     """Add the bytes that packed token ids stand for; null ids give no bytes, an unknown id is an error."""
     added = StructType([StructField(bytes_col, BinaryType())])
     return score_texts(encoded, ids_col, added, partial(_decoding, vocabulary), keep)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", ids_col: str = "token_ids",
+                      bytes_col: str = "decoded", keep: list[str] | None = None) -> DataFrame:
+    """Add both the token ids and the bytes they decode to, with one worker process per task."""
+    added = StructType([StructField(ids_col, BinaryType()), StructField(bytes_col, BinaryType())])
+    return score_texts(docs, text_col, added, partial(_round_trip, vocabulary), keep)

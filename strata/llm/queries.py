@@ -56,8 +56,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
     vocabulary = gpt_vocabulary()
     docs = read_input(spark, sf_dir, "documents")
-    encoded = byte_bpe.encode_texts(docs, vocabulary, keep=["doc_id"])
-    decoded = byte_bpe.decode_texts(encoded, vocabulary)
+    decoded = byte_bpe.encode_and_decode(docs, vocabulary, keep=["doc_id"])
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from strata.llm.byte_bpe import PATTERN, Encoder, decode_texts, encode_texts
+from strata.llm.byte_bpe import PATTERN, Encoder, decode_texts, encode_and_decode, encode_texts
 from strata.llm.queries import gpt_vocabulary
 from tests.llm.conftest import ODD_TEXTS
 
@@ -40,4 +40,5 @@ def test_odd_rows_and_round_trip(vocabulary, library, odd_docs, no_docs):
     for r in decoded.collect():
         assert bytes(r.token_ids) == packed(library, texts[r.doc_id])
         assert bytes(r.decoded) == (texts[r.doc_id] or "").encode()
+    assert sorted(map(str, encode_and_decode(odd_docs, vocabulary).collect())) == sorted(map(str, decoded.collect()))
     assert decode_texts(encode_texts(no_docs, vocabulary), vocabulary).count() == 0
