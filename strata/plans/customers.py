@@ -10,6 +10,7 @@ most one row per order day of one customer.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ from strata.functions.dates import month_start
 from strata.functions.ids import customer_id_from_text
 from strata.operators.joins import lookup_join
 from strata.operators.keys import value_ranks
+from strata.plans.silver import describe_customers
 from strata.session import reliable_checkpoint
 
 
@@ -186,3 +188,68 @@ def _assign(points: DataFrame, features: list[str], centroids: list[list[float]]
         best = F.when(dists[s] < best_d, F.lit(s)).otherwise(best)
         best_d = F.least(best_d, dists[s])
     return points.select("customer_id", *features, best.cast("int").alias("segment"), best_d.alias("_dist"))
+
+
+DETAILS = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+
+
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every version of each customer's details with the dates between which it was valid.
+
+    Rows without an id or a create date are left out. Per customer and date the row with the
+    greatest details counts, and a date that changes nothing starts no version.
+    """
+    known = raw.where(F.col("cst_id").isNotNull() & F.col("cst_create_date").isNotNull())
+    cleaned = describe_customers(known).select("cst_id", "cst_create_date", F.struct(*DETAILS).alias("_now"))
+    daily = cleaned.groupBy("cst_id", "cst_create_date").agg(F.max("_now").alias("_now"))
+    by_date = Window.partitionBy("cst_id").orderBy("cst_create_date")
+    changed = (daily.withColumn("_before", F.lag("_now").over(by_date))
+               .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.col("_now"))))
+    versions = changed.withColumns({"version_no": F.row_number().over(by_date),
+                                    "valid_to": F.date_sub(F.lead("cst_create_date").over(by_date), 1)})
+    return versions.select("cst_id", "version_no", "_now.*", F.col("cst_create_date").alias("valid_from"), "valid_to",
+                           F.col("valid_to").isNull().alias("is_current"))
+
+
+def buying_habits(cs: DataFrame, until: dt.date) -> DataFrame:
+    """What a customer's orders before ``until`` tell about the next one: a row per customer with an order by then."""
+    end = F.lit(until)
+    before = cs.where(F.col("order_date") < end)
+    days = F.datediff(end, F.col("order_date"))
+    recent = [F.countDistinct(F.when(days <= n, F.col("order_number"))).alias(f"orders_{n}") for n in (91, 182, 365)]
+    per = before.groupBy("customer_id").agg(
+        F.min(days).alias("since_last"), F.max(days).alias("since_first"), F.countDistinct("order_number").alias("orders"),
+        F.coalesce(F.sum(F.greatest("amount", F.lit(0)).cast("bigint")), F.lit(0)).alias("spent"), *recent)
+    # Counts and times matter by their ratio: one order more means much after the first, little after the tenth.
+    return per.select("customer_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in per.columns[1:]])
+
+
+def repurchase_prediction(cs: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1), months: int = 6) -> DataFrame:
+    """The chance that each past buyer orders again within ``months`` months from ``cutoff``, and whether they did.
+
+    A logistic regression learns from the same number of months before the cutoff: who
+    bought in them, given their orders until then. No later sale takes part.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    def month(shift: int) -> dt.date:
+        index = cutoff.year * 12 + cutoff.month - 1 + shift
+        return dt.date(index // 12, index % 12 + 1, cutoff.day)
+
+    def buyers(start: dt.date, end: dt.date) -> DataFrame:
+        return (cs.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end)))
+                .select("customer_id", F.lit(1.0).alias("bought")).distinct())
+
+    def labelled(until: dt.date, end: dt.date) -> DataFrame:
+        return buying_habits(cs, until).join(buyers(until, end), "customer_id", "left").fillna(0.0, ["bought"])
+
+    train, now = reliable_checkpoint(labelled(month(-months), cutoff)), labelled(cutoff, month(months))
+    seen = train.agg(F.avg("bought")).first()[0]
+    if seen in (None, 0.0, 1.0):
+        return now.select("customer_id", F.lit(0.5 if seen is None else seen).alias("probability"), (F.col("bought") > 0).alias("bought"))
+    features = VectorAssembler(inputCols=[c for c in train.columns if c not in ("customer_id", "bought")], outputCol="features")
+    model = LogisticRegression(labelCol="bought", regParam=0.001).fit(features.transform(train))
+    chance = vector_to_array("probability")[1]
+    return model.transform(features.transform(now)).select("customer_id", chance.alias("probability"), (F.col("bought") > 0).alias("bought"))

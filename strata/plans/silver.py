@@ -44,8 +44,12 @@ def clean_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
 
     Codes ignore trailing spaces and case but not leading spaces (``' S'`` is n/a).
     """
-    latest = trim_columns(keep_latest(bronze, "cst_id", "cst_create_date"), ["cst_firstname", "cst_lastname"])
-    return latest.select(
+    return describe_customers(keep_latest(bronze, "cst_id", "cst_create_date")).select("*", load_stamp(loaded_at))
+
+
+def describe_customers(bronze: DataFrame) -> DataFrame:
+    """Customer rows with names trimmed and codes as words, each row by itself."""
+    return trim_columns(bronze, ["cst_firstname", "cst_lastname"]).select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         F.col("cst_key"),
         F.col("cst_firstname"),
@@ -53,7 +57,6 @@ def clean_customers(bronze: DataFrame, loaded_at: dt.datetime | None = None) ->
         map_codes("cst_marital_status", MARITAL_STATUS).alias("cst_marital_status"),
         map_codes("cst_gndr", GENDER).alias("cst_gndr"),
         F.col("cst_create_date"),
-        load_stamp(loaded_at),
     )
 
 

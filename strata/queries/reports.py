@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.dates import as_of_literal
+from strata.jobs.changes import merge_sales_changes, read_order_lines
+from strata.jobs.ingest import loaded_rows
 from strata.plans import customers as cust
 from strata.plans import products as prod
 from strata.plans import reports
 from strata.plans import silver
 from strata.queries.warehouse import AS_OF, Warehouse
+from strata.session import scratch_dir
 from strata.sources.tables import read_input
 
 
@@ -117,3 +120,30 @@ def product_line_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast the next six months of sales amount per product category."""
     return prod.sales_forecast(_star(spark, sf_dir, customer_columns=()))
+
+
+def sales_changes_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order lines that remain after merging the change feed into an empty table."""
+    path = f"{scratch_dir(spark, 'order-lines')}/lines"
+    merge_sales_changes(read_input(spark, sf_dir, "crm_sales_changes"), path)
+    return read_order_lines(spark, path)
+
+
+def sales_returns_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Returned order lines, units and amount per product category and month."""
+    sales = silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details"))
+    later = sales_changes_merge(spark, sf_dir)
+    columns = ["sls_prd_key", "sls_order_dt", "sls_sales", "sls_price"]
+    return prod.sales_returns(sales.select(*columns).unionByName(later.select(*columns)), Warehouse(spark, sf_dir).dim_products)
+
+
+def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of the customers' details, from the extract and the delivered customer file."""
+    extract = read_input(spark, sf_dir, "crm_cust_info")
+    delivered = loaded_rows(read_input(spark, sf_dir, "extract_lines"), "crm/cust_info.csv")
+    return cust.customer_history(extract.unionByName(delivered.select(*extract.columns)))
+
+
+def repurchase_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every past buyer is to order again in the next half year."""
+    return cust.repurchase_prediction(_customer_sales(spark, sf_dir))

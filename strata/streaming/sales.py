@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.text import fold
 from strata.plans.silver import clean_sales
-from strata.schemas import BRONZE_SCHEMAS, LOAD_STAMP
+from strata.schemas import BRONZE_SCHEMAS
+from strata.sources.catalog import Catalog
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,14 +42,19 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def stream_silver_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+def stream_silver_sales(catalog: Catalog, source_dir: str, checkpoint_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Clean arriving order lines with the silver rules (as written) and append them
-    to the silver sales files at ``sink_dir``."""
-    cleaned = clean_sales(read_sales_stream(spark, source_dir, files_per_batch))
-    writer = (cleaned.writeStream.format("parquet").option("path", sink_dir)
+    to ``silver.crm_sales_details``.
+
+    The first run creates the table, and it belongs to the stream from then on: the file sink's log
+    says which files count, so no line is lost or read twice after a restart.
+    """
+    cleaned = clean_sales(read_sales_stream(catalog.spark, source_dir, files_per_batch))
+    writer = (cleaned.writeStream.format("parquet").option("path", catalog.location("silver", "crm_sales_stream"))
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _run(writer, available_now)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.toTable(catalog.table("silver", "crm_sales_details"))
 
 
 def stream_dedup_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -109,8 +115,3 @@ def stream_daily_category_sales(spark: SparkSession, source_dir: str, dim_produc
     writer = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_changelog_writer(changes_dir)))
     return _run(writer, available_now)
-
-
-def read_silver_sales_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Committed rows of the streaming silver sales sink, without the load stamp."""
-    return spark.read.parquet(sink_dir).drop(LOAD_STAMP)
