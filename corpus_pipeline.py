@@ -33,8 +33,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    copies = find_near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(find_near_duplicates(docs).where("NOT kept").select("doc_id"), "near-copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its text again."""
     decoded = encode_and_decode(docs, gpt_vocabulary())
-    return decoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+    return decoded.select("doc_id", "lang", "source",
+                          (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.col("text").cast("binary")).alias("intact"))
 
 

@@ -104,7 +104,8 @@ class Vocabulary:
     def read(cls, path: str) -> Vocabulary:
         """Read a rank file: a token in base64 and its rank on each line."""
         with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))})
+            return cls({base64.b64decode(token): int(rank)
+                        for token, rank in map(bytes.split, filter(bytes.strip, lines))})
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
@@ -136,7 +137,8 @@ class Encoder:
         cut = np.append(~self.vocabulary.spanned[data[:-1], data[1:]], True)
         cut[ends - 1] = True
         part = np.concatenate([[0], np.cumsum(cut)[:-1]]).astype(np.int32)
-        rows = pa.table({"piece": part, "pos": np.arange(len(data), dtype=np.int32), "token": self.vocabulary.byte_ids[data]})
+        rows = pa.table({"piece": part, "pos": np.arange(len(data), dtype=np.int32),
+                         "token": self.vocabulary.byte_ids[data]})
         done = self.db.register("bytes_of_pieces", rows).execute(contract).fetchnumpy()
         self.db.unregister("bytes_of_pieces")
         ids = done["token"].astype(IDS).tobytes()
@@ -224,7 +226,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     return score_texts(docs, text_col, added, partial(_encoding, vocabulary), keep)
 
 
-def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids", bytes_col: str = "decoded",
+def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids",
+                 bytes_col: str = "decoded",
                  keep: list[str] | None = None) -> DataFrame:
     """Add the bytes that packed token ids stand for; null ids give no bytes, an unknown id is an error."""
     added = StructType([StructField(bytes_col, BinaryType())])

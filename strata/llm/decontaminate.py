@@ -111,7 +111,8 @@ def _scorer(searches: list[WindowSearch]):
             counts.append(len(words))
             spans.append(merged)
             ids.append(sorted(owners - {None}))
-        return [pa.array(counts, pa.int64()), pa.array(spans, to_arrow_type(SPANS)), pa.array(ids, pa.list_(pa.string()))]
+        return [pa.array(counts, pa.int64()), pa.array(spans, to_arrow_type(SPANS)),
+                pa.array(ids, pa.list_(pa.string()))]
     return score
 
 

@@ -108,16 +108,19 @@ def fit_languages(sample: Iterable[tuple[str, str]], *, dimensions: int = 16, pa
 
 def labelled_texts(docs: DataFrame, *, usable: Column, text_col: str = "text", lang_col: str = "lang",
                    per_language: int = 1000) -> Iterable[tuple[str, str]]:
-    """Texts with a letter and their language: for each language at most about ``per_language`` of the rows that are ``usable``.
+    """Texts with a letter and their language: for each language at most about ``per_language`` of the rows
+    that are ``usable``.
 
     Texts are taken in the order of a hash, and equal ones once.
     """
     known = docs.where(usable & docs[lang_col].isNotNull() & docs[text_col].rlike(r"\p{L}")).select(
-        docs[lang_col].cast("string").alias("lang"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("place"))
+        docs[lang_col].cast("string").alias("lang"), docs[text_col].alias("text"),
+        F.xxhash64(docs[text_col]).alias("place"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     # A sample's places are as few as its texts, so they can be broadcast whatever the size of the corpus.
     chosen = known.select("lang", "place").distinct().withColumn("n", first).where(F.col("n") <= per_language).drop("n")
-    rows = known.join(F.broadcast(chosen), ["lang", "place"]).dropDuplicates(["lang", "place"]).orderBy("place", "lang")
+    rows = known.join(F.broadcast(chosen),
+                      ["lang", "place"]).dropDuplicates(["lang", "place"]).orderBy("place", "lang")
     return ((r["text"], r["lang"]) for r in rows.select("text", "lang").toLocalIterator())
 
 
@@ -140,11 +143,13 @@ def _scorer(model: LanguageModel):
     return score
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", keep: list[str]
+                       | None = None) -> DataFrame:
     """Add lang_pred, its calibrated probability as score, and accepted (the score is high enough to rely on).
 
     A null text or one without a letter gets ``und`` with score 0. ``keep`` names the columns
     to carry along (all by default); those with one of the added names are replaced.
     """
-    added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
+    added = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                        StructField("accepted", BooleanType())])
     return score_texts(docs, text_col, added, partial(_scorer, model), keep)

@@ -57,41 +57,49 @@ def _line_scorer(min_words: int):
         for value in texts:
             lines = _split(value.as_py())
             lengths = run_lengths(np.array([len(line.split()) for line in lines], np.int64), min_words)
-            out.append([{"line": xxhash.xxh3_128_digest(line.encode()), "lengths": sorted(n)} for line, n in zip(lines, lengths)])
+            out.append([{"line": xxhash.xxh3_128_digest(line.encode()), "lengths": sorted(n)}
+                        for line, n in zip(lines, lengths)])
         return [pa.array(out, pa.list_(pa.struct([("line", pa.binary()), ("lengths", pa.list_(pa.int32()))])))]
     return score
 
 
 def _rank(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Replace the columns ``order`` by ``rank``, their place among the combinations that occur more than once; drop the other rows."""
+    """Replace the columns ``order`` by ``rank``, their place among the combinations that occur more than
+    once; drop the other rows."""
     repeated = rows.groupBy(*order).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     return rows.join(add_gap_free_key(repeated, "rank", order), order).drop(*order)
 
 
-def find_later_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """The lines to delete: doc (a struct of id and text hash) and later_lines, sorted positions among the lines with a word."""
+def find_later_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                      min_words: int = 50) -> DataFrame:
+    """The lines to delete: doc (a struct of id and text hash) and later_lines, sorted positions among the
+    lines with a word."""
     doc = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"))
-    split = score_texts(docs.select(doc.alias("doc"), docs[text_col].alias("text")), "text", StructType([StructField("lines", LINES)]),
+    split = score_texts(docs.select(doc.alias("doc"), docs[text_col].alias("text")), "text",
+                        StructType([StructField("lines", LINES)]),
                         lambda: _line_scorer(min_words), ["doc"])
-    lines = split.dropDuplicates(["doc"]).select("doc", F.posexplode("lines").alias("at", "l")).select("doc", "at", "l.line", "l.lengths")
+    lines = (split.dropDuplicates(["doc"]).select("doc", F.posexplode("lines").alias("at", "l"))
+             .select("doc", "at", "l.line", "l.lengths"))
     level = stored(_rank(stored(lines, "lines"), ["line"]), "repeated-lines")
     runs = None
     size = 1
     while size <= min_words and not level.isEmpty():
         within = F.transform(F.filter("lengths", lambda n: (n >= size) & (n < 2 * size)), lambda n: n - size)
-        blocks = level.withColumn("offset", F.explode(F.concat(within, F.array(F.lit(size))))).withColumn("other", F.col("at") + F.col("offset"))
+        offsets = F.explode(F.concat(within, F.array(F.lit(size))))
+        blocks = level.withColumn("offset", offsets).withColumn("other", F.col("at") + F.col("offset"))
         follow = level.select("doc", F.col("at").alias("other"), F.col("rank").alias("next"))
         pairs = stored(blocks.join(follow, ["doc", "other"]).drop("other"), "line-blocks")
         found = pairs.where(F.col("offset") < size).select(
             F.lit(size).alias("size"), "rank", "next", "offset", "doc", "at")
         runs = found if runs is None else runs.unionByName(found)
-        level = stored(_rank(pairs.where(F.col("offset") == size).select("doc", "at", "lengths", F.col("rank").alias("half"), "next"),
-                             ["half", "next"]), "line-ranks")
+        halves = pairs.where(F.col("offset") == size).withColumnRenamed("rank", "half").drop("offset")
+        level = stored(_rank(halves, ["half", "next"]), "line-ranks")
         size *= 2
     if runs is None:
         return level.select("doc", F.array("at").alias("later_lines"))
     interval = ["size", "offset", "rank", "next"]
-    first = runs.groupBy(*interval).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = (runs.groupBy(*interval).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
     later = runs.join(first, interval).where(F.struct("doc", "at") != F.col("first"))
     lines = F.sequence(F.col("at"), F.col("at") + F.col("size") + F.col("offset") - 1)
     covered = later.select("doc", F.explode(lines).alias("line"))
@@ -122,7 +130,8 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """
     later = find_later_copies(docs, id_col=id_col, text_col=text_col, min_words=min_words)
     columns = [c for c in docs.columns if c.lower() != removed_col.lower()]
-    keyed = docs.select(F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash")).alias("_doc"), *[docs[c] for c in columns])
+    doc = F.struct(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_hash"))
+    keyed = docs.select(doc.alias("_doc"), *[docs[c] for c in columns])
     joined = keyed.join(later.toDF("_doc", "_later"), "_doc", "left").drop("_doc")
     schema = StructType([*joined.drop("_later").schema.fields, StructField(removed_col, IntegerType())])
     text_at, later_at = joined.columns.index(text_col), joined.columns.index("_later")
@@ -130,7 +139,8 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             later = batch.column(later_at).to_pylist()
-            texts = [t.as_py() if not gone else _without(t.as_py(), gone) for t, gone in zip(batch.column(text_at), later)]
+            texts = [t.as_py() if not gone else _without(t.as_py(), gone)
+                     for t, gone in zip(batch.column(text_at), later)]
             arrays = list(batch.columns[:later_at])
             arrays[text_at] = pa.array(texts, arrays[text_at].type)
             arrays.append(pa.array([len(gone or ()) for gone in later], pa.int32()))

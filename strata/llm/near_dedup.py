@@ -44,7 +44,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def shingle_set(text: str | None) -> np.ndarray:
-    """The sorted hashes of a text's distinct shingles; a text of fewer words than a shingle has one, of all of them."""
+    """The sorted hashes of a text's distinct shingles; a text of fewer words than a shingle has one, of all
+    of them."""
     data = np.frombuffer((text or "").encode().translate(NOT_WHITE_SPACE), np.uint8)
     inside = data != 0x20
     letters = data[inside].astype(np.uint64) + np.uint64(1)
@@ -90,14 +91,17 @@ def _signatures():
             sizes.append(len(shingles))
             classes.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
             rows = min_hashes(shingles).reshape(BANDS, BAND_ROWS).astype(np.uint64)
-            bands.append(_mix((rows * _places[:BAND_ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+            bands.append(_mix((rows * _places[:BAND_ROWS]).sum(axis=1)
+                              + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
             sketches.append(odd_sketch(shingles))
-        return [pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        return [pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                pa.array(sketches, pa.binary())]
     return score
 
 
 def find_links(sketches: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of rows to confirm, enough to connect whatever rows of different blocks (or all, if there is one) are similar.
+    """Pairs of rows to confirm, enough to connect whatever rows of different blocks (or all, if there is
+    one) are similar.
 
     ``sketches`` has a row of 64-bit numbers per set. With S the sum of two sets' sizes, they are
     similar if at most S * (100 - percent) / (100 + percent) shingles are in only one of them.
@@ -142,18 +146,23 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of class ids, a < b, that the sketches find similar."""
     banded = classes.select("id", F.explode("bands").alias("bucket"))
     member = F.xxhash64("id")
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(member.cast("decimal(20,0)")).alias("sum"), F.bit_xor(member).alias("xor"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"),
+                                           F.sum(member.cast("decimal(20,0)")).alias("sum"),
+                                           F.bit_xor(member).alias("xor"))
     # Buckets with the same members, as most bands of a pair have, are searched once.
-    distinct = buckets.where("size > 1").groupBy("size", "sum", "xor").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
+    distinct = buckets.where("size > 1").groupBy("size", "sum",
+                                                 "xor").agg(F.min("bucket").alias("bucket")).select("bucket", "size")
     rows = banded.join(distinct, "bucket").join(classes.select("id", "n_shingles", "sketch"), "id")
     # A large bucket is dealt into blocks, and every pair of blocks is a task's work.
     n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("id", "bucket"), n_blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), n_blocks - 1))
     rows = rows.withColumn("block", block).withColumn("other", other)
-    rows = rows.select("id", "n_shingles", "sketch", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = rows.select("id", "n_shingles", "sketch", "bucket", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high"))
     kind = classes.schema["id"].dataType
-    found = rows.groupBy("bucket", "low", "high").applyInArrow(_compare(percent), StructType([StructField("a", kind), StructField("b", kind)]))
+    pair = StructType([StructField("a", kind), StructField("b", kind)])
+    found = rows.groupBy("bucket", "low", "high").applyInArrow(_compare(percent), pair)
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -163,9 +172,11 @@ def _sets():
 
 def _confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar; ``docs`` has id and text."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(score_texts(docs.join(needed.hint("shuffle_hash"), "id", "left_semi"), "text",
-                              StructType([StructField("shingles", BinaryType())]), _sets, ["id"]).dropDuplicates(["id"]), "shingle-sets")
+    # Stored, its size is known, so Spark can broadcast it if it is small instead of moving the texts.
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    sets = stored(score_texts(docs.join(needed, "id", "left_semi"), "text",
+                              StructType([StructField("shingles", BinaryType())]), _sets,
+                              ["id"]).dropDuplicates(["id"]), "shingle-sets")
     both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b"))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,13 +197,14 @@ def connect(links: DataFrame) -> DataFrame:
     Each round ties every id's neighbours to the smallest of them, first those above it and then those
     below, which leaves a star around the smallest id of each component after few rounds.
     """
-    edges, before = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"), None
+    ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges, before = stored(ordered.distinct(), "links"), None
     while True:
-        around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = edges.union(edges.select("b", "a"))
         lowest = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = around.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = around.where("b > a").join(lowest, "a").select("b", "low").toDF("a", "b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(lowest.toDF("a", "b"))
+        small = large.join(lowest, "a").select("b", "low").toDF("a", "b").union(lowest.toDF("a", "b"))
         edges = stored(small.where("a != b").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == before:
@@ -200,7 +212,8 @@ def connect(links: DataFrame) -> DataFrame:
         before = state
 
 
-def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                         percent: int = 85) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent`` per cent.
 
     Returns the id column, n_shingles (the size of the set), component_id (the smallest id
@@ -211,9 +224,12 @@ def find_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     own = docs.where(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     signed = stored(score_texts(own, "text", SIGNATURE, _signatures, ["id"]), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("class").agg(
-        F.min("id").alias("id"), F.min_by(F.struct("n_shingles", "bands", "sketch"), "id").alias("s")).select("class", "id", "s.*"), "classes")
+        F.min("id").alias("id"), F.min_by(F.struct("n_shingles", "bands", "sketch"),
+                                          "id").alias("s")).select("class", "id", "s.*"), "classes")
     links = _confirm(stored(_candidates(classes, percent), "candidates"), own, percent)
-    reached = classes.select("class", "id").join(connect(links), "id", "left").select("class", F.coalesce("component", "id").alias("component"))
+    reached = (classes.select("class", "id").join(connect(links), "id", "left")
+               .select("class", F.coalesce("component", "id").alias("component")))
     found = signed.select("id", "n_shingles", "class").join(reached, "class", "left")
     component = F.coalesce("component", "id")
-    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
+    return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                        (F.col("id") == component).alias("kept"))

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules, sharding, toxicity, url_filter
+from strata.llm import (byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules,
+                        sharding, toxicity, url_filter)
 from strata.sources.tables import read_input
 
 # Verdicts by host and path start, as an editor keeps them.
@@ -43,7 +44,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures and whether it passes the quality rules of its language and source."""
     docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
     judged = quality_rules.judge_quality(quality_rules.measure_texts(docs).drop("text"))
-    return judged.select("doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+    return judged.select("doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                               "n_repeat_words")],
                          "base_failed", "kept")
 
 
@@ -58,7 +60,8 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_input(spark, sf_dir, "documents")
     decoded = byte_bpe.encode_and_decode(docs, vocabulary, keep=["doc_id"])
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

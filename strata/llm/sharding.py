@@ -43,7 +43,8 @@ def _values(spark: SparkSession, rows: list[dict[str, int]]) -> DataFrame:
 def _positions(docs: DataFrame, dims: list[str]) -> list[Column]:
     """Each dimension's value on a grid from 0 to 2^20 - 1: numbers by size, text by hash, null at 0."""
     numeric = [d for d in dims if isinstance(docs.schema[d].dataType, NumericType)]
-    ends = docs.agg(*[f(d).cast("double").alias(f"{f.__name__}_{d}") for d in numeric for f in (F.min, F.max)] or [F.count("*")]).first()
+    ends = docs.agg(*[f(d).cast("double").alias(f"{f.__name__}_{d}") for d in numeric for f in (F.min, F.max)]
+                    or [F.count("*")]).first()
     top = (1 << GRID_BITS) - 1
     out = []
     for d in dims:
@@ -52,7 +53,8 @@ def _positions(docs: DataFrame, dims: list[str]) -> list[Column]:
             place = (F.col(d).cast("double") - low) / max(high - low, 1e-300) * top
         else:
             place = F.shiftrightunsigned(F.xxhash64(F.col(d).cast("string")), 64 - GRID_BITS)
-        out.append(F.when(F.col(d).isNotNull(), F.least(F.lit(top), place.cast("long"))).otherwise(F.lit(0)).cast("long"))
+        out.append(F.when(F.col(d).isNotNull(), F.least(F.lit(top),
+                                                        place.cast("long"))).otherwise(F.lit(0)).cast("long"))
     return out
 
 
@@ -96,15 +98,16 @@ def shard_documents(docs: DataFrame, *, dims: list[str], id_col: str = "doc_id",
 
     ``size`` is the text's UTF-8 bytes plus ``overhead``; a null text has none. There are as
     many shards as given, or as ``target_bytes`` asks for. Each cut misses its share of bytes by
-    at most ``tolerance`` of a shard, or by half a group of copies. Documents that tie in a dimension are ordered by their text, so copies with
-    the same metadata share a shard, except that copies which together hold more than
-    ``group_share`` of a shard's bytes are dealt out one by one.
+    at most ``tolerance`` of a shard, or by half a group of copies. Documents that tie in a dimension are
+    ordered by their text, so copies with the same metadata share a shard, except that copies which together
+    hold more than ``group_share`` of a shard's bytes are dealt out one by one.
     Null metadata is a value of its own, repeated rows are placed one by one, and an
     empty table gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
     meta = stored(docs.select(
-        docs[id_col].alias("id"), (F.coalesce(F.octet_length(docs[text_col]), F.lit(0)) + overhead).cast("long").alias("size"),
+        docs[id_col].alias("id"), (F.coalesce(F.octet_length(docs[text_col]), F.lit(0))
+                                   + overhead).cast("long").alias("size"),
         F.crc32(F.coalesce(docs[text_col].cast("binary"), F.lit(b""))).alias("text_crc32"),
         F.xxhash64(docs[text_col]).alias("text_hash"),
         *[docs[d].alias(f"dim_{i}") for i, d in enumerate(dims)]), "documents-to-shard")
@@ -114,11 +117,15 @@ def shard_documents(docs: DataFrame, *, dims: list[str], id_col: str = "doc_id",
 
     # Fewer texts than shards / group_share can be this heavy, so their table is small at any scale.
     heavy = (meta.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
-             .where((F.col("bytes") > group_share * total / shards) & (F.col("copies") > 1)).select("text_hash", F.lit(True).alias("heavy")))
-    own = F.shiftrightunsigned(F.when(F.col("heavy"), F.xxhash64("id", "text_hash")).otherwise(F.col("text_hash")), 64 - TIE_BITS)
-    keys = F.array(*[F.shiftleft(p, TIE_BITS) + own for p in _positions(meta, [f"dim_{i}" for i in range(len(dims))])])
+             .where((F.col("bytes") > group_share * total / shards) & (F.col("copies") > 1))
+             .select("text_hash", F.lit(True).alias("heavy")))
+    own = F.shiftrightunsigned(F.when(F.col("heavy"), F.xxhash64("id", "text_hash")).otherwise(F.col("text_hash")),
+                               64 - TIE_BITS)
+    positions = _positions(meta, [f"dim_{i}" for i in range(len(dims))])
+    keys = F.array(*[F.shiftleft(p, TIE_BITS) + own for p in positions])
     cells = stored(meta.join(F.broadcast(heavy), "text_hash", "left")
-                   .select("id", "size", "text_crc32", keys.alias("keys"), F.lit(0).cast("long").alias("cell")), "cells")
+                   .select("id", "size", "text_crc32", keys.alias("keys"), F.lit(0).cast("long").alias("cell")),
+                   "cells")
 
     # A cell's number is that of its first shard.
     to_cut = {0: shards} if shards > 1 and total else {}
@@ -132,16 +139,21 @@ def shard_documents(docs: DataFrame, *, dims: list[str], id_col: str = "doc_id",
             if r := seen.get(cell):
                 widest = max(range(len(dims)), key=lambda i: r["width"][i])
                 low = r["low"][widest]
-                cuts.append(Cut(cell, n, widest, low, low + r["width"][widest], r["bytes"] * ((n + 1) // 2) / n, slack))
+                cuts.append(Cut(cell, n, widest, low, low + r["width"][widest], r["bytes"] * ((n + 1) // 2) / n,
+                                slack))
         if not cuts:
             break
         at = _find_medians(cells, cuts)
-        table = _values(spark, [{"cell": c.cell, "dimension": c.dimension, "cut": at[c.cell], "right": c.cell + (c.shards + 1) // 2} for c in cuts])
+        table = _values(spark, [{"cell": c.cell, "dimension": c.dimension, "cut": at[c.cell], "right": c.cell
+                                 + (c.shards + 1) // 2} for c in cuts])
         moved = F.element_at("keys", (F.col("dimension") + 1).cast("int")) > F.col("cut")
         cells = (cells.join(F.broadcast(table), "cell", "left")
-                 .withColumn("cell", F.when(moved, F.col("right")).otherwise(F.col("cell"))).drop("dimension", "cut", "right"))
-        halves = [(c.cell, (c.shards + 1) // 2) for c in cuts] + [(c.cell + (c.shards + 1) // 2, c.shards // 2) for c in cuts]
+                 .withColumn("cell", F.when(moved, F.col("right")).otherwise(F.col("cell")))
+                 .drop("dimension", "cut", "right"))
+        halves = [(c.cell, (c.shards + 1) // 2) for c in cuts]
+        halves += [(c.cell + (c.shards + 1) // 2, c.shards // 2) for c in cuts]
         to_cut = {cell: n for cell, n in halves if n > 1}
     # Every row has at least ``overhead`` bytes, so a shard's size also bounds the rows numbered in one task.
     slot = F.row_number().over(Window.partitionBy("cell").orderBy("id", "text_crc32")) - 1
-    return cells.select(F.col("id").alias(id_col), "size", "text_crc32", F.col("cell").cast("int").alias("shard"), slot.cast("long").alias("slot"))
+    return cells.select(F.col("id").alias(id_col), "size", "text_crc32", F.col("cell").cast("int").alias("shard"),
+                        slot.cast("long").alias("slot"))

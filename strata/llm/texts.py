@@ -31,7 +31,8 @@ def words_of(text: str | None, table: bytes) -> list[bytes]:
     return (text or "").encode().translate(table).split()
 
 
-def score_texts(docs: DataFrame, text_col: str, added: StructType, scorer: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
+def score_texts(docs: DataFrame, text_col: str, added: StructType,
+                scorer: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
                 keep: Sequence[str] | None = None) -> DataFrame:
     """Add the columns ``added`` that a scorer computes from each Arrow batch of texts.
 

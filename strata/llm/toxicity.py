@@ -32,7 +32,8 @@ def features_of(word: bytes) -> list[bytes]:
 
 @dataclass
 class SeverityModel:
-    """Weights by feature, the thresholds between neighbouring grades, and the score from which a text is called toxic."""
+    """Weights by feature, the thresholds between neighbouring grades, and the score from which a text is
+    called toxic."""
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
@@ -58,7 +59,8 @@ def _marker_strength(toxic: Counter, clean: Counter, n_toxic: int, n_clean: int)
 
 
 def _best_cut(score: np.ndarray, toxic: np.ndarray) -> float:
-    """The score that parts clean from toxic texts with the fewest errors, where a false alarm counts as three misses."""
+    """The score that parts clean from toxic texts with the fewest errors, where a false alarm counts as
+    three misses."""
     order = np.argsort(score)
     values, at = np.unique(score[order], return_index=True)
     missed = np.concatenate([[0], np.cumsum(toxic[order])])[at]
@@ -67,14 +69,15 @@ def _best_cut(score: np.ndarray, toxic: np.ndarray) -> float:
     return float((values[best] + values[max(best - 1, 0)]) / 2)
 
 
-def fit_severity(sample: Iterable[tuple[str | None, int]], *, grades: int = 3, min_strength: float = 20.0, max_markers: int = 2000,
+def fit_severity(sample: Iterable[tuple[str | None, int]], *, grades: int = 3, min_strength: float = 20.0,
+                 max_markers: int = 2000,
                  steps: int = 500, rate: float = 0.03, decay: float = 1e-5) -> SeverityModel:
     """Fit the model to texts labelled toxic (1) or clean (0).
 
     Toxic texts are graded 1 to ``grades`` by the number of their different words that have a
     marker, a feature tied to toxic texts with a log-likelihood ratio of ``min_strength`` or
-    more (the ``max_markers`` strongest); each grade gets about as many texts. Other features have no weight, and a marker never has a
-    negative one. Without toxic or
+    more (the ``max_markers`` strongest); each grade gets about as many texts. Other features have no weight,
+    and a marker never has a negative one. Without toxic or
     without clean texts, or without markers, every text is clean.
     """
     texts = [(set(words_of(text, LETTERS_AND_DIGITS)), label) for text, label in sample]
@@ -82,8 +85,10 @@ def fit_severity(sample: Iterable[tuple[str | None, int]], *, grades: int = 3, m
     counts = (Counter(), Counter())
     for words, label in texts:
         counts[label].update({f for w in words for f in features_of(w)})
-    strength = _marker_strength(counts[1], counts[0], n_toxic, len(texts) - n_toxic) if 0 < n_toxic < len(texts) else {}
-    strongest = sorted((f for f, s in strength.items() if s >= min_strength), key=lambda f: (-strength[f], f))[:max_markers]
+    strength = _marker_strength(counts[1], counts[0], n_toxic,
+                                len(texts) - n_toxic) if 0 < n_toxic < len(texts) else {}
+    strong = (f for f, s in strength.items() if s >= min_strength)
+    strongest = sorted(strong, key=lambda f: (-strength[f], f))[:max_markers]
     markers = {f: i for i, f in enumerate(strongest)}
     if not markers:
         return SeverityModel({}, np.full(grades, 50.0))
@@ -110,7 +115,8 @@ def fit_severity(sample: Iterable[tuple[str | None, int]], *, grades: int = 3, m
             values -= rate * slope / np.sqrt(square + 1e-12)
         np.maximum(weights, 0, out=weights)
         thresholds.sort()
-    return SeverityModel({f: float(weights[i]) for f, i in markers.items()}, thresholds, _best_cut(x @ weights, label))
+    learned = {f: float(weights[i]) for f, i in markers.items()}
+    return SeverityModel(learned, thresholds, _best_cut(x @ weights, label))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -119,12 +125,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id
 
     Documents are taken in the order of a hash of their id; those without a label are left out.
     """
-    known = labels.select(labels[id_col].alias("_id"), labels[label_col].cast("int").alias("_label")).where("_label IN (0, 1)").distinct()
+    known = labels.select(labels[id_col].alias("_id"),
+                          labels[label_col].cast("int").alias("_label")).where("_label IN (0, 1)").distinct()
     order = F.xxhash64("_id")
     half = max_docs // 2
     # The sample has a fixed size, so its ids can be broadcast however large the corpus is.
-    chosen = known.where("_label = 1").orderBy(order).limit(half).unionByName(known.where("_label = 0").orderBy(order).limit(half))
-    rows = docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text")).join(F.broadcast(chosen), "_id").select("_text", "_label")
+    toxic, clean = (known.where(F.col("_label") == label).orderBy(order).limit(half) for label in (1, 0))
+    chosen = toxic.unionByName(clean)
+    rows = (docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"))
+            .join(F.broadcast(chosen), "_id").select("_text", "_label"))
     return ((r["_text"], r["_label"]) for r in rows.toLocalIterator())
 
 
@@ -144,15 +153,18 @@ def _scorer(model: SeverityModel):
         totals = np.array([sum(map(weight, set(words_of(t.as_py(), LETTERS_AND_DIGITS)))) for t in texts], float)
         exceed = model.exceed(totals)
         toxic = totals >= model.toxic_from
-        return [pa.array(exceed.sum(1)), pa.array(np.maximum((exceed >= 0.5).sum(1), toxic).astype(np.int32)), pa.array(toxic)]
+        return [pa.array(exceed.sum(1)), pa.array(np.maximum((exceed >= 0.5).sum(1), toxic).astype(np.int32)),
+                pa.array(toxic)]
     return score
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel, *, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def grade_toxicity(docs: DataFrame, model: SeverityModel, *, text_col: str = "text", keep: list[str]
+                   | None = None) -> DataFrame:
     """Add severity (the expected grade), toxic, and grade (the median one, at least 1 if toxic).
 
     A text without words has the severity of one without abusive words. ``keep`` names the
     columns to carry along (all by default); those with one of the added names are replaced.
     """
-    added = StructType([StructField("severity", DoubleType()), StructField("grade", IntegerType()), StructField("toxic", BooleanType())])
+    added = StructType([StructField("severity", DoubleType()), StructField("grade", IntegerType()),
+                        StructField("toxic", BooleanType())])
     return score_texts(docs, text_col, added, partial(_scorer, model), keep)

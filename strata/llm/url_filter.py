@@ -43,7 +43,8 @@ def listed_rule(host: Column, path: Column, rules: dict[tuple[str, str], str]) -
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """The distinct tokens of a URL: its host's labels, the names of its folders and its query's keys. Numbers are left out."""
+    """The distinct tokens of a URL: its host's labels, the names of its folders and its query's keys.
+    Numbers are left out."""
     def marked(mark: str, parts: Column) -> Column:
         named = F.filter(parts, lambda p: (p != "") & ~p.rlike(r"^[0-9]+(\.[a-z]+)?$"))
         return F.transform(named, lambda p: F.concat(F.lit(mark), p))
@@ -62,9 +63,11 @@ def mine_rules(labelled: DataFrame, *, min_support: float = 0.002, min_confidenc
     items = F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict")))
     baskets = stored(labelled.select(items.alias("items")), "labelled-addresses")
     if baskets.isEmpty():
-        return baskets.select(F.col("items").alias("tokens"), F.lit("").alias("verdict"), F.lit(0.0).alias("confidence"),
+        return baskets.select(F.col("items").alias("tokens"), F.lit("").alias("verdict"),
+                              F.lit(0.0).alias("confidence"),
                               F.lit(0.0).alias("support"), F.lit("").alias("key"))
-    mined = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    mined = FPGrowth(itemsCol="items", minSupport=min_support,
+                     minConfidence=min_confidence).fit(baskets).associationRules
     found = mined.where(F.col("consequent")[0].startswith(VERDICT)).select(
         F.monotonically_increasing_id().alias("rule"), F.col("antecedent").alias("tokens"),
         F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"), "confidence", "support")
@@ -72,7 +75,8 @@ def mine_rules(labelled: DataFrame, *, min_support: float = 0.002, min_confidenc
     counts = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
     rarest = (found.select("rule", F.explode("tokens").alias("token")).join(counts, "token")
               .groupBy("rule").agg(F.min(F.struct("count", "token")).alias("least")))
-    return stored(found.join(rarest, "rule").select("tokens", "verdict", "confidence", "support", F.col("least.token").alias("key")), "url-rules")
+    return stored(found.join(rarest, "rule").select("tokens", "verdict", "confidence", "support",
+                                                    F.col("least.token").alias("key")), "url-rules")
 
 
 def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col: str = "url", **mining) -> DataFrame:
@@ -85,10 +89,12 @@ def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col:
     host, path = host_and_path(pages[url_col])
     added = ["host", "path", "rule", "verdict", "learned"]
     kept = [pages[c] for c in pages.columns if c.lower() not in added]
-    split = pages.select(*kept, host.alias("host"), path.alias("path"), url_tokens(pages[url_col], host, path).alias("_tokens"))
+    split = pages.select(*kept, host.alias("host"), path.alias("path"),
+                         url_tokens(pages[url_col], host, path).alias("_tokens"))
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     listed = split.withColumns({"rule": rule, "_listed": verdict})
-    learned = mine_rules(listed.where(F.col("_listed").isNotNull()).select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict")), **mining)
+    examples = listed.where(F.col("_listed").isNotNull())
+    learned = mine_rules(examples.select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict")), **mining)
 
     # Addresses that differ only in numbers have the same tokens and are matched once.
     kinds = listed.where(F.col("_listed").isNull()).select(F.col("_tokens").alias("have")).distinct()
@@ -98,5 +104,6 @@ def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col:
     best = matches.groupBy("have").agg(F.max_by(F.struct("verdict", "tokens"), order).alias("_best"))
     judged = listed.join(best, listed["_tokens"] == best["have"], "left")
     by_rule = F.when(F.col("_listed").isNull(), F.col("_best.tokens"))
-    return judged.withColumns({"verdict": F.coalesce("_listed", "_best.verdict", F.lit(ALLOW)), "learned": by_rule}).drop(
+    return judged.withColumns({"verdict": F.coalesce("_listed", "_best.verdict", F.lit(ALLOW)),
+                               "learned": by_rule}).drop(
         "_tokens", "_listed", "_best", "have")
