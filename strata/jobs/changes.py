@@ -36,19 +36,23 @@ def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKE
     arriving = changes.groupBy("line_id").agg(
         F.max("change_id").alias("_change"), F.collect_set("change_id").alias("_ids"),
         F.max_by(F.struct("change_type", *VALUES), "change_id").alias("_new"))
-    arriving = reliable_checkpoint(arriving.withColumn("bucket", F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")))
+    bucket = F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")
+    arriving = reliable_checkpoint(arriving.withColumn("bucket", bucket))
     try:
         touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
         stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     except AnalysisException:
         stored = None
     if stored is None:
-        joined = arriving.withColumns({"last_change_id": F.lit(None).cast("bigint"), "change_ids": F.array().cast("array<bigint>")})
+        joined = arriving.withColumns({"last_change_id": F.lit(None).cast("bigint"),
+                                       "change_ids": F.array().cast("array<bigint>")})
     else:
         joined = stored.join(arriving, ["line_id", "bucket"], "full")
     joined = joined.withColumn("change_ids", F.array_sort(F.array_union(
-        F.coalesce("change_ids", F.array().cast("array<bigint>")), F.coalesce("_ids", F.array().cast("array<bigint>")))))
-    decides = F.col("_change").isNotNull() & (F.col("last_change_id").isNull() | (F.col("_change") > F.col("last_change_id")))
+        F.coalesce("change_ids", F.array().cast("array<bigint>")),
+        F.coalesce("_ids", F.array().cast("array<bigint>")))))
+    decides = F.col("_change").isNotNull() & (F.col("last_change_id").isNull()
+                                              | (F.col("_change") > F.col("last_change_id")))
 
     cancelled = F.coalesce(F.col("_new.change_type") == "D", F.lit(False))
     fresh = joined.where(decides).select(
@@ -59,5 +63,6 @@ def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKE
     if stored is not None:
         lines = lines.unionByName(joined.where(~decides).select(*kept, *VALUES))
     # The new contents are complete before the first old bucket is replaced.
-    (reliable_checkpoint(lines).repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (reliable_checkpoint(lines).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))

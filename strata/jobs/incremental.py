@@ -156,7 +156,8 @@ def merge_product_history(root: str, new_versions: DataFrame, load_id: str,
     touched_buckets = arriving.select(_bucket(F.col("prd_key"), buckets).alias("_bucket")).distinct()
     kept = (history.join(touched_buckets, "_bucket", "left_semi")
             .join(keys, fold("prd_key") == F.col("_key"), "left_anti"))
-    write_partitions(renumbered.unionByName(kept.select(*renumbered.columns)), f"{root}/history", F.col("_bucket"), load_id)
+    write_partitions(renumbered.unionByName(kept.select(*renumbered.columns)), f"{root}/history", F.col("_bucket"),
+                     load_id)
     return True
 
 

@@ -51,11 +51,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_status(lines: DataFrame, checked: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """One row per (batch_id, file_name), also for a file with only a header: data_lines, loaded, rejected and status."""
+    """One row per (batch_id, file_name), also for a file with only a header: data_lines, loaded, rejected
+    and status."""
     files = lines.where(F.col("file_name").isin(*DELIVERY_FILES)).select(
-        "batch_id", "file_name", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("reason")).distinct()
+        "batch_id", "file_name", F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("reason")).distinct()
     data = F.col("line_no").isNotNull()
-    out = files.unionByName(checked.select("batch_id", "file_name", "line_no", "reason")).groupBy("batch_id", "file_name").agg(
+    both = files.unionByName(checked.select("batch_id", "file_name", "line_no", "reason"))
+    out = both.groupBy("batch_id", "file_name").agg(
         F.count(F.when(data, F.lit(1))).alias("data_lines"),
         F.count(F.when(data & F.col("reason").isNull(), F.lit(1))).alias("loaded"),
         F.count("reason").alias("rejected"))

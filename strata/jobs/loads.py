@@ -84,14 +84,16 @@ def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | Non
             continue
         started = _now()
         columns = [f.name for f in BRONZE_SCHEMAS[name]]
-        parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]), keep=("line",))
+        parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]),
+                             keep=("line",))
         obs = Observation(f"bronze_{name}")
         observed = parsed.observe(obs, F.count(F.lit(1)).alias("read"),
                                   F.count(F.when(F.col("_reason").isNotNull(), F.lit(1))).alias("rejected"))
         folder = write_version(observed.where(F.col("_reason").isNull()).select(*columns), qualified)
         read, rejected = int(obs.get["read"]), int(obs.get["rejected"])
         if rejected:
-            bad = parsed.where(F.col("_reason").isNotNull()).select(F.lit(audit.run_id), F.lit(name), "line", "_reason")
+            bad = (parsed.where(F.col("_reason").isNotNull())
+                   .select(F.lit(audit.run_id), F.lit(name), "line", "_reason"))
             append(bad, ensure_table(catalog, OPS, REJECTS_TABLE, REJECTS_SCHEMA))
         if max_errors is not None and rejected > max_errors:
             truncate(spark, qualified)
@@ -218,7 +220,8 @@ def publish_gold(catalog: Catalog, mode: str = "as_written", audit: Audit | None
             rows = publish_gold_object(catalog, name, mode)
         except Exception as exc:
             audit.add(AuditRecord("gold", name, started, _now(), None, "failed", str(exc)))
-            audit.add(AuditRecord("gold", "batch", batch_start, _now(), sum(r[1] for r in results), "failed", f"{name} failed"))
+            audit.add(AuditRecord("gold", "batch", batch_start, _now(), sum(r[1] for r in results), "failed",
+                                  f"{name} failed"))
             audit.flush()
             raise LoadError(f"gold publication stopped at {name}") from exc
         results.append((name, rows))

@@ -78,7 +78,8 @@ def refresh_warehouse(catalog: Catalog, inputs: dict[str, DataFrame], as_of: dt.
     counts: dict[tuple[str, str], int] = {}
 
     def record(layer: str, name: str, rows: int | None, digest: str | None) -> None:
-        append(catalog.spark.createDataFrame([(refresh_id, settings, layer, name, rows, digest, dt.datetime.now())], STATE_SCHEMA), state)
+        append(catalog.spark.createDataFrame([(refresh_id, settings, layer, name, rows, digest, dt.datetime.now())],
+                                             STATE_SCHEMA), state)
 
     rebuilding = False
     for layer in ("bronze", "silver", "gold"):
@@ -95,7 +96,8 @@ def refresh_warehouse(catalog: Catalog, inputs: dict[str, DataFrame], as_of: dt.
                 rows, digest = _run_step(catalog, layer, name, inputs, as_of, mode, loaded_at)
             except Exception as exc:
                 audit.add(AuditRecord(layer, name, started, dt.datetime.now(), None, "failed", str(exc)))
-                audit.write(AuditRecord(layer, "batch", layer_start, dt.datetime.now(), written, "failed", f"{name} failed"))
+                audit.write(AuditRecord(layer, "batch", layer_start, dt.datetime.now(), written, "failed",
+                                        f"{name} failed"))
                 raise
             counts[(layer, name)] = rows
             written += rows
@@ -114,7 +116,8 @@ def _run_step(catalog: Catalog, layer: str, name: str, inputs: dict[str, DataFra
     """Rebuild one table; returns its rows and, for bronze, the digest of its input."""
     if layer == "bronze":
         seen = Observation(f"input_{name}")
-        full_refresh(inputs[name].observe(seen, *_digest(inputs[name])), ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name]))
+        qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
+        full_refresh(inputs[name].observe(seen, *_digest(inputs[name])), qualified)
         return int(seen.get["rows"]), _text(seen.get)
     if layer == "silver":
         qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])

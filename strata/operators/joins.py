@@ -24,7 +24,8 @@ def hot_keys(df: DataFrame, key: Column, share: float = HOT_SHARE) -> list[Any]:
     """The non-NULL values of ``key`` that carry at least ``share`` of the rows: 1 / share values at most."""
     total = df.count()
     counts = df.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_rows"))
-    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull() & (F.col("_rows") >= share * total)).collect()] if total else []
+    return [r["_hot"] for r in counts.where(F.col("_hot").isNotNull()
+                                            & (F.col("_rows") >= share * total)).collect()] if total else []
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: Column, lookup_key: Column,

@@ -64,7 +64,8 @@ def _score(values: DataFrame, n: int, measure: str, descending: bool = False) ->
     score = (F.lit(1) + F.floor(F.lit(5) * (F.col("_rank") - F.lit(1)) / F.lit(n))).cast("int")
     first = F.max("_value") if descending else F.min("_value")
     out = F.lit(1)
-    for r in sorted(ranks.groupBy(score.alias("score")).agg(first.alias("first")).collect(), key=lambda r: r["score"]):
+    for r in sorted(ranks.groupBy(score.alias("score")).agg(first.alias("first")).collect(),
+                    key=lambda r: r["score"]):
         reached = F.col(measure) <= r["first"] if descending else F.col(measure) >= r["first"]
         out = F.when(reached, F.lit(r["score"])).otherwise(out)
     return out.cast("int")
@@ -80,7 +81,8 @@ def rfm_scores(values: DataFrame) -> DataFrame:
     n = values.count()
     return values.select("customer_id", "recency_days", "frequency", "monetary",
                          _score(values, n, "recency_days", descending=True).alias("r_score"),
-                         _score(values, n, "frequency").alias("f_score"), _score(values, n, "monetary").alias("m_score"))
+                         _score(values, n, "frequency").alias("f_score"),
+                         _score(values, n, "monetary").alias("m_score"))
 
 
 def cohort_retention(cs: DataFrame) -> DataFrame:
@@ -218,7 +220,8 @@ def buying_habits(cs: DataFrame, until: dt.date) -> DataFrame:
     days = F.datediff(end, F.col("order_date"))
     recent = [F.countDistinct(F.when(days <= n, F.col("order_number"))).alias(f"orders_{n}") for n in (91, 182, 365)]
     per = before.groupBy("customer_id").agg(
-        F.min(days).alias("since_last"), F.max(days).alias("since_first"), F.countDistinct("order_number").alias("orders"),
+        F.min(days).alias("since_last"), F.max(days).alias("since_first"),
+        F.countDistinct("order_number").alias("orders"),
         F.coalesce(F.sum(F.greatest("amount", F.lit(0)).cast("bigint")), F.lit(0)).alias("spent"), *recent)
     # Counts and times matter by their ratio: one order more means much after the first, little after the tenth.
     return per.select("customer_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in per.columns[1:]])
@@ -248,8 +251,11 @@ def repurchase_prediction(cs: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1),
     train, now = reliable_checkpoint(labelled(month(-months), cutoff)), labelled(cutoff, month(months))
     seen = train.agg(F.avg("bought")).first()[0]
     if seen in (None, 0.0, 1.0):
-        return now.select("customer_id", F.lit(0.5 if seen is None else seen).alias("probability"), (F.col("bought") > 0).alias("bought"))
-    features = VectorAssembler(inputCols=[c for c in train.columns if c not in ("customer_id", "bought")], outputCol="features")
+        return now.select("customer_id", F.lit(0.5 if seen is None else seen).alias("probability"),
+                          (F.col("bought") > 0).alias("bought"))
+    features = VectorAssembler(inputCols=[c for c in train.columns if c not in ("customer_id", "bought")],
+                               outputCol="features")
     model = LogisticRegression(labelCol="bought", regParam=0.001).fit(features.transform(train))
     chance = vector_to_array("probability")[1]
-    return model.transform(features.transform(now)).select("customer_id", chance.alias("probability"), (F.col("bought") > 0).alias("bought"))
+    return model.transform(features.transform(now)).select("customer_id", chance.alias("probability"),
+                                                           (F.col("bought") > 0).alias("bought"))

@@ -83,8 +83,8 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
 
     The features are all words of the product name. In a name such as
     ``Summit Bags - Cobalt - 48`` the leading word names the series, which carries the
-    line, so it counts as a feature of its own with more weight. Training uses labelled rows whose ``product_id % holdout_modulo`` is
-    at least ``holdout_below``; the rest are held out for measuring accuracy.
+    line, so it counts as a feature of its own with more weight. Training uses labelled rows whose
+    ``product_id % holdout_modulo`` is at least ``holdout_below``; the rest are held out for measuring accuracy.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -129,8 +129,10 @@ def sales_forecast(star: DataFrame, horizon: int = 6) -> DataFrame:
     months = spans.select("category", "_last", F.explode(F.sequence(
         F.col("_first"), F.col("_last"), F.expr("interval 1 month"))).alias("order_month"))
     m = monthly.select(F.col("category").alias("_c"), F.col("order_month").alias("_m"), "amount")
-    filled = (months.join(m, F.col("category").eqNullSafe(F.col("_c")) & (F.col("order_month") == F.col("_m")), "left")
-              .select("category", "_last", "order_month", F.coalesce("amount", F.lit(0)).cast("double").alias("amount")))
+    filled = (months.join(m, F.col("category").eqNullSafe(F.col("_c")) & (F.col("order_month") == F.col("_m")),
+                          "left")
+              .select("category", "_last", "order_month",
+                      F.coalesce("amount", F.lit(0)).cast("double").alias("amount")))
     fit = filled.select("category", "_last", idx, "amount").groupBy("category", "_last").agg(
         F.regr_slope("amount", "_t").alias("_slope"), F.regr_intercept("amount", "_t").alias("_icpt"),
         F.avg("amount").alias("_mean"))

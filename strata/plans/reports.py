@@ -97,7 +97,8 @@ def rolling_category_sales(star: DataFrame) -> DataFrame:
     filled = _fill_months(months, monthly)
     w = (Window.partitionBy("category").orderBy(_month_index(F.col("order_month")))
          .rangeBetween(-2, 0))
-    return filled.select("category", "order_month", "amount", F.sum("amount").over(w).cast("bigint").alias("rolling_3m"))
+    return filled.select("category", "order_month", "amount",
+                         F.sum("amount").over(w).cast("bigint").alias("rolling_3m"))
 
 
 def _fill_months(months: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def dq_sales_orphans(spark: SparkSession, sf_dir: str, null_aware: bool = True)
     customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
     products = silver.clean_products(read_input(spark, sf_dir, "crm_prd_info"))
     # Lines are counted per raw value first, so the joins see each value once.
-    counts = {kind: sales.groupBy(F.lit(kind).alias("kind"), F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = {kind: sales.groupBy(F.lit(kind).alias("kind"),
+                                  F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
               for kind, column in (("customer", "sls_cust_id"), ("product", "sls_prd_key"))}
     by_customer = missing_from(counts["customer"], customers, customer_id_from_text("value", strict=False),
                                F.col("cst_id"), null_aware=null_aware)
@@ -167,12 +168,15 @@ def sales_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).cast("bigint")
 
     stored = lines.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
-        F.count(F.lit(1)).alias("silver_rows"), amount("_raw").alias("bronze_amount"), amount("sls_sales").alias("silver_amount"),
+        F.count(F.lit(1)).alias("silver_rows"), amount("_raw").alias("bronze_amount"),
+        amount("sls_sales").alias("silver_amount"),
         F.count(F.when(~F.col("_raw").eqNullSafe(F.col("sls_sales")), F.lit(1))).alias("repaired_rows"))
     gold = wh.fact_sales.groupBy(F.year("order_date").alias("_year")).agg(
         F.count(F.lit(1)).alias("gold_rows"), amount("sales_amount").alias("gold_amount"),
-        F.count(F.when(F.col("product_key").isNull() | F.col("customer_key").isNull(), F.lit(1))).alias("unmatched_rows"))
+        F.count(F.when(F.col("product_key").isNull() | F.col("customer_key").isNull(),
+                       F.lit(1))).alias("unmatched_rows"))
     joined = stored.join(gold, F.col("order_year").eqNullSafe(F.col("_year")))
-    return joined.select("order_year", F.col("silver_rows").alias("bronze_rows"), "silver_rows", "gold_rows", "bronze_amount",
+    return joined.select("order_year", F.col("silver_rows").alias("bronze_rows"), "silver_rows", "gold_rows",
+                         "bronze_amount",
                          "silver_amount", "gold_amount", "repaired_rows",
                          (F.col("gold_rows") - F.col("silver_rows")).alias("fanout_rows"), "unmatched_rows")

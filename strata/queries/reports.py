@@ -18,7 +18,8 @@ from strata.sources.tables import read_input
 
 def _star(spark: SparkSession, sf_dir: str, customer_columns=("country", "birth_date"),
           product_columns=("category",), keys: bool = False) -> DataFrame:
-    return Warehouse(spark, sf_dir).star(customer_columns=customer_columns, product_columns=product_columns, keys=keys)
+    return Warehouse(spark, sf_dir).star(customer_columns=customer_columns, product_columns=product_columns,
+                                         keys=keys)
 
 
 def monthly_sales_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,12 +35,14 @@ def top_products_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_by_country_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales amount, order lines and customers per customer country and order year."""
-    return reports.revenue_by_country_year(_star(spark, sf_dir, customer_columns=("country",), product_columns=(), keys=True))
+    return reports.revenue_by_country_year(_star(spark, sf_dir, customer_columns=("country",), product_columns=(),
+                                                 keys=True))
 
 
 def sales_by_age_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sales amount by customer age band at the time of the order."""
-    return reports.sales_by_age_band(_star(spark, sf_dir, customer_columns=("birth_date",), product_columns=(), keys=True))
+    return reports.sales_by_age_band(_star(spark, sf_dir, customer_columns=("birth_date",), product_columns=(),
+                                           keys=True))
 
 
 def shipping_lead_times(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,7 +137,8 @@ def sales_returns_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     sales = silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details"))
     later = sales_changes_merge(spark, sf_dir)
     columns = ["sls_prd_key", "sls_order_dt", "sls_sales", "sls_price"]
-    return prod.sales_returns(sales.select(*columns).unionByName(later.select(*columns)), Warehouse(spark, sf_dir).dim_products)
+    return prod.sales_returns(sales.select(*columns).unionByName(later.select(*columns)),
+                              Warehouse(spark, sf_dir).dim_products)
 
 
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def silver_demographics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_demographics_corrected(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean ERP demographics, also mapping spelled-out genders."""
     return _load_silver_table(spark, "erp_cust_az12",
-                              silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF, mode="corrected"))
+                              silver.clean_demographics(read_input(spark, sf_dir, "erp_cust_az12"), AS_OF,
+                                                        mode="corrected"))
 
 
 def silver_locations(spark: SparkSession, sf_dir: str) -> DataFrame:

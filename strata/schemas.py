@@ -60,7 +60,8 @@ SILVER_SCHEMAS: dict[str, T.StructType] = {
     ),
     "erp_cust_az12": _struct(("cid", STRING), ("bdate", DATE), ("gen", STRING), (LOAD_STAMP, TS_NTZ)),
     "erp_loc_a101": _struct(("cid", STRING), ("cntry", STRING), (LOAD_STAMP, TS_NTZ)),
-    "erp_px_cat_g1v2": _struct(*[(f.name, f.dataType) for f in BRONZE_SCHEMAS["erp_px_cat_g1v2"]], (LOAD_STAMP, TS_NTZ)),
+    "erp_px_cat_g1v2": _struct(*[(f.name, f.dataType) for f in BRONZE_SCHEMAS["erp_px_cat_g1v2"]],
+                               (LOAD_STAMP, TS_NTZ)),
 }
 
 # Longest text value a bronze column accepts (the source columns are 50-character text).
