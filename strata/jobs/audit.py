@@ -1,7 +1,7 @@
 """The load audit: one row per loaded table and per layer batch, appended to a table.
 
 Timings are taken on the driver around each Spark job; row counts come from
-``DataFrame.observe`` metrics gathered while the table is written, so no extra
+the footers of the written files, so no extra
 pass over the data is needed.
 """
 

@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.jobs.audit import Audit, AuditRecord
 from strata.plans import gold, silver
 from strata.schemas import BRONZE_SCHEMAS, GOLD_OBJECTS, INPUT_TABLES, SILVER_SCHEMAS
-from strata.sources.catalog import OPS, Catalog, append, create_table, full_refresh, repoint, truncate, write_version
+from strata.sources.catalog import OPS, Catalog, append, create_table, full_refresh, truncate
 from strata.sources.delimited import fields_of, parse_lines, read_extract_lines
 
 MAX_ERRORS = 10
@@ -51,12 +51,9 @@ def _now() -> dt.datetime:
     return dt.datetime.now()
 
 
-def write_counted(df: DataFrame, qualified: str, name: str) -> int:
-    """Full refresh of ``qualified`` with ``df``; returns the rows written, counted
-    while writing."""
-    obs = Observation(f"rows_{name}")
-    full_refresh(df.observe(obs, F.count(F.lit(1)).alias("rows")), qualified)
-    return int(obs.get["rows"])
+def write_counted(df: DataFrame, qualified: str) -> int:
+    """Full refresh of ``qualified`` with ``df``; returns the rows written, which the files' footers tell."""
+    return df.sparkSession.read.parquet(full_refresh(df, qualified)).count()
 
 
 def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | None = MAX_ERRORS,
@@ -66,7 +63,7 @@ def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | Non
     ``sources`` maps a table name to a file or folder of comma-separated files
     with a header line. Lines are typed by field position; rejected lines
     (wrong field count, unconvertible value, text over 50 characters) are
-    counted while the good rows are written, and go to ``ops.rejected_lines`` with the reason. A table with more than
+    counted before the good rows are written, and go to ``ops.rejected_lines`` with the reason. A table with more than
     ``max_errors`` rejects (None: any number is fine) is emptied and the load stops: later tables are
     skipped. Returns one row per table with read, loaded and rejected counts.
     """
@@ -86,11 +83,7 @@ def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | Non
         columns = [f.name for f in BRONZE_SCHEMAS[name]]
         parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]),
                              keep=("line",))
-        obs = Observation(f"bronze_{name}")
-        observed = parsed.observe(obs, F.count(F.lit(1)).alias("read"),
-                                  F.count(F.when(F.col("_reason").isNotNull(), F.lit(1))).alias("rejected"))
-        folder = write_version(observed.where(F.col("_reason").isNull()).select(*columns), qualified)
-        read, rejected = int(obs.get["read"]), int(obs.get["rejected"])
+        read, rejected = parsed.agg(F.count(F.lit(1)), F.count("_reason")).first()
         if rejected:
             bad = (parsed.where(F.col("_reason").isNotNull())
                    .select(F.lit(audit.run_id), F.lit(name), "line", "_reason"))
@@ -102,7 +95,7 @@ def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | Non
             audit.add(AuditRecord("bronze", name, started, _now(), 0, "failed",
                                   f"{rejected} rejected lines exceed max_errors={max_errors}"))
         else:
-            repoint(spark, qualified, folder)
+            full_refresh(parsed.where(F.col("_reason").isNull()).select(*columns), qualified)
             results.append((name, read, read - rejected, rejected, "loaded"))
             audit.add(AuditRecord("bronze", name, started, _now(), read - rejected, "ok"))
     audit.add(AuditRecord("bronze", "batch", batch_start, _now(), sum(r[2] for r in results),
@@ -117,7 +110,7 @@ def load_bronze_frames(catalog: Catalog, frames: dict[str, DataFrame]) -> dict[s
     for name in INPUT_TABLES:
         if name in frames:
             qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
-            counts[name] = write_counted(frames[name], qualified, f"bronze_{name}")
+            counts[name] = write_counted(frames[name], qualified)
     return counts
 
 
@@ -164,7 +157,7 @@ def load_silver(catalog: Catalog, as_of=None, mode: str = "as_written", loaded_a
         started = _now()
         qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])
         try:
-            rows = write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified, f"silver_{name}")
+            rows = write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified)
         except Exception as exc:
             audit.add(AuditRecord("silver", name, started, _now(), None, "failed", str(exc)))
             audit.add(AuditRecord("silver", "batch", batch_start, _now(), sum(r[1] for r in results),
@@ -200,7 +193,7 @@ GOLD_RESULT = T.StructType([T.StructField("object_name", T.StringType()),
 def publish_gold_object(catalog: Catalog, name: str, mode: str = "as_written") -> int:
     df = gold_object(catalog, name, mode)
     qualified = ensure_table(catalog, "gold", name, df.schema)
-    return write_counted(df, qualified, f"gold_{name}")
+    return write_counted(df, qualified)
 
 
 def publish_gold(catalog: Catalog, mode: str = "as_written", audit: Audit | None = None,

@@ -14,7 +14,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from strata.functions.dates import DEFAULT_AS_OF
 from strata.jobs.audit import Audit, AuditRecord
 from strata.jobs.loads import RUN_RESULT, ensure_table, publish_gold_object, silver_table, write_counted
 from strata.schemas import BRONZE_SCHEMAS, GOLD_OBJECTS, INPUT_TABLES, SILVER_SCHEMAS
-from strata.sources.catalog import OPS, Catalog, append, full_refresh
+from strata.sources.catalog import OPS, Catalog, append
 
 STATE_TABLE = "refresh_state"
 STATE_SCHEMA = T.StructType([
@@ -115,11 +115,9 @@ def _run_step(catalog: Catalog, layer: str, name: str, inputs: dict[str, DataFra
               loaded_at: dt.datetime) -> tuple[int, str | None]:
     """Rebuild one table; returns its rows and, for bronze, the digest of its input."""
     if layer == "bronze":
-        seen = Observation(f"input_{name}")
-        qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
-        full_refresh(inputs[name].observe(seen, *_digest(inputs[name])), qualified)
-        return int(seen.get["rows"]), _text(seen.get)
+        digest = _text(inputs[name].agg(*_digest(inputs[name])).first())
+        return write_counted(inputs[name], ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])), digest
     if layer == "silver":
         qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])
-        return write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified, f"silver_{name}"), None
+        return write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified), None
     return publish_gold_object(catalog, name, mode), None
