@@ -32,8 +32,8 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = stored(find_near_duplicates(docs).where("NOT kept").select("doc_id"), "near-copies")
+    """One document of each group of near copies, linked from a similarity of 0.8."""
+    copies = stored(find_near_duplicates(docs, percent=80).where("NOT kept").select("doc_id"), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
