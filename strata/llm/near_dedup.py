@@ -104,7 +104,7 @@ def find_links(sketches: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, perc
     one) are similar.
 
     ``sketches`` has a row of 64-bit numbers per set. With S the sum of two sets' sizes, they are
-    similar if at most S * (100 - percent) / (100 + percent) shingles are in only one of them.
+    similar if at least S * percent / (100 + percent) shingles are in both of them.
     """
     part = np.arange(len(sizes))
     links, doubtful = [], []
@@ -117,9 +117,13 @@ def find_links(sketches: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, perc
         if not len(others):
             continue
         differ = np.bitwise_count(sketches[i] ^ sketches[others]).sum(axis=1, dtype=np.int64)
-        most = (sampled[i] + sampled[others]) * (100 - percent) / (100 + percent)
+        # Both samples hold only those common shingles that are within the larger set's sample, which spans
+        # the smaller part of the hashes. One division keeps the limit exact for whole sets.
+        large = np.maximum(sizes[i], sizes[others])
+        common = 2 * percent * (sizes[i] + sizes[others]) * np.minimum(large, SAMPLE)
+        most = ((sampled[i] + sampled[others]) * (100 + percent) * large - common) / ((100 + percent) * large)
         # For whole sets the count is never above the true one. Between samples it varies.
-        whole = np.maximum(sizes[i], sizes[others]) <= SAMPLE
+        whole = large <= SAMPLE
         passes = differ <= np.where(whole, most, most + 6 * np.sqrt(2 * most))
         # Two differing shingles that fall on one bit hide each other; so many may be hidden.
         hidden = most ** 2 / (2 * SKETCH_BITS)

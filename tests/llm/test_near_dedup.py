@@ -63,6 +63,29 @@ def test_sketches_never_overstate_the_difference():
         assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
 
 
+def test_long_sets_of_different_sizes_are_candidates():
+    """A text that was extended or cut is a candidate up to the limit, and a sure link only within it."""
+    rng = np.random.default_rng(2)
+    for percent in (80, 85):
+        for n in (1100, 2000, 20_000):
+            for _ in range(40):
+                whole = rng.integers(0, 1 << 63, n, np.uint64)
+                pair = [np.unique(whole), np.unique(whole[:-(-n * percent // 100)])]
+                sketches = np.frombuffer(b"".join(map(near_dedup.odd_sketch, pair)), np.uint64).reshape(2, -1)
+                sizes = np.array([len(x) for x in pair])
+                assert near_dedup.find_links(sketches, sizes, np.zeros(2, int), percent) == [(0, 1)]
+
+
+def test_extended_and_cut_long_texts_are_linked(spark):
+    """Made-up texts of 3,000 words and more, with 10 to 15% of words added or cut at the end."""
+    docs = []
+    for i, share in enumerate([10, 12, 14, 15] * 5):
+        words = [f"w{i}x{k}" for k in range(3000)]
+        docs += [(3 * i, " ".join(words)), (3 * i + 1, " ".join(words[:3000 - 30 * share + 4])),
+                 (3 * i + 2, " ".join(words + [f"new{i}x{k}" for k in range(30 * share)]))]
+    check(spark, docs)
+
+
 def test_long_chains_connect(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 200), (200, 100), (300, 300)]
     found = {r.id: r.component for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
