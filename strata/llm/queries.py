@@ -6,13 +6,16 @@ input row, with long texts and lists reduced to counts and digests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, chat_format, decontaminate, language_id, line_dedup, near_dedup, quality_rules,
-                        sharding, toxicity, url_filter)
+from strata.llm import (byte_bpe, centroids, chat_format, decontaminate, language_id, line_dedup, near_dedup,
+                        ngram_join, quality_rules, sharding, toxicity, url_filter, whitening)
+from strata.llm.texts import stored
 from strata.sources.tables import read_input
 
 # Verdicts by host and path start, as an editor keeps them.
@@ -101,3 +104,56 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether to crawl every page's address, by the curated list or by rules learned from it."""
     judged = url_filter.judge_urls(read_input(spark, sf_dir, "pages").select("page_id", "url"), CURATED_URLS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "learned")
+
+
+def _picked(values: list, kind: str, at: Column) -> Column:
+    """The entry at position ``at`` of a short list."""
+    return F.get(F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>"), at)
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every 64-component embedding's cluster among 40, its squared distance to the centroid, and the clusters' inertia.
+
+    Components count in steps of 1/256. The embeddings with the smallest digests of their ids are the first centroids.
+    """
+    rows = whitening.usable_vectors(read_input(spark, sf_dir, "embeddings").select("vec_id", "embedding"), "embedding", 64)
+    rows = rows.select("vec_id", centroids.whole_numbers("embedding", 256).alias("numbers"))
+    digest = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    seeds = [r.numbers for r in rows.orderBy(digest.asc_nulls_last(), "numbers").limit(40).collect()]
+    found, final = centroids.cluster_vectors(rows, "numbers", seeds, rounds=5)
+    found = stored(found, "clustered-embeddings")
+    sums = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in final.tolist()]
+    return found.select("vec_id", "cluster", "distance",
+                        _picked([sums.get(k) for k in range(len(final))], "bigint", F.col("cluster")).alias("cluster_inertia"),
+                        F.lit(sum(sums.values())).cast("long").alias("inertia"),
+                        _picked(digests, "string", F.col("cluster")).alias("centroid_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's projections on the first eight principal components, with variance 1: a row per component.
+
+    Components count in steps of 1/1024. ``deviation`` is the squared distance from the mean times the squared
+    number of embeddings, as a whole number (null beyond 64 bits).
+    """
+    rows = whitening.usable_vectors(read_input(spark, sf_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    numbers = F.transform(centroids.whole_numbers("embedding", 1024, limit=1 << 40), lambda x: x + 100_000)
+    rows = rows.select("vec_id", numbers.alias("x"))
+    model = whitening.fit_whitening(rows, "x")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<decimal(24,0)>")
+    offsets = F.zip_with("x", sums, lambda x, s: x.cast("decimal(13,0)") * F.lit(model.count).cast("decimal(11,0)") - s)
+    squares = F.aggregate(offsets, F.lit(0).cast("decimal(38,0)"),
+                          lambda total, d: F.try_add(total, F.try_multiply(d, d)).cast("decimal(38,0)"))
+    rows = rows.withColumn("deviation", squares.try_cast("long"))
+    found = stored(whitening.whiten(rows, "x", model, components=8, keep=["vec_id", "deviation"]), "whitened-embeddings")
+    covariance = whitening.moments(found, "whitened")[2]
+    error = float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    each = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                       "whitened", _picked(model.explained.tolist(), "double", F.col("at")).alias("explained"),
+                       F.lit(error).alias("identity_error"))
+
+
+def similar_text_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of texts that share 85% or more of their 4-word runs, directly or over others."""
+    return ngram_join.join_similar_texts(read_input(spark, sf_dir, "documents"), words=4, percent=85)
