@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
@@ -30,6 +30,8 @@ from strata.llm.texts import NOT_WHITE_SPACE, score_texts, stored
 COUNTER_BITS, BLOCKS = 18, 64
 # A region of more n-grams than this is split over several tasks.
 REGION_SIZE = 2_000_000
+# N-grams with smaller hashes, an eighth of all, are a set's slice.
+SLICE = np.uint64(1 << 61)
 PIVOTS, SMALL_CELL, FOLDS = 8, 48, 128
 
 _places = np.random.default_rng(4).integers(1, 1 << 63, 16, np.uint64) | np.uint64(1)
@@ -114,11 +116,16 @@ SIGNATURE = StructType([StructField("n", LongType()), StructField("class", Binar
                         StructField("rarest", ArrayType(LongType()))])
 
 
+POINT = StructType([StructField("n", LongType()), StructField("grams", BinaryType()), StructField("slice", BinaryType())])
+
+
 def _signatures(counts: np.ndarray, words: int, percent: int):
     """Size, digest and rarest n-grams of every text's set.
 
     Linked sets have at least ``percent`` per cent of either in common, so leaving out one n-gram less
-    than that leaves a common one, if both leave out the last in the same order.
+    than that leaves a common one, if both leave out the last in the same order. Each n-gram stands for itself
+    among sets of similar size: once for the binary magnitude of its set's size, and for the next one if a larger
+    partner can have that.
     """
     def score(texts: pa.Array) -> list[pa.Array]:
         sizes, classes, rarest = [], [], []
@@ -128,7 +135,9 @@ def _signatures(counts: np.ndarray, words: int, percent: int):
             common = -(-percent * len(grams) // 100)
             sizes.append(len(grams))
             classes.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-            rarest.append(grams[order[:len(grams) - common + 1]].view(np.int64))
+            rare = grams[order[:len(grams) - common + 1]]
+            sizes_of_partners = range(len(grams).bit_length(), (100 * len(grams) // percent).bit_length() + 1)
+            rarest.append(np.concatenate([_spread(rare + np.uint64(k)) for k in sizes_of_partners]).view(np.int64))
         return [pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))]
     return lambda: score
 
@@ -142,18 +151,43 @@ def cells(distances: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return nearest, distances <= distances.min(axis=1, keepdims=True) + 2 * (1 - percent / 100) + 1e-9
 
 
-def distances_to(pivot: np.ndarray, grams: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Jaccard distances of sets, which follow each other in ``grams``, to one pivot."""
-    at = np.minimum(np.searchsorted(pivot, grams), len(pivot) - 1)
-    common = np.add.reduceat((pivot[at] == grams).astype(np.int64), starts)
+def common_with(pivot: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many n-grams each set, of those that follow each other in ``grams``, has in common with one pivot."""
+    if not len(pivot):
+        return np.zeros(len(sizes), np.int64)
+    hits = np.append(0, np.cumsum(pivot[np.minimum(np.searchsorted(pivot, grams), len(pivot) - 1)] == grams))
+    ends = np.cumsum(sizes)
+    return hits[ends] - hits[ends - sizes]
+
+
+def distances_to(pivot: np.ndarray, grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard distances of the same sets to the pivot."""
+    common = common_with(pivot, grams, sizes)
     return 1 - common / (sizes + len(pivot) - common)
 
 
+def partnered(slices: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be linked with another one, as far as the same slice of all sets tells.
+
+    Whole sets differ in at least as many n-grams as their slices do.
+    """
+    lengths, grams = np.array([len(x) for x in slices]), np.concatenate(slices)
+    found = np.zeros(len(slices), bool)
+    for i in range(len(slices)):
+        if not found[i]:
+            apart = lengths + lengths[i] - 2 * common_with(slices[i], grams, lengths)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes + sizes[i])
+            near &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+            near[i] = False
+            found |= near
+            found[i] = near.any()
+    return found
+
+
 class Region:
     """The sets of one region, joined in memory.
 
-    ``first`` and ``second`` tell which rows are on which side of the join: a pair is looked at if one of
-    it is on the first side and the other on the second.
+    Rows get a common part number as soon as links connect them.
     """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
@@ -198,8 +232,7 @@ class Region:
         """Join by Voronoi cells, if these are clearly smaller than the whole."""
         pivots = inner[np.linspace(0, len(inner) - 1, min(PIVOTS, len(inner))).astype(np.int64)]
         grams = np.concatenate([self.sets[i] for i in rows])
-        starts = np.cumsum(self.sizes[rows]) - self.sizes[rows]
-        far = np.stack([distances_to(self.sets[p], grams, starts, self.sizes[rows]) for p in pivots], axis=1)
+        far = np.stack([distances_to(self.sets[p], grams, self.sizes[rows]) for p in pivots], axis=1)
         nearest, within = cells(far, self.percent)
         own = np.arange(len(rows)) < len(inner)
         if (np.bincount(nearest[own], minlength=len(pivots)) * within.sum(axis=0)).sum() > len(inner) * len(rows) / 2:
@@ -237,8 +270,7 @@ def _split_regions(rows: DataFrame, percent: int) -> DataFrame:
             take, inner, cell = [], [], []
             for i in range(len(batch)):
                 grams = np.frombuffer(batch.column("grams")[i].as_buffer(), np.uint64)
-                own = np.zeros(1, np.int64), np.array([len(grams)])
-                far = [distances_to(p, grams, *own)[0] for p in _unpack(batch.column("pivots")[i].values)]
+                far = [distances_to(p, grams, np.array([len(grams)]))[0] for p in _unpack(batch.column("pivots")[i].values)]
                 nearest, within = cells(np.array([far]), percent)
                 for k in np.flatnonzero(within[0]):
                     take.append(i)
@@ -252,8 +284,24 @@ def _split_regions(rows: DataFrame, percent: int) -> DataFrame:
     return found.withColumn("region", F.xxhash64("region", "cell")).drop("cell")
 
 
-def _region_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("region").agg(F.sum("n").alias("size"), F.max("inner").alias("any_inner"))
+def _in_blocks(rows: DataFrame) -> GroupedData:
+    """Group rows by region; a region whose size is over the limit is grouped by pairs of blocks of its rows."""
+    blocks = F.when(F.col("size") <= REGION_SIZE, 1).otherwise(F.ceil(2 * F.col("size") / REGION_SIZE)).cast("int")
+    block = F.pmod(F.xxhash64("id", "region"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    dealt = rows.withColumn("block", block).withColumn("other", other).drop("size")
+    return (dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("block", "other").groupBy("region", "low", "high"))
+
+
+def _with_partners(rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs (region, id) of ``rows`` whose set may be linked with another one of the region."""
+    def pick(group: pa.Table) -> pa.Table:
+        found = partnered(_unpack(group["slice"]), group["n"].to_numpy(), percent)
+        return group.select(["region", "id"]).filter(pa.array(found))
+
+    sizes = rows.groupBy("region").agg(F.sum("n").alias("size"))
+    return _in_blocks(rows.join(sizes, "region")).applyInArrow(pick, rows.select("region", "id").schema).distinct()
 
 
 def join_regions(rows: DataFrame, percent: int) -> DataFrame:
@@ -264,7 +312,8 @@ def join_regions(rows: DataFrame, percent: int) -> DataFrame:
     """
     done, before = [], None
     while True:
-        sizes = stored(_region_sizes(rows).where("any_inner").select("region", "size"), "region-sizes")
+        sizes = rows.groupBy("region").agg(F.sum("n").alias("size"), F.max("inner").alias("inner"))
+        sizes = stored(sizes.where("inner").select("region", "size"), "region-sizes")
         total = sizes.where(F.col("size") > REGION_SIZE).agg(F.sum(F.col("size").cast("double") ** 2)).first()[0]
         if not total or (before and total > before / 2):
             done.append(rows.join(sizes, "region"))
@@ -277,26 +326,21 @@ def join_regions(rows: DataFrame, percent: int) -> DataFrame:
     pair = StructType([StructField("a", kind), StructField("b", kind)])
     links = None
     for part in done:
-        blocks = F.ceil(2 * F.col("size") / REGION_SIZE).cast("int")
-        blocks = F.when(F.col("size") <= REGION_SIZE, 1).otherwise(blocks)
-        block = F.pmod(F.xxhash64("id", "region"), blocks).cast("int")
-        other = F.explode(F.sequence(F.lit(0), blocks - 1))
-        dealt = part.withColumn("block", block).withColumn("other", other).select(
-            "region", "id", "grams", "inner", F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"))
-        found = dealt.groupBy("region", "low", "high").applyInArrow(_join_region(percent), pair)
+        found = _in_blocks(part.drop("n")).applyInArrow(_join_region(percent), pair)
         links = found if links is None else links.union(found)
     return links
 
 
 def _regions(classes: DataFrame) -> DataFrame:
-    """Pairs (region, id) of sets that share a rare n-gram; regions with the same members are listed once."""
+    """Pairs (region, id) such that any two sets with a common rare n-gram share a region.
+
+    The smallest id with a rare n-gram is the centre of a region, to which all sets with that n-gram belong. Near
+    copies have most n-grams in common and so few centres, however many n-grams they share.
+    """
     rare = classes.select("id", F.explode("rarest").alias("gram"))
-    member = F.xxhash64("id")
-    grams = rare.groupBy("gram").agg(F.count("*").alias("rows"), F.sum(member.cast("decimal(20,0)")).alias("sum"),
-                                     F.bit_xor(member).alias("xor")).where("rows > 1")
-    regions = stored(grams.groupBy("rows", "sum", "xor").agg(F.min("gram").alias("gram")).select("gram"), "rare-ngrams")
-    return stored(rare.join(regions, "gram").select(F.col("gram").alias("region"), "id"), "regions")
+    centres = rare.groupBy("gram").agg(F.min("id").alias("region"), F.count("*").alias("rows")).where("rows > 1")
+    return stored(rare.join(stored(centres.select("gram", "region"), "rare-ngrams"), "gram")
+                  .select("region", "id").distinct(), "regions")
 
 
 def join_similar_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
@@ -316,14 +360,17 @@ def join_similar_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     regions = _regions(classes)
 
     def sets():
-        return lambda texts: [pa.array([ngram_set(t, words).tobytes() for t in texts], pa.binary())]
+        def score(texts: pa.Array) -> list[pa.Array]:
+            found = [ngram_set(t, words) for t in texts]
+            return [pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()),
+                    pa.array([x[:np.searchsorted(x, SLICE)].tobytes() for x in found], pa.binary())]
+        return score
 
     needed = stored(regions.select("id").distinct(), "ngram-candidates")
-    points = stored(score_texts(own.join(needed, "id", "left_semi"), "text",
-                                StructType([StructField("grams", BinaryType())]), sets,
-                                ["id"]).dropDuplicates(["id"]), "ngram-sets")
-    size = (F.octet_length("grams") / 8).cast("long")
-    rows = regions.join(points, "id").select("region", "id", size.alias("n"), "grams", F.lit(True).alias("inner"))
+    points = stored(score_texts(own.join(needed, "id", "left_semi"), "text", POINT, sets, ["id"]).dropDuplicates(["id"]),
+                    "ngram-sets")
+    regions = stored(_with_partners(regions.join(points.drop("grams"), "id"), percent), "regions-with-partners")
+    rows = regions.join(points, "id").select("region", "id", "n", "grams", F.lit(True).alias("inner"))
     reached = (classes.select("class", "id").join(connect(join_regions(rows, percent)), "id", "left")
                .select("class", F.coalesce("component", "id").alias("component")))
     found = signed.select("id", "n", "class").join(reached, "class", "left")
