@@ -31,7 +31,9 @@ COUNTER_BITS, BLOCKS = 18, 64
 # A region of more n-grams than this is split over several tasks.
 REGION_SIZE = 2_000_000
 # N-grams with smaller hashes, an eighth of all, are a set's slice.
-SLICE = np.uint64(1 << 61)
+SLICE = 1 << 61
+# So many ids at most are sent to every executor.
+BROADCAST_IDS = 500_000
 PIVOTS, SMALL_CELL, FOLDS = 8, 48, 128
 
 _places = np.random.default_rng(4).integers(1, 1 << 63, 16, np.uint64) | np.uint64(1)
@@ -116,7 +118,7 @@ SIGNATURE = StructType([StructField("n", LongType()), StructField("class", Binar
                         StructField("rarest", ArrayType(LongType()))])
 
 
-POINT = StructType([StructField("n", LongType()), StructField("grams", BinaryType()), StructField("slice", BinaryType())])
+POINT = StructType([StructField("n", LongType()), StructField("grams", BinaryType())])
 
 
 def _signatures(counts: np.ndarray, words: int, percent: int):
@@ -297,7 +299,7 @@ def _in_blocks(rows: DataFrame) -> GroupedData:
 def _with_partners(rows: DataFrame, percent: int) -> DataFrame:
     """The pairs (region, id) of ``rows`` whose set may be linked with another one of the region."""
     def pick(group: pa.Table) -> pa.Table:
-        found = partnered(_unpack(group["slice"]), group["n"].to_numpy(), percent)
+        found = partnered(_unpack(group["grams"]), group["n"].to_numpy(), percent)
         return group.select(["region", "id"]).filter(pa.array(found))
 
     sizes = rows.groupBy("region").agg(F.sum("n").alias("size"))
@@ -339,8 +341,21 @@ def _regions(classes: DataFrame) -> DataFrame:
     """
     rare = classes.select("id", F.explode("rarest").alias("gram"))
     centres = rare.groupBy("gram").agg(F.min("id").alias("region"), F.count("*").alias("rows")).where("rows > 1")
-    return stored(rare.join(stored(centres.select("gram", "region"), "rare-ngrams"), "gram")
-                  .select("region", "id").distinct(), "regions")
+    return stored(rare.join(centres.select("gram", "region"), "gram").select("region", "id").distinct(), "regions")
+
+
+def _sets(docs: DataFrame, regions: DataFrame, words: int, below: int | None = None) -> DataFrame:
+    """The n-grams of every text in a region, or those with hashes under ``below``; n counts all of them."""
+    needed = stored(regions.select("id").distinct(), "ngram-candidates")
+    # A short list of ids goes to the texts; texts move only to a long one.
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        found = [ngram_set(t, words) for t in texts]
+        cut = [x if below is None else x[:np.searchsorted(x, np.uint64(below))] for x in found]
+        return [pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in cut], pa.binary())]
+
+    return score_texts(docs.join(needed, "id", "left_semi"), "text", POINT, lambda: score, ["id"])
 
 
 def join_similar_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
@@ -355,21 +370,13 @@ def join_similar_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     own = docs.where(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     counts = count_ngrams(own, "text", words)
     signed = stored(score_texts(own, "text", SIGNATURE, _signatures(counts, words, percent), ["id"]), "ngram-signatures")
-    classes = stored(signed.where("n > 0").groupBy("class").agg(
-        F.min("id").alias("id"), F.min_by("rarest", "id").alias("rarest")), "ngram-classes")
-    regions = _regions(classes)
+    full = signed.where("n > 0").groupBy("class")
+    regions = _regions(full.agg(F.min("id").alias("id"), F.min_by("rarest", "id").alias("rarest")))
+    classes = stored(full.agg(F.min("id").alias("id")), "ngram-classes")
 
-    def sets():
-        def score(texts: pa.Array) -> list[pa.Array]:
-            found = [ngram_set(t, words) for t in texts]
-            return [pa.array([len(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()),
-                    pa.array([x[:np.searchsorted(x, SLICE)].tobytes() for x in found], pa.binary())]
-        return score
-
-    needed = stored(regions.select("id").distinct(), "ngram-candidates")
-    points = stored(score_texts(own.join(needed, "id", "left_semi"), "text", POINT, sets, ["id"]).dropDuplicates(["id"]),
-                    "ngram-sets")
-    regions = stored(_with_partners(regions.join(points.drop("grams"), "id"), percent), "regions-with-partners")
+    slices = stored(_sets(own, regions, words, SLICE), "ngram-slices")
+    regions = stored(_with_partners(regions.join(slices, "id"), percent), "regions-with-partners")
+    points = stored(_sets(own, regions, words), "ngram-sets")
     rows = regions.join(points, "id").select("region", "id", "n", "grams", F.lit(True).alias("inner"))
     reached = (classes.select("class", "id").join(connect(join_regions(rows, percent)), "id", "left")
                .select("class", F.coalesce("component", "id").alias("component")))
