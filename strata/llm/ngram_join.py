@@ -2,7 +2,7 @@
 
 The distance of two sets is 1 minus their Jaccard similarity. Almost all texts are at distance 1
 from each other, where no pivot tells them apart, so the first regions come from rare n-grams: two
-linked sets share one of their rarest, if all order their n-grams by the same counts. Within a region
+linked sets share one of their rarest, if all order their n-grams by the same word frequencies. Within a region
 some texts serve as pivots. Every other one belongs to its nearest pivot's Voronoi cell and is repeated
 in the cells whose pivot is at most twice the link distance further away, since by the triangle
 inequality no partner of a text can be beyond that. Cells are split in the same way until they are
@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from strata.llm.near_dedup import connect
 from strata.llm.texts import NOT_WHITE_SPACE, score_texts, stored
 
-# N-grams are counted in so many counters, by the upper bits of their hash. The size is fixed: counts only
+# Words are counted in so many counters, by the upper bits of their hash. The size is fixed: frequencies only
 # decide which n-grams are tried first, never what is found.
 COUNTER_BITS, BLOCKS = 18, 64
 # A region of more n-grams than this is split over several tasks.
@@ -58,41 +58,65 @@ def _powers_up_to(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def ngram_set(text: pa.StringScalar, words: int) -> np.ndarray:
-    """The sorted hashes of a text's distinct n-grams; a text of fewer words has one, of all of them."""
+def word_hashes(text: pa.StringScalar) -> np.ndarray:
+    """A hash of each word of a text, in order."""
     raw = bytes(text.as_buffer()) if text.is_valid else b""
     data = np.frombuffer(raw.translate(NOT_WHITE_SPACE), np.uint8)
     inside = np.zeros(len(data) + 2, bool)
     np.not_equal(data, 0x20, out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
     up, down = _powers_up_to(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    hashes = _spread((sums[ends] - sums[starts]) * down[starts])
+    return _spread((sums[ends] - sums[starts]) * down[starts])
+
+
+def _in_runs(values: np.ndarray, words: int) -> np.ndarray:
+    """The sums over all runs of ``words`` values, or of all values where these are fewer."""
+    size = min(words, len(values))
+    total = np.zeros(len(values) - size + 1 if size else 0, values.dtype)
+    for i in range(size):
+        total += values[i:len(values) - size + 1 + i]
+    return total
+
+
+def ngram_set(text: pa.StringScalar, words: int, frequency: np.ndarray | None = None):
+    """The sorted hashes of a text's distinct n-grams; a text of fewer words has one, of all of them.
+
+    With the ``frequency`` of words, also returns how frequent each n-gram's words are, as one number.
+    """
+    hashes = word_hashes(text)
     size = min(words, len(hashes))
-    grams = np.full(len(hashes) - size + 1, size, np.uint64)
+    grams = np.full(len(hashes) - size + 1 if size else 0, size, np.uint64)
     for i in range(size):
         grams += hashes[i:len(hashes) - size + 1 + i] * _places[i]
-    grams = np.sort(_spread(grams))
-    return grams[np.append(True, grams[1:] != grams[:-1])]
+    grams = _spread(grams)
+    if frequency is None:
+        grams = np.sort(grams)
+        return grams[_first_of_equal(grams)]
+    order = np.argsort(grams)
+    order = order[_first_of_equal(grams[order])]
+    return grams[order], _in_runs(frequency[_counter(hashes)], words)[order]
+
 
+def _first_of_equal(ordered: np.ndarray) -> np.ndarray:
+    return np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-def count_ngrams(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
-    """How often n-grams of each counter occur in all texts, once per text."""
+
+def word_frequency(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How frequent the words of each counter are in all texts: logarithms in whole steps."""
     size = 1 << COUNTER_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, np.int64)
         for batch in batches:
             for start in range(0, len(batch), 500):
-                found = [_counter(ngram_set(t, words)) for t in batch.column(0)[start:start + 500]]
+                found = [_counter(word_hashes(t)) for t in batch.column(0)[start:start + 500]]
                 totals += np.bincount(np.concatenate(found), minlength=size)
         if totals.any():
             yield pa.record_batch({"block": pa.array(range(BLOCKS), pa.int32()),
@@ -111,36 +135,48 @@ def count_ngrams(docs: DataFrame, text_col: str, words: int) -> np.ndarray:
     totals = np.zeros(size, np.int64)
     for row in parts.repartition("block").mapInArrow(add, kind).collect():
         totals[row.block * size // BLOCKS:][:size // BLOCKS] = np.frombuffer(row.counts, np.int64)
-    return totals
+    return np.rint(8 * np.log2(totals + 1)).astype(np.int32)
+
 
+SIGNATURE = StructType([StructField("n", LongType()), StructField("class", BinaryType())])
+RAREST = StructType([StructField("class", BinaryType()), StructField("rarest", ArrayType(LongType()))])
+POINT = StructType([StructField("n", LongType()), StructField("grams", BinaryType())])
 
-SIGNATURE = StructType([StructField("n", LongType()), StructField("class", BinaryType()),
-                        StructField("rarest", ArrayType(LongType()))])
 
+def _class(grams: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None
 
-POINT = StructType([StructField("n", LongType()), StructField("grams", BinaryType())])
+
+def _signatures(words: int):
+    """Size and digest of every text's set."""
+    def score(texts: pa.Array) -> list[pa.Array]:
+        found = [ngram_set(t, words) for t in texts]
+        return [pa.array([len(x) for x in found], pa.int64()), pa.array(map(_class, found), pa.binary())]
+    return lambda: score
 
 
-def _signatures(counts: np.ndarray, words: int, percent: int):
-    """Size, digest and rarest n-grams of every text's set.
+def _rarest(frequency: np.ndarray, words: int, percent: int):
+    """Digest and rarest n-grams of every text's set.
 
-    Linked sets have at least ``percent`` per cent of either in common, so leaving out one n-gram less
-    than that leaves a common one, if both leave out the last in the same order. Each n-gram stands for itself
-    among sets of similar size: once for the binary magnitude of its set's size, and for the next one if a larger
-    partner can have that.
+    If two sets have c n-grams in common, the rarest of these is within the first n - c + 1 of either set, where n
+    is its size and both are in the same order. Each n-gram stands for itself among sets of similar size:
+    once for the binary magnitude of its set's size, and for larger ones that a larger partner can have. The
+    larger the partner, the more n-grams must be common.
     """
     def score(texts: pa.Array) -> list[pa.Array]:
-        sizes, classes, rarest = [], [], []
+        classes, rarest = [], []
         for text in texts:
-            grams = ngram_set(text, words)
-            order = np.argsort(counts[_counter(grams)], kind="stable")
-            common = -(-percent * len(grams) // 100)
-            sizes.append(len(grams))
-            classes.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
-            rare = grams[order[:len(grams) - common + 1]]
-            sizes_of_partners = range(len(grams).bit_length(), (100 * len(grams) // percent).bit_length() + 1)
-            rarest.append(np.concatenate([_spread(rare + np.uint64(k)) for k in sizes_of_partners]).view(np.int64))
-        return [pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))]
+            grams, frequent = ngram_set(text, words, frequency)
+            n = len(grams)
+            by_rarity = grams[np.argsort(frequent, kind="stable")]
+            own, rare = n.bit_length(), []
+            for magnitude in range(own, (100 * n // percent).bit_length() + 1):
+                smallest = 1 << (magnitude - 1) if magnitude > own else -(-percent * n // 100)
+                common = -(-percent * (n + smallest) // (100 + percent))
+                rare.append(_spread(by_rarity[:n - common + 1] + np.uint64(magnitude)))
+            classes.append(_class(grams))
+            rarest.append(np.concatenate(rare).view(np.int64))
+        return [pa.array(classes, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))]
     return lambda: score
 
 
@@ -368,11 +404,12 @@ def join_similar_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     left out; rows that share an id get a row each and should have one text. Other columns are ignored.
     """
     own = docs.where(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    counts = count_ngrams(own, "text", words)
-    signed = stored(score_texts(own, "text", SIGNATURE, _signatures(counts, words, percent), ["id"]), "ngram-signatures")
-    full = signed.where("n > 0").groupBy("class")
-    regions = _regions(full.agg(F.min("id").alias("id"), F.min_by("rarest", "id").alias("rarest")))
-    classes = stored(full.agg(F.min("id").alias("id")), "ngram-classes")
+    signed = stored(score_texts(own, "text", SIGNATURE, _signatures(words), ["id"]), "ngram-signatures")
+    classes = stored(signed.where("n > 0").groupBy("class").agg(F.min("id").alias("id")), "ngram-classes")
+    # The lists of rare n-grams are long, and needed only once: they are not stored.
+    rare = score_texts(own, "text", RAREST, _rarest(word_frequency(own, "text"), words, percent), ["id"])
+    regions = _regions(rare.where("class IS NOT NULL").groupBy("class")
+                       .agg(F.min("id").alias("id"), F.min_by("rarest", "id").alias("rarest")))
 
     slices = stored(_sets(own, regions, words, SLICE), "ngram-slices")
     regions = stored(_with_partners(regions.join(slices, "id"), percent), "regions-with-partners")
