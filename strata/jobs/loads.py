@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from strata.jobs.audit import Audit, AuditRecord
 from strata.plans import gold, silver
 from strata.schemas import BRONZE_SCHEMAS, GOLD_OBJECTS, INPUT_TABLES, SILVER_SCHEMAS
-from strata.sources.catalog import OPS, Catalog, append, create_table, full_refresh, truncate
+from strata.sources.catalog import (OPS, Catalog, append, complete_rows, create_table, full_refresh, make_room,
+                                    new_version, repoint, set_appended, truncate)
 from strata.sources.delimited import fields_of, parse_lines, read_extract_lines
 
 MAX_ERRORS = 10
@@ -41,7 +42,9 @@ class LoadError(RuntimeError):
 
 
 def ensure_table(catalog: Catalog, layer: str, name: str, schema: T.StructType) -> str:
+    """The qualified name of a table, which is created if there is none; a view of that name gives way."""
     catalog.create_schemas()
+    make_room(catalog.spark, catalog.table(layer, name), "TABLE")
     if not catalog.exists(layer, name):
         create_table(catalog, layer, name, schema)
     return catalog.table(layer, name)
@@ -56,52 +59,73 @@ def write_counted(df: DataFrame, qualified: str) -> int:
     return df.sparkSession.read.parquet(full_refresh(df, qualified)).count()
 
 
+def _load_file(catalog: Catalog, name: str, path: str, run_id: str, max_errors: int | None) -> tuple[int, int]:
+    """Replace one bronze table by a file's good lines; returns how many lines it has, and how many were rejected.
+
+    Good and rejected lines are parsed and written in one pass, to two folders of a new version of the table.
+    """
+    spark = catalog.spark
+    qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
+    parsed = parse_lines(read_extract_lines(spark, path), fields_of(BRONZE_SCHEMAS[name]), keep=("line",))
+    bad = F.col("_reason").isNotNull()
+    folder = new_version(spark, qualified)
+    (parsed.withColumns({"line": F.when(bad, F.col("line")), "bad": bad})
+     .write.mode("errorifexists").partitionBy("bad").parquet(folder))
+    lines = spark.read.schema(T.StructType([*parsed.schema.fields, T.StructField("bad", T.BooleanType())])).parquet(folder)
+    rows = {r["bad"]: r["count"] for r in lines.groupBy("bad").count().collect()}
+    good, rejected = rows.get(False, 0), rows.get(True, 0)
+    if rejected:
+        append(lines.where("bad").select(F.lit(run_id), F.lit(name), "line", "_reason"),
+               ensure_table(catalog, OPS, REJECTS_TABLE, REJECTS_SCHEMA))
+    if good and (max_errors is None or rejected <= max_errors):
+        repoint(spark, qualified, f"{folder}/bad=false")
+    else:
+        truncate(spark, qualified)
+    return good + rejected, rejected
+
+
 def load_bronze(catalog: Catalog, sources: dict[str, str], max_errors: int | None = MAX_ERRORS,
                 audit: Audit | None = None) -> DataFrame:
     """Fully refresh the bronze tables from delimited files (CRM tables, then ERP).
 
     ``sources`` maps a table name to a file or folder of comma-separated files
     with a header line. Lines are typed by field position; rejected lines
-    (wrong field count, unconvertible value, text over 50 characters) are
-    counted before the good rows are written, and go to ``ops.rejected_lines`` with the reason. A table with more than
-    ``max_errors`` rejects (None: any number is fine) is emptied and the load stops: later tables are
-    skipped. Returns one row per table with read, loaded and rejected counts.
+    (wrong field count, unconvertible value, text over 50 characters) go to ``ops.rejected_lines`` with the
+    reason. A table with more than ``max_errors`` rejects (None: any number is fine) is emptied and the load stops:
+    later tables are skipped. Returns one row per table with read, loaded and rejected counts.
+
+    A file that is missing or can't be read stops the load too: its table keeps its contents, and ``LoadError`` is
+    raised. The audit has a row for every table and for the layer in all cases.
     """
-    spark = catalog.spark
     audit = audit or Audit(catalog)
-    results, failed = [], False
+    results, problem, error = [], None, None
     batch_start = _now()
-    for name in INPUT_TABLES:
-        if name not in sources:
-            continue
-        qualified = ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])
-        if failed:
+    for name in (n for n in INPUT_TABLES if n in sources):
+        started = _now()
+        if problem:
             results.append((name, 0, 0, 0, "skipped"))
-            audit.add(AuditRecord("bronze", name, _now(), _now(), 0, "skipped", "an earlier table failed"))
+            audit.add(AuditRecord("bronze", name, started, started, 0, "skipped", "an earlier table failed"))
+            continue
+        try:
+            read, rejected = _load_file(catalog, name, sources[name], audit.run_id, max_errors)
+        except Exception as exc:
+            problem, error = str(exc), exc
+            results.append((name, 0, 0, 0, "failed"))
+            audit.add(AuditRecord("bronze", name, started, _now(), None, "failed", problem))
             continue
-        started = _now()
-        columns = [f.name for f in BRONZE_SCHEMAS[name]]
-        parsed = parse_lines(read_extract_lines(spark, sources[name]), fields_of(BRONZE_SCHEMAS[name]),
-                             keep=("line",))
-        read, rejected = parsed.agg(F.count(F.lit(1)), F.count("_reason")).first()
-        if rejected:
-            bad = (parsed.where(F.col("_reason").isNotNull())
-                   .select(F.lit(audit.run_id), F.lit(name), "line", "_reason"))
-            append(bad, ensure_table(catalog, OPS, REJECTS_TABLE, REJECTS_SCHEMA))
         if max_errors is not None and rejected > max_errors:
-            truncate(spark, qualified)
-            failed = True
+            problem = f"{rejected} rejected lines exceed max_errors={max_errors}"
             results.append((name, read, 0, rejected, "failed"))
-            audit.add(AuditRecord("bronze", name, started, _now(), 0, "failed",
-                                  f"{rejected} rejected lines exceed max_errors={max_errors}"))
+            audit.add(AuditRecord("bronze", name, started, _now(), 0, "failed", problem))
         else:
-            full_refresh(parsed.where(F.col("_reason").isNull()).select(*columns), qualified)
             results.append((name, read, read - rejected, rejected, "loaded"))
             audit.add(AuditRecord("bronze", name, started, _now(), read - rejected, "ok"))
     audit.add(AuditRecord("bronze", "batch", batch_start, _now(), sum(r[2] for r in results),
-                          "failed" if failed else "ok", "a table failed" if failed else None))
+                          "failed" if problem else "ok", "a table failed" if problem else None))
     audit.flush()
-    return spark.createDataFrame(results, BRONZE_RESULT)
+    if error:
+        raise LoadError(f"bronze load stopped at {next(r[0] for r in results if r[4] == 'failed')}") from error
+    return catalog.spark.createDataFrame(results, BRONZE_RESULT)
 
 
 def load_bronze_frames(catalog: Catalog, frames: dict[str, DataFrame]) -> dict[str, int]:
@@ -117,7 +141,10 @@ def load_bronze_frames(catalog: Catalog, frames: dict[str, DataFrame]) -> dict[s
 def silver_table(catalog: Catalog, name: str, as_of=None, mode: str = "as_written",
                  loaded_at: dt.datetime | None = None) -> DataFrame:
     """The silver version of one bronze table, read from the catalog."""
-    bronze = catalog.read("bronze", name)
+    return _cleaned(complete_rows(catalog.spark, catalog.table("bronze", name))[0], name, as_of, mode, loaded_at)
+
+
+def _cleaned(bronze: DataFrame, name: str, as_of, mode: str, loaded_at: dt.datetime | None) -> DataFrame:
     if name == "crm_cust_info":
         return silver.clean_customers(bronze, loaded_at)
     if name == "crm_prd_info":
@@ -133,6 +160,19 @@ def silver_table(catalog: Catalog, name: str, as_of=None, mode: str = "as_writte
     raise ValueError(f"unknown table {name!r}")
 
 
+def refresh_silver_table(catalog: Catalog, name: str, as_of=None, mode: str = "as_written",
+                         loaded_at: dt.datetime | None = None) -> int:
+    """Rebuild one silver table from bronze; returns its rows.
+
+    Batches that a stream has added to bronze are in the new contents, and so the stream won't add them again.
+    """
+    qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])
+    bronze, batches = complete_rows(catalog.spark, catalog.table("bronze", name))
+    rows = write_counted(_cleaned(bronze, name, as_of, mode, loaded_at), qualified)
+    set_appended(catalog.spark, qualified, batches)
+    return rows
+
+
 SILVER_RESULT = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("rows_written", T.LongType())])
 
@@ -155,9 +195,8 @@ def load_silver(catalog: Catalog, as_of=None, mode: str = "as_written", loaded_a
     batch_start = _now()
     for name in tables:
         started = _now()
-        qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])
         try:
-            rows = write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified)
+            rows = refresh_silver_table(catalog, name, as_of, mode, loaded_at)
         except Exception as exc:
             audit.add(AuditRecord("silver", name, started, _now(), None, "failed", str(exc)))
             audit.add(AuditRecord("silver", "batch", batch_start, _now(), sum(r[1] for r in results),

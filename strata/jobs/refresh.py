@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.jobs.audit import Audit, AuditRecord
-from strata.jobs.loads import RUN_RESULT, ensure_table, publish_gold_object, silver_table, write_counted
+from strata.jobs.loads import RUN_RESULT, ensure_table, publish_gold_object, refresh_silver_table, write_counted
 from strata.schemas import BRONZE_SCHEMAS, GOLD_OBJECTS, INPUT_TABLES, SILVER_SCHEMAS
 from strata.sources.catalog import OPS, Catalog, append
 
@@ -118,6 +118,5 @@ def _run_step(catalog: Catalog, layer: str, name: str, inputs: dict[str, DataFra
         digest = _text(inputs[name].agg(*_digest(inputs[name])).first())
         return write_counted(inputs[name], ensure_table(catalog, "bronze", name, BRONZE_SCHEMAS[name])), digest
     if layer == "silver":
-        qualified = ensure_table(catalog, "silver", name, SILVER_SCHEMAS[name])
-        return write_counted(silver_table(catalog, name, as_of, mode, loaded_at), qualified), None
+        return refresh_silver_table(catalog, name, as_of, mode, loaded_at), None
     return publish_gold_object(catalog, name, mode), None

@@ -5,6 +5,10 @@ the new contents to a fresh version folder and then repoints the table at it,
 so readers see either the previous complete contents or the new complete
 contents, never an emptied or half-written table, and a failed write leaves the
 table untouched. Old version folders are left in place for a retention job.
+
+A table also takes the numbered batches of streams (:func:`append_batch`). Each goes to a folder of its own
+below the current version, and the table's properties say which ones are complete, so a batch that comes
+again adds nothing and a stream shares the table with appends and refreshes.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +25,9 @@ from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Table properties: the last complete batch of a stream, and the folder of the one being written.
+APPENDED, APPENDING = "batches.complete.", "batches.begun."
+
 # Schema of operational tables (load audit, refresh state) next to the layers.
 OPS = "ops"
 
@@ -68,14 +76,27 @@ def _version_folder(base: str) -> str:
     return f"{base}/v-{uuid.uuid4().hex[:12]}"
 
 
+def make_room(spark: SparkSession, qualified: str, kind: str) -> None:
+    """Unregister a view whose name a table is to take (``kind`` is TABLE), or a table for a view (VIEW).
+
+    Nothing happens if the name is free or already of that kind. A table's files stay.
+    """
+    if spark.catalog.tableExists(qualified):
+        present = "VIEW" if spark.catalog.getTable(qualified).tableType == "VIEW" else "TABLE"
+        if present != kind:
+            spark.sql(f"DROP {present} {qualified}")
+
+
 def create_table(catalog: Catalog, layer: str, name: str, schema: T.StructType) -> str:
-    """Drop and recreate one empty, typed table; returns its qualified name."""
+    """Drop and recreate one empty, typed table, also in place of a view; returns its qualified name."""
     qualified = catalog.table(layer, name)
     spark = catalog.spark
+    make_room(spark, qualified, "TABLE")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     folder = _version_folder(catalog.location(layer, name))
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(folder)
-    spark.sql(f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
     return qualified
 
 
@@ -112,13 +133,17 @@ def table_location(spark: SparkSession, qualified: str) -> str:
     return rows[0]["data_type"]
 
 
+def new_version(spark: SparkSession, qualified: str) -> str:
+    """A new, unused version folder of a table."""
+    return _version_folder(table_location(spark, qualified).rsplit("/v-", 1)[0])
+
+
 def write_version(df: DataFrame, qualified: str) -> str:
     """Write ``df`` (bound by position to the table's columns) into a fresh version
     folder of the table, without touching what readers of the table see."""
     spark = df.sparkSession
     target = spark.table(qualified).schema
-    base = table_location(spark, qualified).rsplit("/v-", 1)[0]
-    folder = _version_folder(base)
+    folder = new_version(spark, qualified)
     _in_target_order(df, target).write.mode("errorifexists").parquet(folder)
     return folder
 
@@ -153,8 +178,66 @@ def append(df: DataFrame, qualified: str) -> None:
     spark.catalog.refreshTable(qualified)
 
 
+def _properties(spark: SparkSession, qualified: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
+
+
+def _rows_in(spark: SparkSession, folder: str) -> int:
+    try:
+        return spark.read.parquet(folder).count()
+    except AnalysisException:
+        return 0
+
+
+def append_batch(df: DataFrame, qualified: str, source: str, number: int) -> bool:
+    """Append the batch ``number`` of ``source``, whose batches come in ascending order; False if it is there already.
+
+    A batch that comes again after a stop must have the same rows. If it was written in full, it only gets marked as
+    complete; if the stop left a part of it, the table is rewritten without that part first.
+    """
+    spark = df.sparkSession
+    done, begun = f"{APPENDED}{source}", f"{APPENDING}{source}"
+    known = _properties(spark, qualified)
+    if number <= int(known.get(done, -1)):
+        return False
+    before, location = known.get(begun), table_location(spark, qualified)
+    # A refresh since then has replaced whatever the stopped run left.
+    written = _rows_in(spark, before) if before and before.startswith(f"{location}/") else 0
+    finished = written > 0 and before.endswith(f"-{number}") and written == df.count()
+    if not finished:
+        if written:
+            full_refresh(spark.table(qualified).where(~F.col("_metadata.file_path").contains(before.rsplit("/", 1)[1])),
+                         qualified)
+            location = table_location(spark, qualified)
+        folder = f"{location}/{uuid.uuid4().hex[:12]}-{number}"
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{begun}' = '{folder}')")
+        _in_target_order(df, spark.table(qualified).schema).write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{done}' = '{number}', '{begun}' = '')")
+    spark.catalog.refreshTable(qualified)
+    return not finished
+
+
+def complete_rows(spark: SparkSession, qualified: str) -> tuple[DataFrame, dict[str, str]]:
+    """A table's rows without batches that are being appended, and which batches these rows hold, as properties."""
+    # Another session may have added batches since this one last listed the table's files.
+    spark.catalog.refreshTable(qualified)
+    known = _properties(spark, qualified)
+    rows = spark.table(qualified)
+    for folder in [v for k, v in known.items() if k.startswith(APPENDING) and v]:
+        rows = rows.where(~F.col("_metadata.file_path").contains(folder.rsplit("/", 1)[1]))
+    return rows, {k: v for k, v in known.items() if k.startswith(APPENDED)}
+
+
+def set_appended(spark: SparkSession, qualified: str, batches: dict[str, str]) -> None:
+    """Note that a table was rebuilt from rows that hold these batches (see :func:`complete_rows`)."""
+    if batches:
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in batches.items())
+        spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({listed})")
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> str:
-    """Register ``name`` in the catalog as a view defined by SQL text, for this and later sessions. Every
-    read re-resolves the tables it names and reflects their current contents."""
+    """Register ``name`` in the catalog as a view defined by SQL text, for this and later sessions, also in place of
+    a table. Every read re-resolves the tables it names and reflects their current contents."""
+    make_room(spark, name, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return name

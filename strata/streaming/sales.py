@@ -2,8 +2,8 @@
 and keep per-order and per-day-and-category totals current.
 
 Sources are folders of Parquet extract files read with ``readStream``; progress
-lives in the checkpoint folder, so a stopped job resumes where it stopped. Plain
-appends use the file sink, which commits each micro-batch exactly once.
+lives in the checkpoint folder, so a stopped job resumes where it stopped. Cleaned lines go to the
+warehouse tables under their micro-batch's number; deduplicated ones use the file sink, which commits each once.
 Aggregates run in update mode and each micro-batch's changed rows are written
 to a changelog under the batch id; the current totals are the latest change per
 key, so a replayed micro-batch adds identical rows and never double counts.
@@ -17,6 +17,7 @@ jobs with the RocksDB state store
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.text import fold
+from strata.jobs.loads import ensure_table
 from strata.plans.silver import clean_sales
-from strata.schemas import BRONZE_SCHEMAS
-from strata.sources.catalog import Catalog
+from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
+from strata.sources.catalog import Catalog, append_batch
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,17 +46,27 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def stream_silver_sales(catalog: Catalog, source_dir: str, checkpoint_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Clean arriving order lines with the silver rules (as written) and append them
-    to ``silver.crm_sales_details``.
+    """Append arriving order lines to ``bronze.crm_sales_details`` and, cleaned with the silver rules (as written), to
+    ``silver.crm_sales_details``.
 
-    The first run creates the table, and it belongs to the stream from then on: the file sink's log
-    says which files count, so no line is lost or read twice after a restart.
+    Both tables are shared with the batch loads: rows that are there stay, and a later silver load from
+    bronze keeps the streamed lines. Each micro-batch counts once, also if it is repeated after a stop.
     """
-    cleaned = clean_sales(read_sales_stream(catalog.spark, source_dir, files_per_batch))
-    writer = (cleaned.writeStream.format("parquet").option("path", catalog.location("silver", "crm_sales_stream"))
-              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.toTable(catalog.table("silver", "crm_sales_details"))
+    bronze, silver = (ensure_table(catalog, layer, "crm_sales_details", schemas["crm_sales_details"])
+                      for layer, schemas in (("bronze", BRONZE_SCHEMAS), ("silver", SILVER_SCHEMAS)))
+
+    def append(lines: DataFrame, number: int) -> None:
+        # The query's id is new with a new checkpoint folder, where batches are numbered from 0 again.
+        about = lines.sparkSession.read.text(f"{checkpoint_dir}/metadata", wholetext=True).first()
+        source = json.loads(about.value)["id"]
+        append_batch(lines, bronze, source, number)
+        append_batch(clean_sales(lines), silver, source, number)
+        # Micro-batches run in a session of their own; this lets the catalog's session see the new files.
+        for table in (bronze, silver):
+            catalog.spark.catalog.refreshTable(table)
+
+    lines = read_sales_stream(catalog.spark, source_dir, files_per_batch)
+    return _run(lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append), available_now)
 
 
 def stream_dedup_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
