@@ -96,13 +96,18 @@ def ingest_delivery(lines: DataFrame, catalog: Catalog, max_errors: int = MAX_ER
                                          T.StructField("line_no", T.LongType()), *schema.fields])
             create_table(catalog, "bronze", qualified, stage_schema)
         _replace_batches(catalog, qualified, staged, batches)
+    quarantine_lines(catalog, checked, batches)
+    return status
+
+
+def quarantine_lines(catalog: Catalog, checked: DataFrame, batches: DataFrame) -> None:
+    """Keep the rejected ones of ``checked`` lines (see :func:`check_lines`) in ``bronze.quarantine``."""
     if not catalog.exists("bronze", "quarantine"):
         create_table(catalog, "bronze", "quarantine", T.StructType([
             T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
             T.StructField("line_no", T.LongType()), T.StructField("line", T.StringType()),
             T.StructField("reason", T.StringType())]))
     _replace_batches(catalog, "quarantine", checked.where(F.col("reason").isNotNull()), batches)
-    return status
 
 
 def _replace_batches(catalog: Catalog, name: str, rows: DataFrame, batches: DataFrame) -> None:

@@ -214,13 +214,15 @@ def load_silver(catalog: Catalog, as_of=None, mode: str = "as_written", loaded_a
 
 def gold_object(catalog: Catalog, name: str, mode: str = "as_written") -> DataFrame:
     """One gold object built from the stored silver tables (the fact from the stored dimensions)."""
-    s = {t: catalog.read("silver", t) for t in INPUT_TABLES}
+    def silver_of(*tables: str) -> list[DataFrame]:
+        return [catalog.read("silver", t) for t in tables]
+
     if name == "dim_customers":
-        return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], mode=mode)
+        return gold.dim_customers(*silver_of("crm_cust_info", "erp_cust_az12", "erp_loc_a101"), mode=mode)
     if name == "dim_products":
-        return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        return gold.dim_products(*silver_of("crm_prd_info", "erp_px_cat_g1v2"))
     if name == "fact_sales":
-        return gold.fact_sales(s["crm_sales_details"], catalog.read("gold", "dim_products"),
+        return gold.fact_sales(*silver_of("crm_sales_details"), catalog.read("gold", "dim_products"),
                                catalog.read("gold", "dim_customers"), mode=mode)
     raise ValueError(f"unknown gold object {name!r}")
 

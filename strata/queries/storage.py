@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.jobs import incremental, loads, refresh, views
+from strata.jobs import deliveries, erasure, incremental, loads, refresh, views
 from strata.jobs.audit import Audit
 from strata.plans import silver
 from strata.queries.warehouse import AS_OF, scratch_catalog
-from strata.schemas import INPUT_TABLES, SILVER_SCHEMAS
+from strata.schemas import DELIVERY_FILES, INPUT_TABLES, SILVER_SCHEMAS
 from strata.session import reliable_checkpoint, scratch_dir
 from strata.sources.catalog import append, create_layers as make_layers, create_table, layer_columns
 from strata.sources.tables import read_input, read_inputs
@@ -80,6 +80,25 @@ def gold_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.view_counts(spark, names)
 
 
+def delivery_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customer dimension after a delivery of customer files; customers known before keep their keys."""
+    catalog = scratch_catalog(spark, "deliver")
+    loads.load_bronze_frames(catalog, read_inputs(spark, sf_dir, DELIVERY_FILES.values()))
+    loads.load_silver(catalog, as_of=AS_OF, tables=DELIVERY_FILES.values())
+    deliveries.publish_customers(catalog)
+    return deliveries.deliver_customers(catalog, read_input(spark, sf_dir, "extract_lines"), as_of=AS_OF)
+
+
+def customer_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customer dimension after names and birth dates of long-inactive customers were erased in all layers."""
+    catalog = scratch_catalog(spark, "erase")
+    tables = [*DELIVERY_FILES.values(), "crm_sales_details"]
+    loads.load_bronze_frames(catalog, read_inputs(spark, sf_dir, tables))
+    loads.load_silver(catalog, as_of=AS_OF, tables=tables)
+    loads.publish_gold_object(catalog, "dim_customers")
+    return erasure.erase_inactive_customers(catalog)
+
+
 def warehouse_refresh(spark: SparkSession, sf_dir: str, mode: str = "as_written") -> DataFrame:
     """Run the whole refresh, bronze to silver to gold with the audit."""
     catalog = scratch_catalog(spark, "refresh")
