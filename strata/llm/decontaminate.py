@@ -10,7 +10,6 @@ benchmark text is read at about one word in twelve.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -24,51 +23,79 @@ from strata.llm.texts import LETTERS_AND_DIGITS, score_texts, words_of
 from strata.session import reliable_checkpoint
 
 SPANS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
-Window = tuple[bytes, ...]
 
 
 class WindowSearch:
-    """Search tables for benchmark windows that all have the same number of words."""
+    """Search tables for benchmark windows that all have the same number of words.
 
-    def __init__(self, length: int, owners: dict[Window, set[str | None]]):
+    A window is known by its place: the number of an item that holds it and the position of its first word there.
+    """
+
+    def __init__(self, length: int):
         self.length = length
-        self.owners = owners
-        self.shift: dict[Window, int] = {}
-        self.buckets: dict[Window, dict[Window, list[Window]]] = defaultdict(lambda: defaultdict(list))
-        for window in owners:
-            for end in range(1, length):
-                block = window[end - 1:end + 1]
-                self.shift[block] = min(length - 1 - end, self.shift.get(block, length))
-            self.buckets[window[-2:]][window[:2]].append(window)
-        self.buckets = {block: dict(heads) for block, heads in self.buckets.items()}
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, Window]]:
-        """The first word's position and the window of every occurrence, in order."""
-        if self.length == 1:
-            yield from ((i, (w,)) for i, w in enumerate(words) if (w,) in self.owners)
-            return
+        self.items: list[tuple[str | None, list[bytes]]] = []
+        self.shift: dict[tuple[bytes, bytes], int] = {}
+        self.buckets: dict[tuple[bytes, ...], tuple[tuple[int, int], ...]] = {}
+        # The owners of windows that several items have, by the window's first place.
+        self.shared: dict[tuple[int, int], set[str | None]] = {}
+
+    def add(self, item: str | None, words: list[bytes]) -> None:
+        """Add all windows of one item."""
+        number = len(self.items)
+        self.items.append((item, words))
+        for at in range(1, len(words)):
+            # How far the pair may be from the end of a window that it is in, at least.
+            left = max(0, self.length - 1 - at)
+            pair = (words[at - 1], words[at])
+            self.shift[pair] = min(left, self.shift.get(pair, self.length))
+        for start in range(len(words) - self.length + 1):
+            key = self._ends(words, start)
+            same = self._places(key, words, start)
+            if same is None:
+                self.buckets[key] = (*self.buckets.get(key, ()), (number, start))
+            elif self.items[same[0]][0] != item:
+                self.shared.setdefault(same, {self.items[same[0]][0]}).add(item)
+
+    def _ends(self, words: list[bytes], start: int) -> tuple[bytes, ...]:
+        """The first and last two words of the window that begins at ``start``, by which windows are filed."""
+        end = start + self.length
+        return *words[start:min(start + 2, end)], *words[max(start, end - 2):end]
+
+    def _places(self, key: tuple[bytes, ...], words: list[bytes], start: int) -> tuple[int, int] | None:
+        """The place of the window filed under ``key`` that is equal to the words from ``start`` on."""
+        for number, at in self.buckets.get(key, ()):
+            if self.items[number][1][at:at + self.length] == words[start:start + self.length]:
+                return number, at
+        return None
+
+    def owners(self, place: tuple[int, int]) -> set[str | None]:
+        """The items that have the window at ``place``."""
+        return self.shared.get(place) or {self.items[place[0]][0]}
+
+    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, tuple[int, int]]]:
+        """The first word's position and the window's place for every occurrence, in order."""
         back, shift, end, n = self.length - 1, self.shift, self.length - 1, len(words)
         while end < n:
-            block = (words[end - 1], words[end])
-            jump = shift.get(block, back)
+            jump = shift.get((words[end - 1], words[end]), back) if back else 0
             if jump:
                 end += jump
                 continue
-            start = end - back
-            for window in self.buckets[block].get((words[start], words[start + 1]), ()):
-                if tuple(words[start:end + 1]) == window:
-                    yield start, window
+            place = self._places(self._ends(words, end - back), words, end - back)
+            if place:
+                yield end - back, place
             end += 1
 
 
 def build_searches(items: Iterable[tuple[str | None, list[bytes]]], window_words: int) -> list[WindowSearch]:
     """One search per window length that occurs among the items (id, words)."""
-    by_length: dict[int, dict[Window, set[str | None]]] = defaultdict(lambda: defaultdict(set))
+    by_length: dict[int, WindowSearch] = {}
+    once: dict[bytes, bytes] = {}
     for item, words in items:
         length = min(window_words, len(words))
-        for i in range(len(words) - length + 1 if length else 0):
-            by_length[length][tuple(words[i:i + length])].add(item)
-    return [WindowSearch(length, dict(owners)) for length, owners in sorted(by_length.items())]
+        if length:
+            # Equal words are one object, here and in the workers.
+            by_length.setdefault(length, WindowSearch(length)).add(item, [once.setdefault(w, w) for w in words])
+    return [by_length[length] for length in sorted(by_length)]
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_words: int) -> Iterator[list]:
@@ -101,8 +128,8 @@ def _scorer(searches: list[WindowSearch]):
             merged: list[dict[str, int]] = []
             owners: set[str | None] = set()
             for search in searches:
-                for first, window in search.occurrences(words):
-                    owners |= search.owners[window]
+                for first, place in search.occurrences(words):
+                    owners |= search.owners(place)
                     last = first + search.length - 1
                     if merged and merged[-1]["first"] <= first <= merged[-1]["last"] + 1:
                         merged[-1]["last"] = max(last, merged[-1]["last"])
@@ -118,7 +145,7 @@ def _scorer(searches: list[WindowSearch]):
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window_words: int = 13, min_percent: int = 5,
-                       block_words: int = 2_000_000) -> DataFrame:
+                       block_words: int = 500_000) -> DataFrame:
     """Add n_words, n_hit, hit_spans, hit_items and contaminated to every document.
 
     ``hit_spans`` are the first and last positions of words covered by benchmark windows,
@@ -128,8 +155,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text_col: str =
     without an id marks words but is not listed. Repeated items count once. Columns of
     ``docs`` with one of the added names are replaced.
 
-    Search tables are broadcast for about ``block_words`` benchmark words at a time; a
-    larger benchmark is searched in several passes over the documents.
+    Search tables are broadcast for about ``block_words`` benchmark words at a time, which take about half a
+    kilobyte each in every worker; a larger benchmark is searched in several passes over the documents.
     """
     out, spans, items = docs, [], []
     for k, block in enumerate(_item_blocks(benchmark, item_id, item_text, block_words)):

@@ -151,7 +151,10 @@ def judge_quality(docs: DataFrame, *, lang_col: str = "lang", source_col: str =
             .drop("_lang", "_source", *[f"_limit_{c}" for c in rates]))
 
 
-def keep_good_texts(docs: DataFrame, *, text_col: str = "text", **rules) -> DataFrame:
-    """The documents that pass :func:`judge_quality`, with their columns as they were."""
-    measured = measure_texts(docs, text_col=text_col, into="_measures")
-    return judge_quality(measured, measures="_measures", **rules).where("kept").select(*docs.columns)
+def keep_good_texts(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
+                    **rules) -> DataFrame:
+    """The documents that pass :func:`judge_quality`, with their columns as they were, whatever these are called."""
+    mark = {c: f"_own_{i}" for i, c in enumerate(docs.columns)}
+    measured = measure_texts(docs.toDF(*mark.values()), text_col=mark[text_col])
+    judged = judge_quality(measured, lang_col=mark[lang_col], source_col=mark[source_col], **rules)
+    return judged.where("kept").select(*[F.col(m).alias(c) for c, m in mark.items()])

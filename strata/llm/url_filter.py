@@ -55,6 +55,21 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
         marked("host:", F.split(host, r"\.")), marked("path:", F.split(path, "/")), marked("key:", keys))))
 
 
+def token_classes(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Tokens that ``min_support`` of all rows have at least, each with its class: token, class.
+
+    Tokens that occur in exactly the same rows are one class, named after the first of them. Mining classes instead
+    of tokens gives the same rules, but not once for every subset of, say, a shop's 20 query keys.
+    ``labelled`` has id and tokens.
+    """
+    row = F.xxhash64("id")
+    seen = labelled.select("id", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("sum"), F.bit_xor(row).alias("xor"))
+    frequent = seen.where(F.col("rows") >= min_support * labelled.count())
+    return (frequent.groupBy("rows", "sum", "xor").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+            .select(F.explode("tokens").alias("token"), F.col("tokens")[0].alias("class")))
+
+
 def mine_rules(labelled: DataFrame, *, min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
     """Association rules from tokens to a verdict: tokens, verdict, confidence, support and key, the rarest token.
 
@@ -79,7 +94,8 @@ def mine_rules(labelled: DataFrame, *, min_support: float = 0.002, min_confidenc
                                                     F.col("least.token").alias("key")), "url-rules")
 
 
-def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col: str = "url", **mining) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col: str = "url",
+               min_support: float = 0.002, min_confidence: float = 0.8) -> DataFrame:
     """Add host, path, rule (from the list, or null), verdict, and learned: the tokens that decided without the list.
 
     Of several learned rules that match, the surest decides, then the one with more tokens,
@@ -94,14 +110,23 @@ def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str], *, url_col:
     rule, verdict = listed_rule(F.col("host"), F.col("path"), rules)
     listed = split.withColumns({"rule": rule, "_listed": verdict})
     examples = listed.where(F.col("_listed").isNotNull())
-    learned = mine_rules(examples.select(F.col("_tokens").alias("tokens"), F.col("_listed").alias("verdict")), **mining)
+    labelled = stored(examples.select(F.monotonically_increasing_id().alias("id"), F.col("_tokens").alias("tokens"),
+                                      F.col("_listed").alias("verdict")), "labelled-addresses")
+    classes = stored(token_classes(labelled, min_support), "url-token-classes")
+    merged = (labelled.select("id", "verdict", F.explode_outer("tokens").alias("token")).join(classes, "token", "left")
+              .groupBy("id", "verdict").agg(F.collect_set("class").alias("tokens")))
+    learned = mine_rules(merged, min_support=min_support, min_confidence=min_confidence)
 
     # Addresses that differ only in numbers have the same tokens and are matched once.
     kinds = listed.where(F.col("_listed").isNull()).select(F.col("_tokens").alias("have")).distinct()
-    matches = (kinds.withColumn("key", F.explode("have")).join(learned, "key")
-               .where(F.size(F.array_except("tokens", "have")) == 0))
+    named = (kinds.select("have", F.explode("have").alias("token")).join(classes, "token").groupBy("have")
+             .agg(F.collect_set("class").alias("classes"), F.collect_set(F.struct("token", "class")).alias("named")))
+    matches = (named.withColumn("key", F.explode("classes")).join(learned, "key")
+               .where(F.size(F.array_except("tokens", "classes")) == 0))
     order = F.struct("confidence", F.size("tokens"), "support", F.col("verdict") == ALLOW, "tokens")
-    best = matches.groupBy("have").agg(F.max_by(F.struct("verdict", "tokens"), order).alias("_best"))
+    deciding = F.array_sort(F.transform(F.filter("named", lambda n: F.array_contains("tokens", n["class"])),
+                                        lambda n: n["token"]))
+    best = matches.groupBy("have").agg(F.max_by(F.struct("verdict", deciding.alias("tokens")), order).alias("_best"))
     judged = listed.join(best, listed["_tokens"] == best["have"], "left")
     by_rule = F.when(F.col("_listed").isNull(), F.col("_best.tokens"))
     return judged.withColumns({"verdict": F.coalesce("_listed", "_best.verdict", F.lit(ALLOW)),

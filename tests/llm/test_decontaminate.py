@@ -3,7 +3,7 @@
 import random
 import re
 
-from strata.llm.decontaminate import drop_contaminated, find_contamination
+from strata.llm.decontaminate import build_searches, drop_contaminated, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -54,3 +54,19 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert {r.doc_id for r in left.select("doc_id").collect()} == {1, 2, 3, 6, 7, 8, 9, None}
     assert drop_contaminated(no_docs, items).count() == 0
     assert drop_contaminated(odd_docs, items.limit(0)).count() == odd_docs.count()
+
+
+def test_search_tables_stay_small():
+    """Half a kilobyte for each benchmark word, also where items share most windows."""
+    import pickle
+    import tracemalloc
+
+    rng = random.Random(6)
+    items = [(str(i), [b"w%d" % rng.randrange(50_000) for _ in range(200)]) for i in range(200)]
+    packed = pickle.dumps(build_searches(items + [(f"{i} again", w) for i, w in items[:50]], 13))
+    tracemalloc.start()
+    searches = pickle.loads(packed)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 500 * 50_000
+    assert [searches[0].owners(p) for _, p in searches[0].occurrences([b"x", *items[0][1][:13]])] == [{"0", "0 again"}]

@@ -41,3 +41,9 @@ def test_odd_rows(odd_docs, no_docs):
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} <= {4, 5, None}
     assert keep_good_texts(no_docs).count() == 0
+
+
+def test_columns_named_like_results_stay(spark):
+    rows = [(i, prose(40, i), "en", "news", "mine", i, 0.5) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, kept string, base_failed int, measures double")
+    assert sorted(map(tuple, keep_good_texts(docs).collect())) == rows

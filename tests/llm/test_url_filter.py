@@ -27,3 +27,12 @@ def test_without_pages_or_labels(spark):
     pages = spark.createDataFrame([(1, "http://nobody.example/a"), (1, None)], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages, RULES).collect()] == ["allow", "allow"]
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_many_tokens_that_come_together_are_mined_as_one(spark):
+    """A shop's addresses share 40 query keys; an address with any of them is judged alike."""
+    keys = "&".join(f"k{chr(97 + i // 26)}{chr(97 + i % 26)}=1" for i in range(40))
+    rows = [f"http://bad.test/shop/{i}?{keys}" for i in range(30)] + [f"http://good.test/news/{i}" for i in range(30)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate([*rows, "http://x.example/?kbb=2", "http://x.example/?new=2"])], "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, RULES).collect()}
+    assert (found[60].verdict, found[60].learned) == ("block", ["key:kbb"]) and (found[61].verdict, found[61].learned) == ("allow", None)
