@@ -11,18 +11,25 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.plans.silver import clean_sales
-from strata.schemas import BRONZE_SCHEMAS, LOAD_STAMP
+from strata.schemas import BRONZE_SCHEMAS, LOAD_STAMP, SILVER_SCHEMAS
 from strata.session import reliable_checkpoint
 
 LINE_BUCKETS = 64
 VALUES = [f.name for f in BRONZE_SCHEMAS["crm_sales_details"]]
 
+LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("last_change_id", T.LongType()),
+    T.StructField("change_ids", T.ArrayType(T.LongType())), T.StructField("cancelled", T.BooleanType()),
+    *[f for f in SILVER_SCHEMAS["crm_sales_details"] if f.name in VALUES], T.StructField("bucket", T.IntegerType()),
+])
+
 
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that remain: line_id, last_change_id, changes (how many there were) and the cleaned values."""
-    return spark.read.parquet(path).where(~F.col("cancelled")).select(
+    return spark.read.schema(LINES_SCHEMA).parquet(path).where(~F.col("cancelled")).select(
         "line_id", "last_change_id", F.size("change_ids").cast("bigint").alias("changes"), *VALUES)
 
 
@@ -40,7 +47,7 @@ def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKE
     arriving = reliable_checkpoint(arriving.withColumn("bucket", bucket))
     try:
         touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        stored = spark.read.schema(LINES_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
     except AnalysisException:
         stored = None
     if stored is None:

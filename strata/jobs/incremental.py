@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from strata.functions.text import fold
 from strata.operators.windows import number_versions
 from strata.plans.silver import clean_sales
-from strata.schemas import LOAD_STAMP
+from strata.schemas import LOAD_STAMP, SILVER_SCHEMAS
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("part", T.StringType()), T.StructField("folder", T.StringType()),
@@ -81,7 +81,7 @@ def write_sales_by_year(sales: DataFrame, path: str) -> DataFrame:
     # year; adaptive execution splits the years that are too large for one task.
     with_year = sales.withColumn("order_year", F.year("sls_order_dt").cast("int")).hint("rebalance", "order_year")
     with_year.write.mode("errorifexists").partitionBy("order_year").parquet(path)
-    return sales.sparkSession.read.parquet(path)
+    return sales.sparkSession.read.schema(with_year.schema).parquet(path)
 
 
 def order_year_batch(c: str = "sls_order_dt") -> Column:
@@ -106,13 +106,19 @@ def finished_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def read_loaded_sales(spark: SparkSession, root: str) -> DataFrame:
     """The silver sales loaded so far, without the load stamp."""
-    return read_current(spark, root).drop(LOAD_STAMP)
+    return read_current(spark, root, SILVER_SCHEMAS["crm_sales_details"]).drop(LOAD_STAMP)
 
 
 # Number of key buckets the stored version history is split into; a merge
 # rewrites only the buckets of the keys it touches.
 HISTORY_BUCKETS = 64
 
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("prd_id", T.LongType()), T.StructField("prd_key", T.StringType()),
+    T.StructField("version_no", T.IntegerType()), T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()), T.StructField("is_current", T.BooleanType()),
+    T.StructField("_start", T.TimestampNTZType()), T.StructField("_bucket", T.IntegerType()),
+])
 HISTORY_COLUMNS = ("prd_id", "prd_key", "version_no", "valid_from", "valid_to", "is_current")
 
 
@@ -147,7 +153,7 @@ def merge_product_history(root: str, new_versions: DataFrame, load_id: str,
     spark = new_versions.sparkSession
     if _load_done(spark, root, load_id):
         return False
-    history = read_current(spark, f"{root}/history")
+    history = read_current(spark, f"{root}/history", HISTORY_SCHEMA)
     arriving = new_versions.select("prd_id", "prd_key", "prd_start_dt")
     keys = arriving.select(fold("prd_key").alias("_key")).distinct()
     touched = history.join(keys, fold("prd_key") == F.col("_key"), "left_semi")
@@ -162,7 +168,7 @@ def merge_product_history(root: str, new_versions: DataFrame, load_id: str,
 
 
 def read_product_history(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, f"{root}/history").select(*HISTORY_COLUMNS)
+    return read_current(spark, f"{root}/history", HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
 
 def _load_done(spark: SparkSession, root: str, load_id: str) -> bool:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,31 @@ def file_status(lines: DataFrame, checked: DataFrame, max_errors: int = MAX_ERRO
     return out.withColumn("status", status)
 
 
+def delivery_history(lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """How each delivery's files fared per source system, next to all earlier deliveries of that system.
+
+    ``lines`` also has delivered_on. One row per batch_id and source ('crm' or 'erp'): delivered_on, files,
+    failed_files, data_lines, rejected_lines, rejected_share, earlier_share and worse, whether more of this delivery was
+    rejected than of the earlier ones. Shares without data lines are NULL.
+    """
+    source = F.substring_index("file_name", "/", 1).alias("source")
+    days = (lines.where(F.col("file_name").isin(*DELIVERY_FILES)).groupBy("batch_id", source)
+            .agg(F.min("delivered_on").alias("delivered_on")))
+    status = file_status(lines, check_lines(lines), max_errors)
+    files = status.groupBy(F.col("batch_id").alias("_batch"), source.alias("_source")).agg(
+        F.count("*").alias("files"), F.count_if(F.col("status") == "failed").alias("failed_files"),
+        F.sum("data_lines").alias("data_lines"), F.sum("rejected").alias("rejected_lines"))
+    same = F.col("batch_id").eqNullSafe(F.col("_batch")) & (F.col("source") == F.col("_source"))
+    # One row per delivery and system: a single task can order all deliveries of a system.
+    earlier = (Window.partitionBy("source").orderBy("delivered_on", "batch_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    share = F.try_divide("rejected_lines", "data_lines")
+    before = F.try_divide(F.sum("rejected_lines").over(earlier), F.sum("data_lines").over(earlier))
+    return days.join(files, same).select(
+        "batch_id", "source", "delivered_on", "files", "failed_files", "data_lines", "rejected_lines",
+        share.alias("rejected_share"), before.alias("earlier_share"), (share > before).alias("worse"))
+
+
 def staged_rows(lines: DataFrame, file_name: str, status: DataFrame) -> DataFrame:
     """Good lines of ``file_name`` from files whose status is 'loaded'."""
     ok = (status.where((F.col("file_name") == F.lit(file_name)) & (F.col("status") == F.lit("loaded")))

@@ -67,8 +67,8 @@ def missing_from(child: DataFrame, parent: DataFrame, child_key: Column, parent_
                  null_aware: bool = True) -> DataFrame:
     """Rows of ``child`` whose key is not among ``parent``'s keys.
 
-    ``null_aware=True`` follows SQL ``NOT IN``: a NULL child key is never
-    reported, and if any parent key is NULL nothing is reported. With
+    ``null_aware=True`` follows SQL ``NOT IN``, except that a NULL child key is never
+    reported, not even if there are no parents; if any parent key is NULL nothing is reported. With
     ``null_aware=False`` NULL child keys are reported and parent NULLs ignored.
     The anti-join is an ordinary equi-join (shuffled or broadcast by size), not
     Spark's null-aware anti-join, which degrades to a nested loop when the

@@ -90,8 +90,9 @@ def cohort_retention(cs: DataFrame) -> DataFrame:
     months = (cs.where(F.col("order_date").isNotNull())
               .select("customer_id", month_start("order_date").alias("order_month")).distinct())
     cohorts = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    # A customer has one row a month here, so none is hot.
     active = lookup_join(months, cohorts.withColumnRenamed("customer_id", "_cid"),
-                         F.col("customer_id"), F.col("_cid"))
+                         F.col("customer_id"), F.col("_cid"), hot=())
     since = F.months_between("order_month", "cohort_month").cast("int")
     counts = active.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"))
@@ -147,13 +148,15 @@ def kmeans_segments(points: DataFrame, k: int = 4, max_iterations: int = 10_000,
     Only the k centroids travel through the driver (k small rows per round);
     each round is one distributed pass that assigns points to the nearest
     centroid and averages the members, and only the last assignment is returned. An empty
-    segment is re-seeded with the point farthest from its centroid. Stops when the members'
+    segment is re-seeded with the point farthest from its centroid. Without points there are no rows. Stops when the members'
     means equal the centroids they were assigned with, i.e. when no assignment can change;
     if that takes more than ``max_iterations`` rounds it is an error.
     """
     features = [c for c in points.columns if c.startswith("z_")]
     points = reliable_checkpoint(points)
     seeds = points.orderBy(F.xxhash64(F.col("customer_id"), F.lit(seed))).limit(k * 20).collect()
+    if not seeds:
+        return points.select("customer_id", F.lit(0).alias("segment"))
     centroids = _spread_seeds([[r[c] for c in features] for r in seeds], k)
     for _ in range(max_iterations):
         assigned = _assign(points, features, centroids)

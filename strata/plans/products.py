@@ -47,7 +47,8 @@ def sales_with_version_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("_n")))
     versions = products.select(fold("prd_key").alias("_vkey"), F.col("prd_key").alias("_number"),
                                "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
-    candidates = lookup_join(lines, versions, F.col("_key"), F.col("_vkey"))
+    # Grouped lines repeat a product for each day and amount, not for each sale, so the keys are not counted again.
+    candidates = lookup_join(lines, versions, F.col("_key"), F.col("_vkey"), hot=())
     covers = ((F.col("prd_start_dt") <= F.col("_date"))
               & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("_date"))))
     best = F.max(F.when(covers, F.struct(F.col("prd_start_dt"), F.col("prd_id"), F.col("_number"),
@@ -85,6 +86,7 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
     ``Summit Bags - Cobalt - 48`` the leading word names the series, which carries the
     line, so it counts as a feature of its own with more weight. Training uses labelled rows whose
     ``product_id % holdout_modulo`` is at least ``holdout_below``; the rest are held out for measuring accuracy.
+    Without labelled rows nothing can be learned, and no line is predicted.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -100,6 +102,8 @@ def product_line_inference(dim_products: DataFrame, holdout_modulo: int = 10,
     rows = rows.withColumn("known_line", known)
     train = rows.where(F.col("known_line").isNotNull()
                        & ((F.col("product_id") % holdout_modulo) >= holdout_below))
+    if train.isEmpty():
+        return rows.select("product_key", "product_id", "known_line", F.lit(None).cast("string").alias("predicted_line"))
     indexer = StringIndexer(inputCol="known_line", outputCol="_label").fit(train)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 18),

@@ -44,6 +44,11 @@ def delivery_ingest(spark: SparkSession, sf_dir: str, max_errors: int = ingest.M
     return ingest.ingest_delivery(_lines(spark, sf_dir), catalog, max_errors)
 
 
+def delivery_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected lines and failed files of every archived delivery, and whether a source system got worse."""
+    return ingest.delivery_history(read_input(spark, sf_dir, "delivery_lines"))
+
+
 def customer_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver customers after merging the delivered customer file into them."""
     catalog = scratch_catalog(spark, "upsert")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,20 @@ def test_merge_is_idempotent(spark, sf0001):
     assert once == twice
     ids = [r[0] for r in once]
     assert len(ids) == len(set(ids))
+
+
+def test_delivery_history_compares_with_earlier_deliveries(spark):
+    """Made-up location files: the second delivery is worse than the first, the third is better than both."""
+    def lines(batch, day, good, bad):
+        text = ["header", *["CS-1,DE"] * good, *["bad"] * bad]
+        return [(batch, dt.date(2024, 1, day), "erp/LOC_A101.csv", i + 1, t) for i, t in enumerate(text)]
+
+    rows = lines(5, 1, 9, 1) + lines(4, 2, 9, 11) + lines(6, 3, 19, 1) + lines(7, 3, 0, 0)
+    rows.append((4, dt.date(2024, 1, 2), "notes.txt", 2, "no data"))
+    found = ingest_job.delivery_history(spark.createDataFrame(
+        rows, "batch_id long, delivered_on date, file_name string, line_no long, line string"))
+    assert sorted(map(tuple, found.collect()), key=lambda r: (r[2], r[0])) == [
+        (5, "erp", dt.date(2024, 1, 1), 1, 0, 10, 1, 0.1, None, None),
+        (4, "erp", dt.date(2024, 1, 2), 1, 1, 20, 11, 0.55, 0.1, True),
+        (6, "erp", dt.date(2024, 1, 3), 1, 0, 20, 1, 0.05, 0.4, False),
+        (7, "erp", dt.date(2024, 1, 3), 1, 0, 0, 0, None, 0.26, None)]
