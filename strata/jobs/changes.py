@@ -2,17 +2,17 @@
 
 Each line is known by its id, and the change with the highest number decides what it holds. The stored table
 keeps one row per line, cancelled ones too, in buckets by line id; a delivery rewrites only the
-buckets of the lines it changes. The numbers of all changes seen stay with the line, so a change
-that comes again, or comes late, is recognised whenever it does.
+buckets of the lines it changes, to new folders that count once all are complete. The numbers of all
+changes seen stay with the line, so a change that comes again, or comes late, is recognised whenever it does.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.jobs.incremental import read_current, write_partitions
 from strata.plans.silver import clean_sales
 from strata.schemas import BRONZE_SCHEMAS, LOAD_STAMP, SILVER_SCHEMAS
 from strata.session import reliable_checkpoint
@@ -29,7 +29,7 @@ LINES_SCHEMA = T.StructType([
 
 def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that remain: line_id, last_change_id, changes (how many there were) and the cleaned values."""
-    return spark.read.schema(LINES_SCHEMA).parquet(path).where(~F.col("cancelled")).select(
+    return read_current(spark, path, LINES_SCHEMA).where(~F.col("cancelled")).select(
         "line_id", "last_change_id", F.size("change_ids").cast("bigint").alias("changes"), *VALUES)
 
 
@@ -45,16 +45,8 @@ def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKE
         F.max_by(F.struct("change_type", *VALUES), "change_id").alias("_new"))
     bucket = F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")
     arriving = reliable_checkpoint(arriving.withColumn("bucket", bucket))
-    try:
-        touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
-        stored = spark.read.schema(LINES_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        joined = arriving.withColumns({"last_change_id": F.lit(None).cast("bigint"),
-                                       "change_ids": F.array().cast("array<bigint>")})
-    else:
-        joined = stored.join(arriving, ["line_id", "bucket"], "full")
+    touched = {str(r["bucket"]) for r in arriving.select("bucket").distinct().collect()}
+    joined = read_current(spark, path, LINES_SCHEMA, touched).join(arriving, ["line_id", "bucket"], "full")
     joined = joined.withColumn("change_ids", F.array_sort(F.array_union(
         F.coalesce("change_ids", F.array().cast("array<bigint>")),
         F.coalesce("_ids", F.array().cast("array<bigint>")))))
@@ -67,9 +59,5 @@ def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKE
         *[F.when(~cancelled, F.col(f"_new.{c}")).alias(c) for c in VALUES])
     kept = ("line_id", "last_change_id", "change_ids", "cancelled", "bucket")
     lines = clean_sales(fresh, keep=kept).drop(LOAD_STAMP).select(*kept, *VALUES)
-    if stored is not None:
-        lines = lines.unionByName(joined.where(~decides).select(*kept, *VALUES))
-    # The new contents are complete before the first old bucket is replaced.
-    (reliable_checkpoint(lines).repartition("bucket")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    lines = lines.unionByName(joined.where(~decides).select(*kept, *VALUES))
+    write_partitions(lines.repartition("bucket"), path, F.col("bucket"))

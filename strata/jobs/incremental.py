@@ -63,9 +63,10 @@ def current_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {r["part"]: r["folder"] for r in latest.collect() if r["folder"]}
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current contents of an incremental store."""
-    folders = sorted(current_folders(spark, root).values())
+def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 parts: set[str] | None = None) -> DataFrame:
+    """The current contents of an incremental store, or of some of its partitions."""
+    folders = sorted(f for part, f in current_folders(spark, root).items() if parts is None or part in parts)
     if not folders:
         if schema is None:
             raise ValueError(f"nothing written under {root}")
