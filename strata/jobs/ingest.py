@@ -126,7 +126,10 @@ def ingest_delivery(lines: DataFrame, catalog: Catalog, max_errors: int = MAX_ER
 
 
 def quarantine_lines(catalog: Catalog, checked: DataFrame, batches: DataFrame) -> None:
-    """Keep the rejected ones of ``checked`` lines (see :func:`check_lines`) in ``bronze.quarantine``."""
+    """Keep the rejected ones of ``checked`` lines (see :func:`check_lines`) in ``bronze.quarantine``.
+
+    They replace what is there of the same ``batches``, or of single files if ``batches`` has a file_name too.
+    """
     if not catalog.exists("bronze", "quarantine"):
         create_table(catalog, "bronze", "quarantine", T.StructType([
             T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -137,7 +140,7 @@ def quarantine_lines(catalog: Catalog, checked: DataFrame, batches: DataFrame) -
 
 def _replace_batches(catalog: Catalog, name: str, rows: DataFrame, batches: DataFrame) -> None:
     """Replace the given batches of a bronze table by ``rows`` and keep all others."""
-    others = catalog.read("bronze", name).join(batches, "batch_id", "left_anti")
+    others = catalog.read("bronze", name).join(batches, batches.columns, "left_anti")
     full_refresh(others.select(*rows.columns).unionByName(rows), catalog.table("bronze", name))
 
 

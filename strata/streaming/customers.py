@@ -11,17 +11,18 @@ natural key to deduplicate on when a micro-batch is replayed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.jobs.ingest import merge_customers, parse_delivery_file
+from strata.jobs.complete_files import CUSTOMER_FILE, hold_lines, load_complete_files
+from strata.jobs.ingest import MAX_ERRORS, merge_customers, parse_delivery_file
 from strata.schemas import BRONZE_SCHEMAS
 from strata.sources.catalog import Catalog, full_refresh
-
-CUSTOMER_FILE = "crm/cust_info.csv"
+from strata.streaming.sales import source_id
 
 LINES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("file_name", T.StringType()),
@@ -53,12 +54,30 @@ def stream_customer_upsert(spark: SparkSession, catalog: Catalog, lines_dir: str
     The silver table must exist (for example built by the silver load from the
     bronze customers); it is replaced atomically after every micro-batch.
     """
+    return _start(spark, lines_dir, _apply(catalog, quarantine_dir), checkpoint_dir, files_per_batch, available_now)
+
+
+def stream_complete_customer_files(catalog: Catalog, lines_dir: str, checkpoint_dir: str,
+                                   quiet: dt.timedelta = dt.timedelta(hours=1), max_errors: int = MAX_ERRORS,
+                                   files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Hold arriving customer lines back, and merge a file once none of its lines has arrived for ``quiet``.
+
+    Files with more than ``max_errors`` rejected lines are not merged at all. Files are looked at whenever new lines
+    arrive; call :func:`~strata.jobs.complete_files.load_complete_files` when none do, for example at the end of a day.
+    """
+    def apply(lines: DataFrame, number: int) -> None:
+        hold_lines(catalog, lines, source_id(lines.sparkSession, checkpoint_dir), number)
+        load_complete_files(catalog, quiet, max_errors)
+
+    return _start(catalog.spark, lines_dir, apply, checkpoint_dir, files_per_batch, available_now)
+
+
+def _start(spark: SparkSession, lines_dir: str, apply: Callable[[DataFrame, int], None], checkpoint_dir: str,
+           files_per_batch: int | None, available_now: bool) -> StreamingQuery:
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(lines_dir)
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_apply(catalog, quarantine_dir)))
+    writer = (reader.parquet(lines_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

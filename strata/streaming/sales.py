@@ -44,6 +44,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def source_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id of the query that keeps its progress in ``checkpoint_dir``.
+
+    It is new with a new checkpoint folder, where batches are numbered from 0 again.
+    """
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata", wholetext=True).first().value)["id"]
+
+
 def stream_silver_sales(catalog: Catalog, source_dir: str, checkpoint_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append arriving order lines to ``bronze.crm_sales_details`` and, cleaned with the silver rules (as written), to
@@ -56,9 +64,7 @@ def stream_silver_sales(catalog: Catalog, source_dir: str, checkpoint_dir: str,
                       for layer, schemas in (("bronze", BRONZE_SCHEMAS), ("silver", SILVER_SCHEMAS)))
 
     def append(lines: DataFrame, number: int) -> None:
-        # The query's id is new with a new checkpoint folder, where batches are numbered from 0 again.
-        about = lines.sparkSession.read.text(f"{checkpoint_dir}/metadata", wholetext=True).first()
-        source = json.loads(about.value)["id"]
+        source = source_id(lines.sparkSession, checkpoint_dir)
         append_batch(lines, bronze, source, number)
         append_batch(clean_sales(lines), silver, source, number)
         # Micro-batches run in a session of their own; this lets the catalog's session see the new files.
