@@ -6,45 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_literal
-from strata.functions.ids import customer_id_from_text, strip_prefix, strip_separator
+from strata.functions.ids import strip_prefix, strip_separator
 from strata.functions.text import fold
 from strata.operators import quality
-from strata.operators.joins import missing_from, unmatched
-from strata.plans import silver
+from strata.operators.joins import missing_from
+from strata.plans import findings, silver
+from strata.plans.findings import tagged
 from strata.queries.warehouse import AS_OF, Warehouse
-from strata.sources.tables import read_input
-
-
-def _tagged(df: DataFrame, **labels: str) -> DataFrame:
-    return df.select(*[F.lit(v).alias(k) for k, v in labels.items()], *df.columns)
+from strata.sources.tables import read_input, read_inputs
 
 
 def dq_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULL or repeated primary keys of the customer, product and category extracts."""
-    parts = [
-        _tagged(quality.key_violations(read_input(spark, sf_dir, "crm_cust_info"), "cst_id"),
-                table_name="crm_cust_info"),
-        _tagged(quality.key_violations(read_input(spark, sf_dir, "crm_prd_info"), "prd_id"),
-                table_name="crm_prd_info"),
-        _tagged(quality.key_violations(read_input(spark, sf_dir, "erp_px_cat_g1v2"), "id", text=True),
-                table_name="erp_px_cat_g1v2"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return findings.repeated_keys(read_inputs(spark, sf_dir, ("crm_cust_info", "crm_prd_info", "erp_px_cat_g1v2")))
 
 
 def dq_whitespace(spark: SparkSession, sf_dir: str, trailing: bool = False) -> DataFrame:
     """Names and product keys with unwanted spaces, as the source comparison sees them."""
-    cust = read_input(spark, sf_dir, "crm_cust_info")
-    prd = read_input(spark, sf_dir, "crm_prd_info")
-    parts = [
-        _tagged(quality.untrimmed_values(cust, "cst_firstname", trailing),
-                table_name="crm_cust_info", column_name="cst_firstname"),
-        _tagged(quality.untrimmed_values(cust, "cst_lastname", trailing),
-                table_name="crm_cust_info", column_name="cst_lastname"),
-        _tagged(quality.untrimmed_values(prd, "prd_key", trailing),
-                table_name="crm_prd_info", column_name="prd_key"),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return findings.unwanted_spaces(read_inputs(spark, sf_dir, ("crm_cust_info", "crm_prd_info")), trailing)
 
 
 def dq_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,14 +42,14 @@ def dq_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
     ]
     out = None
     for domain, df, column in sources:
-        part = _tagged(quality.value_domain(df, column), domain=domain)
+        part = tagged(quality.value_domain(df, column), domain=domain)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def dq_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Product versions whose source end date is before their start date."""
-    return quality.inverted_intervals(read_input(spark, sf_dir, "crm_prd_info"), "prd_start_dt", "prd_end_dt")
+    return findings.inverted_versions(read_inputs(spark, sf_dir, ("crm_prd_info",)))
 
 
 def dq_int_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -78,15 +57,14 @@ def dq_int_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     sales = read_input(spark, sf_dir, "crm_sales_details")
     out = None
     for column in ("sls_order_dt", "sls_ship_dt", "sls_due_dt"):
-        part = _tagged(quality.invalid_int_dates(sales, column), column_name=column)
+        part = tagged(quality.invalid_int_dates(sales, column), column_name=column)
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def dq_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct raw sales, quantity and price triples that break sales = quantity x price."""
-    return quality.inconsistent_amounts(read_input(spark, sf_dir, "crm_sales_details"),
-                                        "sls_sales", "sls_quantity", "sls_price")
+    return findings.wrong_amounts(read_inputs(spark, sf_dir, ("crm_sales_details",)))
 
 
 def dq_future_dates(spark: SparkSession, sf_dir: str, as_of=AS_OF) -> DataFrame:
@@ -97,49 +75,30 @@ def dq_future_dates(spark: SparkSession, sf_dir: str, as_of=AS_OF) -> DataFrame:
 def dq_sales_orphans(spark: SparkSession, sf_dir: str, null_aware: bool = True) -> DataFrame:
     """Sales whose customer id or product number is unknown to the cleaned CRM tables
     (``NOT IN`` semantics with ``null_aware``)."""
-    sales = read_input(spark, sf_dir, "crm_sales_details")
-    customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
-    products = silver.clean_products(read_input(spark, sf_dir, "crm_prd_info"))
-    # Lines are counted per raw value first, so the joins see each value once.
-    counts = {kind: sales.groupBy(F.lit(kind).alias("kind"),
-                                  F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-              for kind, column in (("customer", "sls_cust_id"), ("product", "sls_prd_key"))}
-    by_customer = missing_from(counts["customer"], customers, customer_id_from_text("value", strict=False),
-                               F.col("cst_id"), null_aware=null_aware)
-    by_product = missing_from(counts["product"], products, fold("value"), fold("prd_key"), null_aware=null_aware)
-    return by_customer.unionByName(by_product)
+    return findings.orphan_sales(read_input(spark, sf_dir, "crm_sales_details"),
+                                 silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info")),
+                                 silver.clean_products(read_input(spark, sf_dir, "crm_prd_info")), null_aware)
 
 
 def dq_erp_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normalised ERP customer ids that match no CRM customer key."""
-    customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
-    sources = [
-        ("demographics", read_input(spark, sf_dir, "erp_cust_az12").select(strip_prefix("cid").alias("cid"))),
-        ("locations", read_input(spark, sf_dir, "erp_loc_a101").select(strip_separator("cid").alias("cid"))),
-    ]
-    out = None
-    for source, ids in sources:
-        counts = (ids.where(F.col("cid").isNotNull())
-                  .groupBy(F.lit(source).alias("source"), F.col("cid")).agg(F.count(F.lit(1)).alias("rows")))
-        part = missing_from(counts, customers, fold("cid"), fold("cst_key"), null_aware=False)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return findings.orphan_ids(
+        silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info")),
+        read_input(spark, sf_dir, "erp_cust_az12").select(strip_prefix("cid").alias("cid")),
+        read_input(spark, sf_dir, "erp_loc_a101").select(strip_separator("cid").alias("cid")))
 
 
 def dq_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Natural keys that occur more than once in the gold dimensions."""
     wh = Warehouse(spark, sf_dir)
-    parts = [
-        _tagged(quality.join_fanout(wh.dim_customers, "customer_id"), dimension="dim_customers"),
-        _tagged(quality.join_fanout(wh.dim_products, "product_id"), dimension="dim_products"),
-    ]
-    return parts[0].unionByName(parts[1])
+    return findings.fanout({"dim_customers": wh.dim_customers, "dim_products": wh.dim_products})
 
 
 def dq_orphan_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fact rows that miss their customer or product dimension row."""
     wh = Warehouse(spark, sf_dir)
-    return unmatched(wh.fact_sales, [(wh.dim_customers, "customer_key"), (wh.dim_products, "product_key")])
+    return findings.orphan_facts({"fact_sales": wh.fact_sales, "dim_customers": wh.dim_customers,
+                                  "dim_products": wh.dim_products})
 
 
 def dq_repeated_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.jobs import deliveries, erasure, incremental, loads, refresh, views
+from strata.jobs import deliveries, erasure, gate, incremental, loads, refresh, views
 from strata.jobs.audit import Audit
 from strata.plans import silver
 from strata.queries.warehouse import AS_OF, scratch_catalog
@@ -72,6 +72,13 @@ def gold_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.publish_gold(catalog)
 
 
+def quality_gate(spark: SparkSession, sf_dir: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Check the silver tables and a new star, and publish it only if all findings stay within ``limits``."""
+    catalog = _bronze_catalog(spark, sf_dir, "gate")
+    loads.load_silver(catalog, as_of=AS_OF)
+    return gate.publish_if_good(catalog, limits, as_of=AS_OF)
+
+
 def gold_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the gold objects as views over silver; row count per view when read."""
     catalog = _bronze_catalog(spark, sf_dir, "views")

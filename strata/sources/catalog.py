@@ -148,6 +148,13 @@ def write_version(df: DataFrame, qualified: str) -> str:
     return folder
 
 
+def write_unpublished(df: DataFrame, catalog: Catalog, layer: str, name: str) -> str:
+    """Write ``df`` as a version of a table that need not exist yet; returns its folder, for :func:`repoint`."""
+    folder = _version_folder(catalog.location(layer, name))
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def repoint(spark: SparkSession, qualified: str, folder: str) -> None:
     """Make a written version folder the table's contents (a metadata change)."""
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
