@@ -27,9 +27,15 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
-def read_order_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that remain: line_id, last_change_id, changes (how many there were) and the cleaned values."""
-    return read_current(spark, path, LINES_SCHEMA).where(~F.col("cancelled")).select(
+def read_order_lines(spark: SparkSession, path: str, ids: DataFrame | None = None) -> DataFrame:
+    """The lines that remain: line_id, last_change_id, changes (how many there were) and the cleaned values.
+
+    ``ids`` restricts them to some lines (a table of distinct line_id).
+    """
+    lines = read_current(spark, path, LINES_SCHEMA)
+    if ids is not None:
+        lines = lines.join(ids, "line_id", "left_semi")
+    return lines.where(~F.col("cancelled")).select(
         "line_id", "last_change_id", F.size("change_ids").cast("bigint").alias("changes"), *VALUES)
 
 

@@ -150,6 +150,12 @@ def sales_forecast(star: DataFrame, horizon: int = 6) -> DataFrame:
 
 
 
+def first_categories(dim_products: DataFrame) -> DataFrame:
+    """Each folded product number (``_product``) with the category, in ``_first``, of its lowest product key."""
+    return dim_products.groupBy(fold("product_number").alias("_product")).agg(
+        F.min_by(F.struct("category"), "product_key").alias("_first"))
+
+
 def sales_returns(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Returned order lines, units and amount per month and category.
 
@@ -160,8 +166,6 @@ def sales_returns(sales: DataFrame, dim_products: DataFrame) -> DataFrame:
         month_start("sls_order_dt").alias("return_month"), fold("sls_prd_key").alias("_key")).agg(
         F.count(F.lit(1)).alias("_lines"), F.sum(-F.col("sls_price").cast("bigint")).alias("_units"),
         F.coalesce(F.sum(F.abs(F.col("sls_sales").cast("bigint"))), F.lit(0)).alias("_amount"))
-    categories = dim_products.groupBy(fold("product_number").alias("_product")).agg(
-        F.min_by(F.struct("category"), "product_key").alias("_first"))
-    found = returns.join(categories, F.col("_key") == F.col("_product"), "left")
+    found = returns.join(first_categories(dim_products), F.col("_key") == F.col("_product"), "left")
     return found.groupBy("return_month", F.col("_first.category").alias("category")).agg(
         F.sum("_lines").alias("return_lines"), F.sum("_units").alias("units"), F.sum("_amount").alias("amount"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.dates import as_of_literal
 from strata.jobs.changes import merge_sales_changes, read_order_lines
 from strata.jobs.ingest import loaded_rows
+from strata.jobs.net_sales import apply_changes, load_sales, read_net_sales
 from strata.plans import customers as cust
 from strata.plans import products as prod
 from strata.plans import reports
@@ -141,6 +142,14 @@ def sales_returns_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
                               Warehouse(spark, sf_dir).dim_products)
 
 
+def sales_net_of_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales per category and month less their returns, from totals that the change feed brought up to date."""
+    path = scratch_dir(spark, "net-sales")
+    load_sales(silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details")), path)
+    apply_changes(read_input(spark, sf_dir, "crm_sales_changes"), path)
+    return read_net_sales(spark, path, Warehouse(spark, sf_dir).dim_products)
+
+
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every version of the customers' details, from the extract and the delivered customer file."""
     extract = read_input(spark, sf_dir, "crm_cust_info")
