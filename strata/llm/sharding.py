@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from strata.llm.texts import stored
+from strata.operators.keys import add_gap_free_key
 
 GRID_BITS, TIE_BITS = 20, 32
 BINS = 4096
@@ -147,13 +148,16 @@ def shard_documents(docs: DataFrame, *, dims: list[str], id_col: str = "doc_id",
         table = _values(spark, [{"cell": c.cell, "dimension": c.dimension, "cut": at[c.cell], "right": c.cell
                                  + (c.shards + 1) // 2} for c in cuts])
         moved = F.element_at("keys", (F.col("dimension") + 1).cast("int")) > F.col("cut")
-        cells = (cells.join(F.broadcast(table), "cell", "left")
-                 .withColumn("cell", F.when(moved, F.col("right")).otherwise(F.col("cell")))
-                 .drop("dimension", "cut", "right"))
+        cells = stored(cells.join(F.broadcast(table), "cell", "left")
+                       .withColumn("cell", F.when(moved, F.col("right")).otherwise(F.col("cell")))
+                       .drop("dimension", "cut", "right"), "cells")
         halves = [(c.cell, (c.shards + 1) // 2) for c in cuts]
         halves += [(c.cell + (c.shards + 1) // 2, c.shards // 2) for c in cuts]
         to_cut = {cell: n for cell, n in halves if n > 1}
-    # Every row has at least ``overhead`` bytes, so a shard's size also bounds the rows numbered in one task.
-    slot = F.row_number().over(Window.partitionBy("cell").orderBy("id", "text_crc32")) - 1
-    return cells.select(F.col("id").alias(id_col), "size", "text_crc32", F.col("cell").cast("int").alias("shard"),
-                        slot.cast("long").alias("slot"))
+    # One numbering over all shards, less where each shard begins: no shard's rows go through a single task.
+    placed = add_gap_free_key(cells.drop("keys"), "place", ["cell", "id", "text_crc32"])
+    begins = cells.groupBy("cell").agg(F.count("*").alias("rows")).select(
+        "cell", (F.sum("rows").over(Window.orderBy("cell")) - F.col("rows") + 1).alias("begin"))
+    return placed.join(F.broadcast(begins), "cell").select(
+        F.col("id").alias(id_col), "size", "text_crc32", F.col("cell").cast("int").alias("shard"),
+        (F.col("place") - F.col("begin")).alias("slot"))
