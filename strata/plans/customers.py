@@ -24,13 +24,13 @@ from strata.plans.silver import describe_customers
 from strata.session import reliable_checkpoint
 
 
-def customer_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_sales(sales: DataFrame, customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver sales rows that belong to a silver customer: customer_id,
-    customer_number, order_number, order_date, amount (repaired sales)."""
+    customer_number, order_number, order_date, amount (repaired sales) and the columns of ``sales`` named in ``keep``."""
     cu = customers.select(F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"))
     rows = sales.select(customer_id_from_text("sls_cust_id", strict=False).alias("_cid"),
                         F.col("sls_ord_num").alias("order_number"), F.col("sls_order_dt").alias("order_date"),
-                        F.col("sls_sales").alias("amount"))
+                        F.col("sls_sales").alias("amount"), *keep)
     matched = lookup_join(rows.where(F.col("_cid").isNotNull()), cu, F.col("_cid"), F.col("customer_id"))
     return matched.where(F.col("customer_id").isNotNull()).drop("_cid")
 

@@ -12,6 +12,7 @@ from strata.plans import customers as cust
 from strata.plans import products as prod
 from strata.plans import reports
 from strata.plans import silver
+from strata.plans.recommend import recommend_products
 from strata.queries.warehouse import AS_OF, Warehouse
 from strata.session import scratch_dir
 from strata.sources.tables import read_input
@@ -66,10 +67,10 @@ def yoy_category_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.yoy_category_growth(_star(spark, sf_dir, customer_columns=()))
 
 
-def _customer_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _customer_sales(spark: SparkSession, sf_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     sales = silver.clean_sales(read_input(spark, sf_dir, "crm_sales_details"))
     customers = silver.clean_customers(read_input(spark, sf_dir, "crm_cust_info"))
-    return cust.customer_sales(sales, customers)
+    return cust.customer_sales(sales, customers, keep)
 
 
 def customer_sales_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -160,3 +161,8 @@ def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repurchase_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every past buyer is to order again in the next half year."""
     return cust.repurchase_prediction(_customer_sales(spark, sf_dir))
+
+
+def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten products for every past buyer that they haven't bought yet."""
+    return recommend_products(_customer_sales(spark, sf_dir, keep=("sls_prd_key",)))
