@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -59,6 +61,20 @@ class Audit:
         self.add(record)
         self.flush()
 
+    @contextmanager
+    def step(self, layer: str, name: str) -> Iterator[AuditRecord]:
+        """Time one step and append its record, also if the step fails; the step sets its ``rows_written``."""
+        now = dt.datetime.now()
+        record = AuditRecord(layer, name, now, now, None, "ok")
+        try:
+            yield record
+        except Exception as exc:
+            record.status, record.error_message = "failed", str(exc)
+            raise
+        finally:
+            record.ended_at = dt.datetime.now()
+            self.write(record)
+
     def flush(self) -> None:
         """Append the collected records (a handful of rows per run) to the audit table."""
         if not self.records:

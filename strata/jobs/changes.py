@@ -4,6 +4,9 @@ Each line is known by its id, and the change with the highest number decides wha
 keeps one row per line, cancelled ones too, in buckets by line id; a delivery rewrites only the
 buckets of the lines it changes, to new folders that count once all are complete. The numbers of all
 changes seen stay with the line, so a change that comes again, or comes late, is recognised whenever it does.
+
+The table can hold the lines of the sales extract too, which have no id. They are a part of their own, which a refresh
+replaces as a whole, so refreshes and changes never touch each other's rows and may run at the same time.
 """
 
 from __future__ import annotations
@@ -18,8 +21,13 @@ from strata.schemas import BRONZE_SCHEMAS, LOAD_STAMP, SILVER_SCHEMAS
 from strata.session import reliable_checkpoint
 
 LINE_BUCKETS = 64
+EXTRACT_PART = "extract"
 VALUES = [f.name for f in BRONZE_SCHEMAS["crm_sales_details"]]
 
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("line_id", T.LongType()),
+    T.StructField("change_type", T.StringType()), *BRONZE_SCHEMAS["crm_sales_details"]])
+
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("last_change_id", T.LongType()),
     T.StructField("change_ids", T.ArrayType(T.LongType())), T.StructField("cancelled", T.BooleanType()),
@@ -39,6 +47,19 @@ def read_order_lines(spark: SparkSession, path: str, ids: DataFrame | None = Non
         "line_id", "last_change_id", F.size("change_ids").cast("bigint").alias("changes"), *VALUES)
 
 
+def refresh_extract_lines(sales: DataFrame, path: str) -> None:
+    """Replace the extract's lines in the table at ``path`` by the raw ``sales`` lines, cleaned."""
+    unknown = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in LINES_SCHEMA if f.name not in VALUES}
+    unknown["cancelled"] = F.lit(False).alias("cancelled")
+    lines = clean_sales(sales).select(*[unknown.get(c, c) for c in LINES_SCHEMA.names])
+    write_partitions(lines, path, F.lit(EXTRACT_PART), replace=(EXTRACT_PART,))
+
+
+def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All order lines that remain, those of the extract with a null line_id: line_id and the cleaned values."""
+    return read_current(spark, path, LINES_SCHEMA).where(~F.col("cancelled")).select("line_id", *VALUES)
+
+
 def merge_sales_changes(changes: DataFrame, path: str, buckets: int = LINE_BUCKETS) -> None:
     """Apply a delivery of changes to the order lines stored at ``path``, which need not exist yet.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from strata.functions.ids import customer_id_from_text, strip_prefix
 from strata.functions.text import fold
 from strata.jobs.loads import ensure_table
+from strata.jobs.star import STAR_TABLE, is_in_state, replace_object
 from strata.session import reliable_checkpoint
 from strata.sources.catalog import OPS, Catalog, append, full_refresh, table_location
 
@@ -77,7 +78,11 @@ def erase_inactive_customers(catalog: Catalog, cutoff: dt.date = CUTOFF) -> Data
 
 def _replace(catalog: Catalog, layer: str, name: str, erase) -> None:
     spark, table = catalog.spark, catalog.table(layer, name)
-    before = table_location(spark, table)
-    full_refresh(erase(spark.table(table)), table)
+    if layer == "gold" and is_in_state(catalog, name):
+        before = table_location(spark, catalog.table("gold", STAR_TABLE))
+        replace_object(catalog, name, erase(spark.table(table)))
+    else:
+        before = table_location(spark, table)
+        full_refresh(erase(spark.table(table)), table)
     append(spark.createDataFrame([(table, before, dt.datetime.now())], VERSIONS_SCHEMA),
            ensure_table(catalog, OPS, VERSIONS_TABLE, VERSIONS_SCHEMA))

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import DEFAULT_AS_OF, as_of_literal
 from strata.jobs.loads import ensure_table
+from strata.jobs.star import new_state, publish_state, write_object
 from strata.operators import quality
 from strata.plans import findings, gold
-from strata.schemas import GOLD_OBJECTS, INPUT_TABLES
-from strata.sources.catalog import OPS, Catalog, append, repoint, write_unpublished
+from strata.schemas import INPUT_TABLES
+from strata.sources.catalog import OPS, Catalog, append
 
 CHECKS_TABLE = "quality_checks"
 RESULT = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("violations", T.LongType()),
@@ -52,12 +53,11 @@ def publish_if_good(catalog: Catalog, limits: Mapping[str, int] | None = None, a
     """
     spark, limits = catalog.spark, dict(limits or {})
     silver = {name: catalog.read("silver", name) for name in INPUT_TABLES}
-    folders: dict[str, str] = {}
+    folder = new_state(catalog)
     star: dict[str, DataFrame] = {}
 
     def build(name: str, rows: DataFrame) -> None:
-        folders[name] = write_unpublished(rows, catalog, "gold", name)
-        star[name] = spark.read.schema(rows.schema).parquet(folders[name])
+        star[name] = write_object(rows, folder, name)
 
     build("dim_customers", gold.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                                               silver["erp_loc_a101"], mode=mode))
@@ -76,6 +76,5 @@ def publish_if_good(catalog: Catalog, limits: Mapping[str, int] | None = None, a
     append(spark.createDataFrame([(*run, *r) for r in results], HISTORY),
            ensure_table(catalog, OPS, CHECKS_TABLE, HISTORY))
     if all(passed for *_, passed in results):
-        for name in GOLD_OBJECTS:
-            repoint(spark, ensure_table(catalog, "gold", name, star[name].schema), folders[name])
+        publish_state(catalog, folder, star)
     return spark.createDataFrame(results, RESULT)

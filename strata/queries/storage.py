@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.jobs import deliveries, erasure, gate, incremental, loads, refresh, views
+from strata.jobs import daily, deliveries, erasure, gate, incremental, loads, refresh, views
 from strata.jobs.audit import Audit
 from strata.plans import silver
 from strata.queries.warehouse import AS_OF, scratch_catalog
@@ -96,6 +96,15 @@ def delivery_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deliveries.deliver_customers(catalog, read_input(spark, sf_dir, "extract_lines"), as_of=AS_OF)
 
 
+def daily_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sales fact after a day's customer files and order-line changes were carried into the published star."""
+    catalog = _bronze_catalog(spark, sf_dir, "daily")
+    loads.load_silver(catalog, as_of=AS_OF)
+    daily.publish_star(catalog)
+    return daily.update_star(catalog, read_input(spark, sf_dir, "extract_lines"),
+                             read_input(spark, sf_dir, "crm_sales_changes"), as_of=AS_OF)["fact_sales"]
+
+
 def customer_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customer dimension after names and birth dates of long-inactive customers were erased in all layers."""
     catalog = scratch_catalog(spark, "erase")

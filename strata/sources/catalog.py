@@ -72,7 +72,8 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
 
 
-def _version_folder(base: str) -> str:
+def version_folder(base: str) -> str:
+    """A new, unused folder for a version of the table whose versions lie in ``base``."""
     return f"{base}/v-{uuid.uuid4().hex[:12]}"
 
 
@@ -87,16 +88,19 @@ def make_room(spark: SparkSession, qualified: str, kind: str) -> None:
             spark.sql(f"DROP {present} {qualified}")
 
 
-def create_table(catalog: Catalog, layer: str, name: str, schema: T.StructType) -> str:
-    """Drop and recreate one empty, typed table, also in place of a view; returns its qualified name."""
+def create_table(catalog: Catalog, layer: str, name: str, schema: T.StructType, in_folders: bool = False) -> str:
+    """Drop and recreate one empty, typed table, also in place of a view; returns its qualified name.
+
+    With ``in_folders``, folders named ``column=value`` give the values of a column, and a filter on it skips the others.
+    """
     qualified = catalog.table(layer, name)
     spark = catalog.spark
     make_room(spark, qualified, "TABLE")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    folder = _version_folder(catalog.location(layer, name))
+    folder = version_folder(catalog.location(layer, name))
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(folder)
     spark.sql(f"CREATE TABLE {qualified} ({_ddl(schema)}) USING parquet "
-              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'")
+              f"OPTIONS (recursiveFileLookup '{str(not in_folders).lower()}') LOCATION '{folder}'")
     return qualified
 
 
@@ -135,7 +139,7 @@ def table_location(spark: SparkSession, qualified: str) -> str:
 
 def new_version(spark: SparkSession, qualified: str) -> str:
     """A new, unused version folder of a table."""
-    return _version_folder(table_location(spark, qualified).rsplit("/v-", 1)[0])
+    return version_folder(table_location(spark, qualified).rsplit("/v-", 1)[0])
 
 
 def write_version(df: DataFrame, qualified: str) -> str:
@@ -148,13 +152,6 @@ def write_version(df: DataFrame, qualified: str) -> str:
     return folder
 
 
-def write_unpublished(df: DataFrame, catalog: Catalog, layer: str, name: str) -> str:
-    """Write ``df`` as a version of a table that need not exist yet; returns its folder, for :func:`repoint`."""
-    folder = _version_folder(catalog.location(layer, name))
-    df.write.mode("errorifexists").parquet(folder)
-    return folder
-
-
 def repoint(spark: SparkSession, qualified: str, folder: str) -> None:
     """Make a written version folder the table's contents (a metadata change)."""
     spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.text import fold
+from strata.jobs.changes import CHANGES_SCHEMA, merge_sales_changes
 from strata.jobs.loads import ensure_table
 from strata.plans.silver import clean_sales
 from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
@@ -75,6 +76,20 @@ def stream_silver_sales(catalog: Catalog, source_dir: str, checkpoint_dir: str,
     return _run(lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(append), available_now)
 
 
+def stream_sales_changes(spark: SparkSession, source_dir: str, path: str, checkpoint_dir: str,
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Apply arriving order-line changes to the silver lines at ``path`` (see ``jobs.changes``).
+
+    Refreshes of the extract's lines may run before, between and during the micro-batches. A micro-batch that is
+    repeated after a stop changes nothing, and readers see each one as a whole.
+    """
+    reader = spark.readStream.schema(CHANGES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir)
+    return _run(writer.foreachBatch(lambda changes, _: merge_sales_changes(changes, path)), available_now)
+
+
 def stream_dedup_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Append the first copy of every distinct raw order line (all nine columns,
