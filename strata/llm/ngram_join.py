@@ -209,11 +209,20 @@ def partnered(slices: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.n
 
     Whole sets differ in at least as many n-grams as their slices do.
     """
-    lengths, grams = np.array([len(x) for x in slices]), np.concatenate(slices)
+    lengths = np.array([len(x) for x in slices])
+    ends = np.cumsum(lengths)
+    # Rows are looked up by n-gram: most sets of a region have next to none in common.
+    _, which, times = np.unique(np.concatenate(slices), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(slices)), lengths)[np.argsort(which, kind="stable")]
+    last = np.cumsum(times)
     found = np.zeros(len(slices), bool)
     for i in range(len(slices)):
         if not found[i]:
-            apart = lengths + lengths[i] - 2 * common_with(slices[i], grams, lengths)
+            shared = which[ends[i] - lengths[i]:ends[i]]
+            shared = shared[times[shared] > 1]
+            apart = lengths + lengths[i]
+            for k in shared:
+                apart[owners[last[k] - times[k]:last[k]]] -= 2
             near = (100 + percent) * apart <= (100 - percent) * (sizes + sizes[i])
             near &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
             near[i] = False

@@ -53,6 +53,21 @@ def test_regions_split_over_tasks_match_all_pairs(spark, monkeypatch):
     check(spark, borderline_group(random.Random(15), 150))
 
 
+def test_partners_are_looked_up_by_ngram(monkeypatch):
+    """Sets with little in common cost next to nothing, and every set with a near copy is found."""
+    monkeypatch.setattr(ngram_join, "common_with", None)
+    rng = np.random.default_rng(17)
+    slices = [np.unique(rng.integers(0, 1 << 40, 40, np.uint64)) for _ in range(300)]
+    slices = [np.unique(np.append(x, np.uint64(i % 3))) for i, x in enumerate(slices)]
+    slices += [x[1:] for x in slices[:20]] + [np.array([], np.uint64)]
+    sizes = np.array([8 * len(x) for x in slices])
+    sets = [set(x.tolist()) for x in slices]
+    want = [any(i != j and 185 * len(sets[i] ^ sets[j]) <= 15 * (sizes[i] + sizes[j])
+                and 100 * min(sizes[i], sizes[j]) >= 85 * max(sizes[i], sizes[j]) for j in range(len(sets)))
+            for i in range(len(sets))]
+    assert ngram_join.partnered(slices, sizes, 85).tolist() == want and sum(want) == 40
+
+
 def test_cells_join_what_comparing_all_rows_joins():
     """Cells are split in memory where sets lie in clusters; every link within and between clusters stays."""
     rng = np.random.default_rng(16)
