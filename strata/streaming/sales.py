@@ -29,6 +29,7 @@ from strata.jobs.changes import CHANGES_SCHEMA, merge_sales_changes
 from strata.jobs.loads import ensure_table
 from strata.plans.silver import clean_sales
 from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
+from strata.session import scratch_dir
 from strata.sources.catalog import Catalog, append_batch
 
 
@@ -140,7 +141,10 @@ def stream_daily_category_sales(spark: SparkSession, source_dir: str, dim_produc
     """Sales rows and amount per order date and category id, kept current as lines
     arrive (late back-dated lines update their own day)."""
     cleaned = clean_sales(read_sales_stream(spark, source_dir, files_per_batch))
-    lookup = product_categories(dim_products)
+    # Stored, since only a table whose size is known can go to the order lines; they would have to move otherwise.
+    path = scratch_dir(spark, "product-categories")
+    product_categories(dim_products).write.parquet(path)
+    lookup = spark.read.parquet(path)
     joined = cleaned.join(lookup, fold("sls_prd_key") == F.col("_product"), "left")
     daily = joined.groupBy(F.col("sls_order_dt").alias("order_date"), F.col("category_id")).agg(
         F.count(F.lit(1)).alias("sales_rows"),
