@@ -8,11 +8,9 @@ Aggregates run in update mode and each micro-batch's changed rows are written
 to a changelog under the batch id; the current totals are the latest change per
 key, so a replayed micro-batch adds identical rows and never double counts.
 
-Aggregation state has no watermark: late lines of any age must still update
-their totals, so state holds one row per key. For large key counts run these
-jobs with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``).
+State has no watermark: late lines of any age must still update their totals, and copies may come at any time, so it
+holds one row per key. It is kept in RocksDB, on the executors' disks instead of in their memory, unless the session
+names another ``spark.sql.streaming.stateStore.providerClass``.
 """
 
 from __future__ import annotations
@@ -46,6 +44,26 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _run_with_state(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start a query that keeps a row per key. It takes over the session's settings, which stay as they were."""
+    added = [k for k in STATE_SETTINGS if spark.conf.get(k, None) is None]
+    for k in added:
+        spark.conf.set(k, STATE_SETTINGS[k])
+    try:
+        return _run(writer, available_now)
+    finally:
+        for k in added:
+            spark.conf.unset(k)
+
+
 def source_id(spark: SparkSession, checkpoint_dir: str) -> str:
     """The id of the query that keeps its progress in ``checkpoint_dir``.
 
@@ -98,7 +116,7 @@ def stream_dedup_sales(spark: SparkSession, source_dir: str, sink_dir: str, chec
     lines = read_sales_stream(spark, source_dir, files_per_batch)
     writer = (lines.dropDuplicates(lines.columns).writeStream.format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    return _run(writer, available_now)
+    return _run_with_state(spark, writer, available_now)
 
 
 def _changelog_writer(changes_dir: str):
@@ -126,7 +144,7 @@ def stream_order_totals(spark: SparkSession, source_dir: str, changes_dir: str,
         F.min("sls_order_dt").alias("first_order_date"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_changelog_writer(changes_dir)))
-    return _run(writer, available_now)
+    return _run_with_state(spark, writer, available_now)
 
 
 def product_categories(dim_products: DataFrame) -> DataFrame:
@@ -151,4 +169,4 @@ def stream_daily_category_sales(spark: SparkSession, source_dir: str, dim_produc
         F.coalesce(F.sum(F.col("sls_sales").cast("bigint")), F.lit(0).cast("bigint")).alias("amount"))
     writer = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_changelog_writer(changes_dir)))
-    return _run(writer, available_now)
+    return _run_with_state(spark, writer, available_now)
