@@ -65,3 +65,21 @@ def test_hits_later_purchases_about_as_often_as_best_sellers_or_more(spark, sf00
     hits = sum(bool(later[c] & found[c]) for c in later)
     print(f"{hits} hits, {plain} by best sellers, of {len(later)}")
     assert hits >= 0.9 * plain > 0
+
+
+def test_candidates_are_listed_per_product_not_per_customer(spark, monkeypatch):
+    from strata.plans import recommend
+
+    joined, join = [], recommend.lookup_join
+
+    def record(big, *args, **kwargs):
+        joined.append(big.columns)
+        return join(big, *args, **kwargs)
+
+    monkeypatch.setattr(recommend, "lookup_join", record)
+    rows = [(c, dt.date(2024, 1, 1 + p), f"P{p}") for c in range(4) for p in range(c + 1)]
+    sales = spark.createDataFrame(rows, "customer_id long, order_date date, sls_prd_key string")
+    found = recommend.recommend_products(sales, top=2)
+    assert {(r.customer_id, r["rank"], r.product_number) for r in found.collect()} == {
+        (0, 1, "P1"), (0, 2, "P2"), (1, 1, "P2"), (1, 2, "P3"), (2, 1, "P3")}
+    assert joined and not any("customer_id" in columns for columns in joined)
