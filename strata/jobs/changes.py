@@ -52,7 +52,7 @@ def refresh_extract_lines(sales: DataFrame, path: str) -> None:
     unknown = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in LINES_SCHEMA if f.name not in VALUES}
     unknown["cancelled"] = F.lit(False).alias("cancelled")
     lines = clean_sales(sales).select(*[unknown.get(c, c) for c in LINES_SCHEMA.names])
-    write_partitions(lines, path, F.lit(EXTRACT_PART), replace=(EXTRACT_PART,))
+    write_partitions(lines, path, EXTRACT_PART, replace=(EXTRACT_PART,))
 
 
 def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -30,21 +30,34 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def write_partitions(df: DataFrame, root: str, part: Column, load_id: str | None = None,
-                     replace: tuple[str, ...] = ()) -> dict[str, int]:
+def store_partitions(df: DataFrame, root: str, part: Column | str) -> str:
+    """Write ``df`` into a fresh folder, one subfolder per value of ``part``, which no reader sees yet; returns it.
+
+    A text as ``part`` names the one partition of all rows, which are then written as they come, without a sort.
+    """
+    folder = f"{root}/data/w-{uuid.uuid4().hex[:12]}"
+    if isinstance(part, str):
+        df.write.mode("errorifexists").parquet(f"{folder}/_dir={part}")
+    else:
+        df.withColumn("_dir", part.cast("string")).write.mode("errorifexists").partitionBy("_dir").parquet(folder)
+    return folder
+
+
+def write_partitions(df: DataFrame, root: str, part: Column | str, load_id: str | None = None,
+                     replace: tuple[str, ...] = (), folder: str | None = None) -> dict[str, int]:
     """Write ``df`` into a fresh folder, one subfolder per value of ``part``, and
     make those subfolders the current contents of their partitions.
 
     Partitions named in ``replace`` are emptied if ``df`` has no rows for them. The new
     contents and ``load_id`` become visible in one manifest write, so a load is either
-    recorded with its data or not at all. Returns rows written per partition.
+    recorded with its data or not at all. Returns rows written per partition. ``folder`` is where
+    :func:`store_partitions` has written ``df``, if it has.
     """
     spark = df.sparkSession
-    write_id = uuid.uuid4().hex[:12]
-    folder = f"{root}/data/w-{write_id}"
-    tagged = df.withColumn("_dir", part.cast("string"))
-    tagged.write.mode("errorifexists").partitionBy("_dir").parquet(folder)
-    written = spark.read.schema(tagged.schema).parquet(folder).groupBy("_dir").count().collect()
+    folder = folder or store_partitions(df, root, part)
+    write_id = folder.rsplit("/w-", 1)[1]
+    schema = T.StructType([*df.schema.fields, T.StructField("_dir", T.StringType())])
+    written = spark.read.schema(schema).parquet(folder).groupBy("_dir").count().collect()
     now = dt.datetime.now()
     rows = [(r["_dir"], f"{folder}/_dir={r['_dir']}", r["count"], now, write_id, load_id) for r in written]
     rows += [(p, None, 0, now, write_id, load_id) for p in replace if p not in {r["_dir"] for r in written}]
@@ -96,7 +109,7 @@ def load_sales_batch(root: str, batch_id: str, bronze_batch: DataFrame, mode: st
     """Clean one batch of raw sales lines and make it partition ``batch_id`` of
     the store at ``root``; loading a batch again replaces it. Returns rows written."""
     cleaned = clean_sales(bronze_batch, mode)
-    written = write_partitions(cleaned, root, F.lit(batch_id), replace=(batch_id,))
+    written = write_partitions(cleaned, root, batch_id, replace=(batch_id,))
     return written.get(batch_id, 0)
 
 

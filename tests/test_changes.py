@@ -81,3 +81,14 @@ def test_buyers_rank_above_others(spark, sf001):
     pairs = [(rng.choice(yes), rng.choice(no)) for _ in range(20_000)]
     assert sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs) >= 0.55
     assert abs(sum(r.probability for r in found) / len(found) - len(yes) / len(found)) <= 0.1
+
+
+def test_a_part_named_by_a_text_is_written_as_it_comes(spark, tmp_path):
+    from strata.jobs.incremental import read_current, write_partitions
+
+    path = str(tmp_path / "parts")
+    assert write_partitions(spark.range(5), path, "all", replace=("all",)) == {"all": 5}
+    assert write_partitions(spark.range(3), path, "some") == {"some": 3}
+    assert read_current(spark, path).count() == 8
+    assert write_partitions(spark.range(0), path, "all", replace=("all",)) == {"all": 0}
+    assert read_current(spark, path).count() == 3
