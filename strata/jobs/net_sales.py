@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from strata.functions.dates import month_start
 from strata.functions.text import fold
 from strata.jobs.changes import merge_sales_changes, read_order_lines
-from strata.jobs.incremental import read_current, write_partitions
+from strata.jobs.incremental import read_current, store_partitions, write_partitions
 from strata.operators.joins import lookup_join
 from strata.plans.products import first_categories
 from strata.schemas import SILVER_SCHEMAS
@@ -42,8 +42,8 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
                         F.col("sls_order_dt").alias("day"), F.col("sls_sales").cast("bigint").alias("amount"),
                         F.coalesce(F.col("sls_price") < 0, F.lit(False)).alias("is_return"))
     sales = rows.where(~F.col("is_return"))
-    sold = sales.groupBy("bucket", month_start("day").alias("order_month"), "product").agg(
-        F.sum("amount").alias("sold"), F.lit(0).cast("bigint").alias("returned"))
+    sold = sales.select("bucket", month_start("day").alias("order_month"), "product", F.col("amount").alias("sold"),
+                        F.lit(0).cast("bigint").alias("returned"))
     # Both sides have few rows per order, however many lines it has.
     returns = rows.where("is_return").groupBy("bucket", "order", "product", month_start("day").alias("own_month")).agg(
         F.sum(F.abs("amount")).alias("returned"))
@@ -63,12 +63,14 @@ def _with_bucket(lines: DataFrame, buckets: int) -> DataFrame:
 def _replace(rows: DataFrame, path: str, buckets: set[int]) -> None:
     """Make ``rows`` the contents of these buckets.
 
-    Totals come first: as long as the old lines are there, a repeated delivery finds every bucket that it changes.
+    Lines are stored once, and the totals are counted from there. Totals are published first: as long as the old lines
+    are there, a repeated delivery finds every bucket that it changes.
     """
-    parts = tuple(str(b) for b in sorted(buckets))
-    rows = reliable_checkpoint(rows)
-    for name, contents in (("totals", monthly_totals(rows)), ("orders", rows)):
-        write_partitions(contents.hint("rebalance", "bucket"), f"{path}/{name}", F.col("bucket"), replace=parts)
+    parts, bucket = tuple(str(b) for b in sorted(buckets)), F.col("bucket")
+    folder = store_partitions(rows.hint("rebalance", "bucket"), f"{path}/orders", bucket)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    write_partitions(monthly_totals(stored).hint("rebalance", "bucket"), f"{path}/totals", bucket, replace=parts)
+    write_partitions(stored, f"{path}/orders", bucket, replace=parts, folder=folder)
 
 
 def load_sales(sales: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
@@ -94,7 +96,10 @@ def apply_changes(changes: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -
     touched = {r["bucket"] for r in new.select("bucket").union(old.select("bucket")).distinct().collect()}
     if touched:
         kept = read_current(spark, f"{path}/orders", ORDERS_SCHEMA, {str(b) for b in touched})
-        _replace(kept.join(ids, "line_id", "left_anti").select(*new.columns).unionByName(new), path, touched)
+        # The extract's lines have no id, so no change is theirs.
+        extract, earlier = kept.where(F.col("line_id").isNull()), kept.where(F.col("line_id").isNotNull())
+        changed = earlier.join(ids, "line_id", "left_anti").select(*new.columns).unionByName(new)
+        _replace(extract.select(*new.columns).unionByName(changed), path, touched)
 
 
 def read_net_sales(spark: SparkSession, path: str, dim_products: DataFrame) -> DataFrame:

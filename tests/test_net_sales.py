@@ -106,3 +106,13 @@ def test_query_matches_a_recount_and_the_report_of_returns(spark, odd):
     for r in reports.sales_returns_by_category(spark, odd).collect():
         returned[r.category] -= r.amount
     assert not any(returned.values())
+
+
+def test_lines_are_stored_once(spark, tmp_path, monkeypatch):
+    from strata.jobs import net_sales
+
+    monkeypatch.setattr(net_sales, "reliable_checkpoint", None)
+    line = ("SO1", "P1", "7", 20240115, 0, 0, 10, 1, 10)
+    raw = spark.createDataFrame([line], BRONZE_SCHEMAS["crm_sales_details"])
+    load_sales(clean_sales(raw), str(tmp_path / "net"))
+    assert net_sales.read_current(spark, str(tmp_path / "net/totals")).first().sold == 10
