@@ -80,9 +80,18 @@ def join_fanout(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("rows") > 1))
 
 
+# Rows that one task compares with each other.
+ROWS_PER_TASK = 1_000_000
+
+
 def repeated_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows that occur more than once (NULL equal to NULL), with ``copies``."""
+    """Rows that occur more than once (NULL equal to NULL), with ``copies``.
+
+    Nearly every row is a group of its own, so counting before the shuffle would fill a task's memory and save nothing.
+    Equal rows are brought together first, in as many parts as the number of rows asks for.
+    """
     columns = list(columns or df.columns)
-    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = df.select(*columns)
+    return (rows.repartition(rows.count() // ROWS_PER_TASK + 1, *columns)
+            .groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
-
