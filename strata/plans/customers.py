@@ -132,6 +132,7 @@ def dormant_customers(cs: DataFrame, as_of: Column, window_days: int = 365) -> D
 
 def standardize(values: DataFrame, columns: list[str]) -> DataFrame:
     """Each column minus its mean, divided by its population standard deviation (0 if that is 0)."""
+    values = reliable_checkpoint(values.select("customer_id", *columns))
     stats = values.agg(*[F.avg(c).alias(f"{c}_mean") for c in columns],
                        *[F.stddev_pop(c).alias(f"{c}_sd") for c in columns]).first()
     cols = []
