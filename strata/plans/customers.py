@@ -222,11 +222,14 @@ def buying_habits(cs: DataFrame, until: dt.date) -> DataFrame:
     end = F.lit(until)
     before = cs.where(F.col("order_date") < end)
     days = F.datediff(end, F.col("order_date"))
-    recent = [F.countDistinct(F.when(days <= n, F.col("order_number"))).alias(f"orders_{n}") for n in (91, 182, 365)]
-    per = before.groupBy("customer_id").agg(
-        F.min(days).alias("since_last"), F.max(days).alias("since_first"),
-        F.countDistinct("order_number").alias("orders"),
-        F.coalesce(F.sum(F.greatest("amount", F.lit(0)).cast("bigint")), F.lit(0)).alias("spent"), *recent)
+    # One row per order first: counting distinct orders for each period would repeat every line as often.
+    orders = before.groupBy("customer_id", "order_number").agg(
+        F.min(days).alias("_last"), F.max(days).alias("_first"),
+        F.sum(F.greatest("amount", F.lit(0)).cast("bigint")).alias("_spent"))
+    recent = [F.count(F.when(F.col("_last") <= n, F.col("order_number"))).alias(f"orders_{n}") for n in (91, 182, 365)]
+    per = orders.groupBy("customer_id").agg(
+        F.min("_last").alias("since_last"), F.max("_first").alias("since_first"),
+        F.count("order_number").alias("orders"), F.coalesce(F.sum("_spent"), F.lit(0)).alias("spent"), *recent)
     # Counts and times matter by their ratio: one order more means much after the first, little after the tenth.
     return per.select("customer_id", *[F.log1p(F.col(c).cast("double")).alias(c) for c in per.columns[1:]])
 
@@ -241,6 +244,11 @@ def repurchase_prediction(cs: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1),
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    # Both periods and what came of them are read from here.
+    cs = reliable_checkpoint(cs.where(F.col("order_date").isNotNull()).groupBy(
+        "customer_id", "order_number", "order_date").agg(
+        F.sum(F.greatest("amount", F.lit(0)).cast("bigint")).alias("amount")))
+
     def month(shift: int) -> dt.date:
         index = cutoff.year * 12 + cutoff.month - 1 + shift
         return dt.date(index // 12, index % 12 + 1, cutoff.day)
