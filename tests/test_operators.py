@@ -13,10 +13,11 @@ from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.codes import map_codes, merge_gender_as_written, merge_gender_corrected, standardize_country
 from strata.functions.dates import int_to_date, null_future
 from strata.functions.ids import category_of_key, customer_id_from_text, number_of_key, strip_prefix, strip_separator
-from strata.operators.joins import hot_keys, lookup_join, missing_from
+from strata.operators.joins import hot_keys, lookup_join, missing_from, unmatched
 from strata.operators.keys import add_gap_free_key, value_ranks
 from strata.operators.windows import close_versions, keep_latest
 from strata.schemas import GENDER, GENDER_SPELLED, MARITAL_STATUS, PRODUCT_LINE
+from tests.plans import plan
 
 
 def _rows(df):
@@ -181,3 +182,17 @@ def test_lookup_key_swaps_natural_for_surrogate_keys(spark):
     row = split_key(fill_defaults(trim_columns(df, ["n"]), {"c": 0}), "k", "cat", "num").first()
     assert (row["n"], row["c"], row["cat"], row["num"]) == ("x", 0, "AB_CD", "X-1")
     assert preview(df, 0).count() == 0 and preview(df, 5).count() == 1
+
+
+def test_keys_are_looked_for_without_moving_the_fact(spark):
+    dim = spark.createDataFrame([(k,) for k in (-70, -1, 0, 5, 63, 64, 10_000_000_000)], "k long")
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate((-71, -70, -1, 0, 4, 5, 63, 64, 65, 10_000_000_000, None))],
+                                 "k long, n int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = unmatched(fact, [(dim, "k")])
+        assert "SortMergeJoin" not in plan(found)
+        assert {r.k for r in found.collect()} == {-71, 4, 65, None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
