@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.codes import merge_gender_as_written, merge_gender_corrected
 from strata.functions.ids import customer_id_from_text
 from strata.functions.text import fold
-from strata.operators.joins import enrich, hot_keys, lookup_join
+from strata.operators.joins import enrich, lookup_join, repeats
 from strata.operators.keys import add_gap_free_key
 
 DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -124,8 +124,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
     cu = customers.select(*[k for k in keys if k == "customer_key"], F.col("customer_id").alias("cu_id"),
                           *[F.col(c).alias(f"cu_{c}") for c in customer_columns])
     product, customer = fold("sls_prd_key"), customer_id_from_text("sls_cust_id")
-    with_product = lookup_join(sd, pr, product, fold("pr_number"), hot_keys(sd, product))
-    with_customer = lookup_join(with_product, cu, customer, F.col("cu_id"), hot_keys(sd, customer))
+    if cu.columns == ["cu_id"]:
+        cu = repeats(cu, "cu_id")
+    with_product = lookup_join(sd, pr, product, fold("pr_number"))
+    with_customer = lookup_join(with_product, cu, customer, F.col("cu_id"), counted=sd)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         *keys,
