@@ -37,32 +37,27 @@ def sales_with_version_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
     at the product version valid on its order date.
 
     ``sales`` are silver sales (as written, so units are in ``sls_price``) and
-    ``products`` silver product versions. Identical sales lines are collapsed
-    with a multiplicity before the version lookup, and a line that several
+    ``products`` silver product versions. Each line meets all versions of its product in one row, so lines are
+    neither multiplied nor grouped one by one. A line that several
     versions cover takes the one with the latest start, then highest id.
     """
-    dated = sales.where(F.col("sls_order_dt").isNotNull())
-    lines = (dated.groupBy(fold("sls_prd_key").alias("_key"), F.col("sls_order_dt").alias("_date"),
-                           F.col("sls_price").alias("_units"), F.col("sls_sales").alias("_sales"))
-             .agg(F.count(F.lit(1)).alias("_n")))
-    versions = products.select(fold("prd_key").alias("_vkey"), F.col("prd_key").alias("_number"),
-                               "prd_id", "prd_cost", "prd_start_dt", "prd_end_dt")
-    # Grouped lines repeat a product for each day and amount, not for each sale, so the keys are not counted again.
-    candidates = lookup_join(lines, versions, F.col("_key"), F.col("_vkey"), hot=())
-    covers = ((F.col("prd_start_dt") <= F.col("_date"))
-              & (F.col("prd_end_dt").isNull() | (F.col("prd_end_dt") >= F.col("_date"))))
-    best = F.max(F.when(covers, F.struct(F.col("prd_start_dt"), F.col("prd_id"), F.col("_number"),
-                                         F.col("prd_cost"))))
-    chosen = (candidates.groupBy("_key", "_date", "_units", "_sales", "_n").agg(best.alias("_v")))
+    lines = sales.where(F.col("sls_order_dt").isNotNull()).select(
+        fold("sls_prd_key").alias("_key"), F.col("sls_order_dt").alias("_date"),
+        F.col("sls_price").cast("bigint").alias("_units"), F.col("sls_sales").cast("bigint").alias("_sales"))
+    versions = products.groupBy(fold("prd_key").alias("_vkey")).agg(F.collect_list(F.struct(
+        "prd_start_dt", "prd_id", F.col("prd_key").alias("_number"), "prd_cost", "prd_end_dt")).alias("_versions"))
+    found = lookup_join(lines, versions, F.col("_key"), F.col("_vkey"))
+
+    def covers(v):
+        return (v["prd_start_dt"] <= F.col("_date")) & (v["prd_end_dt"].isNull() | (v["prd_end_dt"] >= F.col("_date")))
+
+    chosen = found.withColumn("_v", F.array_max(F.filter("_versions", covers)))
     matched = F.col("_v").isNotNull()
-    n = F.col("_n").cast("bigint")
-    revenue = F.col("_sales").cast("bigint") * n
-    cost = F.col("_v.prd_cost").cast("bigint") * F.col("_units").cast("bigint") * n
     per_line = chosen.select(
         F.when(matched, F.col("_v._number")).otherwise(F.col("_key")).alias("product_number"),
-        F.year("_date").alias("order_year"), n.alias("_n"), matched.alias("_matched"),
-        revenue.alias("_revenue"), F.when(matched, cost).alias("_cost"),
-        F.when(matched, revenue).alias("_matched_revenue"))
+        F.year("_date").alias("order_year"), F.lit(1).cast("bigint").alias("_n"), matched.alias("_matched"),
+        F.col("_sales").alias("_revenue"), (F.col("_v.prd_cost").cast("bigint") * F.col("_units")).alias("_cost"),
+        F.when(matched, F.col("_sales")).alias("_matched_revenue"))
     zero = F.lit(0).cast("bigint")
     out = per_line.groupBy("product_number", "order_year").agg(
         F.sum("_n").cast("bigint").alias("sales_rows"),
