@@ -156,16 +156,19 @@ def merge_customers(current: DataFrame, delivered: DataFrame, merged_at: dt.date
     plus one pass over the current table.
     """
     merged_at = merged_at or dt.datetime.now()
-    incoming = clean_customers(delivered, merged_at)
-    cur = current.select(*[F.col(c).alias(f"_c_{c}") for c in current.columns])
-    paired = lookup_join(incoming, cur.select("_c_cst_id", "_c_cst_create_date", F.lit(True).alias("_c_found")),
-                         F.col("cst_id"), F.col("_c_cst_id"))
-    newer = (F.col("_c_found").isNull()
+    incoming = reliable_checkpoint(clean_customers(delivered, merged_at))
+    ids = incoming.select(F.col("cst_id").alias("_id"))
+    dates = current.select(F.col("cst_id").alias("_c_cst_id"), F.col("cst_create_date").alias("_c_cst_create_date"))
+    # The current table meets only the delivery's ids, and so stays in place unless the delivery is large too.
+    known = lookup_join(dates, ids, F.col("_c_cst_id"), F.col("_id")).where(F.col("_id").isNotNull())
+    paired = lookup_join(incoming, known, F.col("cst_id"), F.col("_c_cst_id"))
+    newer = (F.col("_id").isNull()
              | (F.col("cst_create_date").isNotNull()
                 & (F.col("_c_cst_create_date").isNull() | (F.col("cst_create_date") > F.col("_c_cst_create_date")))))
-    winners = paired.where(newer).select(*current.columns)
-    keep = current.join(winners.select(F.col("cst_id").alias("_w")), F.col("cst_id") == F.col("_w"), "left_anti")
-    return keep.unionByName(winners)
+    winners = reliable_checkpoint(paired.where(newer).select(*current.columns))
+    replaced = winners.select(F.col("cst_id").alias("_w")).distinct()
+    keep = lookup_join(current, replaced, F.col("cst_id"), F.col("_w")).where(F.col("_w").isNull())
+    return keep.select(*current.columns).unionByName(winners)
 
 
 def upsert_customers(catalog: Catalog, delivered: DataFrame, merged_at: dt.datetime | None = None) -> DataFrame:
