@@ -35,3 +35,8 @@ def test_customers_without_wanted_columns_only_multiply(spark):
 def test_rolling_sales(star):
     found = {r.order_month: r.rolling_3m for r in reports.rolling_category_sales(star).collect()}
     assert len(found) == 13 and found[dt.date(2023, 4, 1)] == 10 and found[dt.date(2024, 3, 1)] == 20
+
+
+def test_growth_by_year(star):
+    found = {r.order_year: (r.amount, r.prev_amount, r.growth) for r in reports.yoy_category_growth(star).collect()}
+    assert found == {2023: (10, 0, None), 2024: (20, 10, 1.0)}
