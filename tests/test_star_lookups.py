@@ -6,6 +6,7 @@ import pytest
 
 from strata.operators.joins import repeats
 from strata.plans import gold, reports
+from strata.plans.products import sales_forecast
 from tests.plans import plan
 
 
@@ -40,3 +41,8 @@ def test_rolling_sales(star):
 def test_growth_by_year(star):
     found = {r.order_year: (r.amount, r.prev_amount, r.growth) for r in reports.yoy_category_growth(star).collect()}
     assert found == {2023: (10, 0, None), 2024: (20, 10, 1.0)}
+
+
+def test_forecast(star):
+    found = sales_forecast(star, horizon=1).first()
+    assert (found.category, found.forecast_month) == ("Bikes", dt.date(2024, 4, 1)) and found.forecast_amount > 0
