@@ -26,7 +26,8 @@ def parse_int_date(c: Column | str) -> Column:
     year, month, day = (c / 10000).cast("int"), ((c / 100).cast("int") % 100), c % 100
     month_ok = (c > F.lit(0)) & (month >= 1) & (month <= 12)
     first = F.when(month_ok, F.make_date(year, month, F.lit(1)))
-    return F.when(month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
+    # Without a real month, first is NULL and so is the date.
+    return F.when((day >= 1) & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def guarded_date(raw: Column | str, guard: Column, parsed: Column, on_invalid: str = "error") -> Column:

@@ -30,12 +30,12 @@ def customer_id_from_text(c: Column | str, strict: bool = True) -> Column:
     """
     c = col_(c)
     text = F.trim(c)
-    parsed = F.when(text != F.lit(""), text.try_cast("bigint"))
+    # Blank text has no number either. The value is converted once, which keeps the code that joins lines small.
+    parsed = text.try_cast("bigint")
     if not strict:
         return parsed
-    bad = (text != F.lit("")) & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("customer id is not an integer: "), c)).cast("bigint")
-                  ).otherwise(parsed)
+    problem = F.raise_error(F.concat(F.lit("customer id is not an integer: "), c)).cast("bigint")
+    return F.coalesce(parsed, F.when(text != F.lit(""), problem))
 
 
 def category_of_key(c: Column | str) -> Column:

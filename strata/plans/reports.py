@@ -85,27 +85,37 @@ def _month_index(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c)
 
 
+def filled_months(monthly: DataFrame) -> DataFrame:
+    """``monthly`` (category, order_month, amount) with a row of 0 for every month that a category misses
+    between its first and its last one.
+
+    Each row brings the empty months before the category's next one, so the order lines behind ``monthly``
+    are read once.
+    """
+    following = F.lead("order_month").over(Window.partitionBy("category").orderBy("order_month"))
+    last_empty = F.coalesce(F.add_months("_following", -1), F.col("order_month"))
+    return (monthly.withColumn("_following", following)
+            .select("category", F.col("order_month").alias("_month"), "amount",
+                    F.explode(F.sequence("order_month", last_empty, F.expr("interval 1 month"))).alias("order_month"))
+            .select("category", "order_month",
+                    F.when(F.col("order_month") == F.col("_month"), F.col("amount")).otherwise(0)
+                    .cast("bigint").alias("amount")))
+
+
+def monthly_amounts(star: DataFrame) -> DataFrame:
+    """Amount per category and order month, for lines with an order date."""
+    return (star.where(F.col("order_date").isNotNull())
+            .groupBy(F.col("category"), month_start("order_date").alias("order_month"))
+            .agg(_amount_total().alias("amount")))
+
+
 def rolling_category_sales(star: DataFrame) -> DataFrame:
     """Monthly amount per category, months without facts filled with 0 between a
     category's first and last month, with a rolling three-calendar-month total."""
-    monthly = (star.where(F.col("order_date").isNotNull())
-               .groupBy(F.col("category"), month_start("order_date").alias("order_month"))
-               .agg(_amount_total().alias("amount")))
-    spans = monthly.groupBy("category").agg(F.min("order_month").alias("_first"), F.max("order_month").alias("_last"))
-    months = spans.select("category", F.explode(F.sequence("_first", "_last", F.expr("interval 1 month")))
-                          .alias("order_month"))
-    filled = _fill_months(months, monthly)
     w = (Window.partitionBy("category").orderBy(_month_index(F.col("order_month")))
          .rangeBetween(-2, 0))
-    return filled.select("category", "order_month", "amount",
-                         F.sum("amount").over(w).cast("bigint").alias("rolling_3m"))
-
-
-def _fill_months(months: DataFrame, monthly: DataFrame) -> DataFrame:
-    m = monthly.select(F.col("category").alias("_cat"), F.col("order_month").alias("_month"), "amount")
-    joined = months.join(m, F.col("category").eqNullSafe(F.col("_cat")) & (F.col("order_month") == F.col("_month")),
-                         "left")
-    return joined.select("category", "order_month", F.coalesce("amount", F.lit(0)).cast("bigint").alias("amount"))
+    return filled_months(monthly_amounts(star)).select(
+        "category", "order_month", "amount", F.sum("amount").over(w).cast("bigint").alias("rolling_3m"))
 
 
 def yoy_category_growth(star: DataFrame) -> DataFrame:
@@ -113,13 +123,12 @@ def yoy_category_growth(star: DataFrame) -> DataFrame:
     yearly = (star.where(F.col("order_date").isNotNull())
               .groupBy(F.col("category"), F.year("order_date").alias("order_year"))
               .agg(_amount_total().alias("amount")))
-    prev = yearly.select(F.col("category").alias("_cat"), (F.col("order_year") + 1).alias("_year"),
-                         F.col("amount").alias("_prev"))
-    joined = yearly.join(prev, F.col("category").eqNullSafe(F.col("_cat")) & (F.col("order_year") == F.col("_year")),
-                         "left")
-    prev_amount = F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")
-    return joined.select("category", "order_year", "amount", prev_amount.alias("prev_amount"),
-                         F.when(prev_amount != 0, F.col("amount") / prev_amount - 1).cast("double").alias("growth"))
+    # A window over the few yearly rows: joining them to themselves would read all order lines twice.
+    year_before = Window.partitionBy("category").orderBy("order_year").rangeBetween(-1, -1)
+    prev_amount = F.col("prev_amount")
+    return (yearly.withColumn("prev_amount", F.coalesce(F.sum("amount").over(year_before), F.lit(0)).cast("bigint"))
+            .select("category", "order_year", "amount", "prev_amount",
+                    F.when(prev_amount != 0, F.col("amount") / prev_amount - 1).cast("double").alias("growth")))
 
 
 def top_products_by_category(star: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
