@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import month_start
 from strata.functions.text import fold
 from strata.operators.joins import lookup_join
+from strata.plans.reports import filled_months, monthly_amounts
 
 
 def product_pairs(sales: DataFrame, min_orders: int = 20) -> DataFrame:
@@ -120,18 +121,10 @@ def sales_forecast(star: DataFrame, horizon: int = 6) -> DataFrame:
     Fitting uses the built-in ``regr_slope``/``regr_intercept`` aggregates, one
     group per category, over the small monthly table.
     """
-    monthly = (star.where(F.col("order_date").isNotNull())
-               .groupBy(F.col("category"), month_start("order_date").alias("order_month"))
-               .agg(F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).alias("amount")))
     idx = (F.year("order_month") * 12 + F.month("order_month") - 1).alias("_t")
-    spans = monthly.groupBy("category").agg(F.min("order_month").alias("_first"), F.max("order_month").alias("_last"))
-    months = spans.select("category", "_last", F.explode(F.sequence(
-        F.col("_first"), F.col("_last"), F.expr("interval 1 month"))).alias("order_month"))
-    m = monthly.select(F.col("category").alias("_c"), F.col("order_month").alias("_m"), "amount")
-    filled = (months.join(m, F.col("category").eqNullSafe(F.col("_c")) & (F.col("order_month") == F.col("_m")),
-                          "left")
-              .select("category", "_last", "order_month",
-                      F.coalesce("amount", F.lit(0)).cast("double").alias("amount")))
+    last = F.max("order_month").over(Window.partitionBy("category"))
+    filled = filled_months(monthly_amounts(star)).select(
+        "category", last.alias("_last"), "order_month", F.col("amount").cast("double").alias("amount"))
     fit = filled.select("category", "_last", idx, "amount").groupBy("category", "_last").agg(
         F.regr_slope("amount", "_t").alias("_slope"), F.regr_intercept("amount", "_t").alias("_icpt"),
         F.avg("amount").alias("_mean"))

@@ -48,6 +48,6 @@ def test_forecast(star):
     assert (found.category, found.forecast_month) == ("Bikes", dt.date(2024, 4, 1)) and found.forecast_amount > 0
 
 
-@pytest.mark.parametrize("report", [reports.yoy_category_growth, reports.rolling_category_sales])
+@pytest.mark.parametrize("report", [reports.yoy_category_growth, reports.rolling_category_sales, sales_forecast])
 def test_order_lines_are_read_once(star, report):
     assert sum("Scan" in step and "sls_sales" in step for step in plan(report(star)).splitlines()) == 1
