@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,6 +49,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the stored keys would look every key up once more.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -129,9 +131,10 @@ def _changelog_writer(changes_dir: str):
 def read_latest(spark: SparkSession, changes_dir: str, keys: list[str]) -> DataFrame:
     """Current rows of a changelog: the change of the highest batch id per key."""
     changes = spark.read.parquet(f"{changes_dir}/*")
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col("_batch_id").desc())
-    return (changes.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .drop("_rank", "_batch_id"))
+    # Aggregated, not ranked, so that no change is sorted. A batch that came again has the same rows.
+    values = [c for c in changes.columns if c not in (*keys, "_batch_id")]
+    latest = changes.groupBy(*keys).agg(*[F.max_by(c, "_batch_id").alias(c) for c in values])
+    return latest.select(*[c for c in changes.columns if c != "_batch_id"])
 
 
 def stream_order_totals(spark: SparkSession, source_dir: str, changes_dir: str, checkpoint_dir: str,
