@@ -46,52 +46,40 @@ def _raw(parts: Column, i: int) -> Column:
     return F.when(value != F.lit(""), value)
 
 
-def _integer(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def _integer(raw: Column, dtype: T.DataType) -> Column:
     text = F.trim(raw)
-    value = F.when(text.rlike(_INTEGER), text.try_cast(dtype))
-    return value, raw.isNotNull() & value.isNull()
+    return F.when(text.rlike(_INTEGER), text.try_cast(dtype))
 
 
-def _date(raw: Column) -> tuple[Column, Column]:
-    value = F.when(raw.rlike(_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
-    return value, raw.isNotNull() & value.isNull()
+def _date(raw: Column) -> Column:
+    return F.when(raw.rlike(_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
 
 
-def _timestamp(raw: Column) -> tuple[Column, Column]:
+def _timestamp(raw: Column) -> Column:
     """A time, or a date for its midnight."""
     text = F.when(raw.rlike(_DATE), F.concat(raw, F.lit(" 00:00:00"))).otherwise(raw)
     # Casting keeps the written time in every session time zone; the pattern rules out looser forms.
-    value = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-    return value, raw.isNotNull() & value.isNull()
-
-
-def parse_fields(line: Column, fields: list[Field], max_length: int = MAX_TEXT_LENGTH
-                 ) -> tuple[list[Column], Column]:
-    """Typed field columns and the reject reason (NULL for a good line) of ``line``."""
-    parts = F.split(strip_line_end(line), ",", -1)
-    count_ok = F.size(parts) == F.lit(len(fields))
-    values, number_bad, date_bad, ts_bad, long_bad = [], [], [], [], []
-    for i, f in enumerate(fields):
-        raw = _raw(parts, i)
-        if isinstance(f.dtype, (T.IntegerType, T.LongType, T.ShortType)):
-            value, bad = _integer(raw, f.dtype)
-            number_bad.append(bad)
-        elif isinstance(f.dtype, T.DateType):
-            value, bad = _date(raw)
-            date_bad.append(bad)
-        elif isinstance(f.dtype, (T.TimestampNTZType, T.TimestampType)):
-            value, bad = _timestamp(raw)
-            ts_bad.append(bad)
-        else:
-            value = raw
-        long_bad.append(F.coalesce(F.length(raw) > F.lit(max_length), F.lit(False)))
-        values.append(value.cast(f.dtype).alias(f.name))
-    reason = F.when(~count_ok, F.lit("field_count"))
-    for label, checks in (("bad_number", number_bad), ("bad_date", date_bad),
-                          ("bad_timestamp", ts_bad), ("too_long", long_bad)):
-        if checks:
-            reason = reason.when(_any(checks), F.lit(label))
-    return values, reason
+    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+
+
+def _typed(raw: Column, dtype: T.DataType) -> Column:
+    """The value of a field; NULL if it doesn't convert."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return _integer(raw, dtype)
+    if isinstance(dtype, T.DateType):
+        return _date(raw)
+    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return _timestamp(raw).cast(dtype)
+    return raw.cast(dtype)
+
+
+def _reason_of(dtype: T.DataType) -> str | None:
+    """Why a field of this type is rejected if it doesn't convert."""
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return "bad_number"
+    if isinstance(dtype, T.DateType):
+        return "bad_date"
+    return "bad_timestamp" if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)) else None
 
 
 def _any(checks: list[Column]) -> Column:
@@ -102,11 +90,31 @@ def _any(checks: list[Column]) -> Column:
 
 
 def parse_lines(lines: DataFrame, fields: list[Field], line_col: str = "line",
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), max_length: int = MAX_TEXT_LENGTH) -> DataFrame:
     """Parse a DataFrame of text lines: ``keep`` columns, the typed fields, and
-    ``_reason`` (NULL for a good line)."""
-    values, reason = parse_fields(F.col(line_col), fields)
-    return lines.select(*[F.col(k) for k in keep], *values, reason.alias("_reason"))
+    ``_reason`` (NULL for a good line).
+
+    Parts, raw fields, values and the reason are projections of their own: each is computed once a line, and the
+    generated code stays small enough to be compiled by the JVM.
+    """
+    n, kept = len(fields), [F.col(k).alias(f"_keep_{i}") for i, k in enumerate(keep)]
+    carried = [f"_keep_{i}" for i in range(len(keep))]
+    raw, value = [f"_raw_{i}" for i in range(n)], [f"_value_{i}" for i in range(n)]
+    parts = lines.select(*kept, F.split(strip_line_end(F.col(line_col)), ",", -1).alias("_parts"))
+    split = parts.select(*carried, (F.size("_parts") == F.lit(n)).alias("_complete"),
+                         *[_raw(F.col("_parts"), i).alias(r) for i, r in enumerate(raw)])
+    typed = split.select(*carried, "_complete", *raw,
+                         *[_typed(F.col(r), f.dtype).alias(v) for r, v, f in zip(raw, value, fields)])
+    reason = F.when(~F.col("_complete"), F.lit("field_count"))
+    for label in REASONS[1:-1]:
+        checks = [F.col(r).isNotNull() & F.col(v).isNull() for r, v, f in zip(raw, value, fields)
+                  if _reason_of(f.dtype) == label]
+        if checks:
+            reason = reason.when(_any(checks), F.lit(label))
+    reason = reason.when(_any([F.coalesce(F.length(r) > F.lit(max_length), F.lit(False)) for r in raw]),
+                         F.lit("too_long"))
+    return typed.select(*[F.col(c).alias(k) for c, k in zip(carried, keep)],
+                        *[F.col(v).alias(f.name) for v, f in zip(value, fields)], reason.alias("_reason"))
 
 
 def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
