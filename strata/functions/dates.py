@@ -16,8 +16,8 @@ def int_date_guard(c: Column | str) -> Column:
     """True when an integer date passes the source's guard: not 0 and its
     decimal text (sign included) is 8 characters long. NULL gives NULL."""
     c = col_(c)
-    # An integer's text has no trailing spaces, so its plain length is the source length.
-    return (c != F.lit(0)) & (F.length(c.cast("string")) == F.lit(8))
+    # Compared as numbers, since turning every date of every order line into text takes longer than parsing it.
+    return c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
 
 
 def parse_int_date(c: Column | str) -> Column:
