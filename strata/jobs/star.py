@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strata.sources.catalog import Catalog, create_table, publish_view, repoint, version_folder
+from strata.sources.catalog import COMPRESSION, Catalog, create_table, publish_view, repoint, version_folder
 
 STAR_TABLE = "star"
 OBJECT = "object"
@@ -24,7 +24,7 @@ def new_state(catalog: Catalog) -> str:
 def write_object(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one object of a state that no reader sees yet; returns it as stored."""
     path = f"{folder}/{OBJECT}={name}"
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

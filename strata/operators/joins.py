@@ -86,9 +86,15 @@ def repeats(lookup: DataFrame, key: str) -> DataFrame:
     return several.select(key, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).select(key)
 
 
-def enrich(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column) -> DataFrame:
-    """Add attributes to rows that each have a key of their own (such as customers) from a lookup."""
-    return lookup_join(df, lookup, df_key, lookup_key, hot=())
+def enrich(df: DataFrame, df_key: Column, *lookups: tuple[DataFrame, Column]) -> DataFrame:
+    """Add attributes to rows that each have a key of their own (such as customers) from lookups by that key.
+
+    ``lookups`` pairs each lookup with its key. All are joined on one column, so the rows are dealt by key once.
+    """
+    out = df.withColumn("_lk", df_key)
+    for lookup, lookup_key in lookups:
+        out = out.join(lookup.withColumn("_rk", lookup_key), F.col("_lk") == F.col("_rk"), "left").drop("_rk")
+    return out.drop("_lk")
 
 
 def lookup_key(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column, key: str) -> DataFrame:

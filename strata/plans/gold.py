@@ -42,8 +42,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     ca = demographics.select(F.col("cid").alias("ca_cid"), F.col("bdate").alias("ca_bdate"),
                              F.col("gen").alias("ca_gen"))
     la = locations.select(F.col("cid").alias("la_cid"), F.col("cntry").alias("la_cntry"))
-    joined = enrich(ci, ca, fold("cst_key"), fold("ca_cid"))
-    joined = enrich(joined, la, fold("cst_key"), fold("la_cid"))
+    joined = enrich(ci, fold("cst_key"), (ca, fold("ca_cid")), (la, fold("la_cid")))
     merge = merge_gender_corrected if mode == "corrected" else merge_gender_as_written
     return joined.select(
         F.col("cst_id").cast("bigint").alias("customer_id"),
@@ -76,7 +75,7 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
         "prd_id", "cat_id_2", "prd_key", "prd_nm", "prd_line", "prd_cost", "prd_start_dt")
     pc = categories.select(F.col("id").alias("pc_id"), F.col("cat").alias("pc_cat"),
                            F.col("subcat").alias("pc_subcat"), F.col("maintenance").alias("pc_maintenance"))
-    joined = enrich(current, pc, fold("cat_id_2"), fold("pc_id"))
+    joined = enrich(current, fold("cat_id_2"), (pc, fold("pc_id")))
     return joined.select(
         F.col("prd_id").cast("bigint").alias("product_id"),
         F.col("prd_key").alias("product_number"),

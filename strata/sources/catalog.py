@@ -25,6 +25,9 @@ from strata.schemas import BRONZE_SCHEMAS, SILVER_SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
 
+# How the files of whole tables are compressed: smaller than by Spark's default. Batches of streams keep the faster default.
+COMPRESSION = "zstd"
+
 # Table properties: the last complete batch of a stream, and the folder of the one being written.
 APPENDED, APPENDING = "batches.complete.", "batches.begun."
 
@@ -148,7 +151,7 @@ def write_version(df: DataFrame, qualified: str) -> str:
     spark = df.sparkSession
     target = spark.table(qualified).schema
     folder = new_version(spark, qualified)
-    _in_target_order(df, target).write.mode("errorifexists").parquet(folder)
+    _in_target_order(df, target).write.mode("errorifexists").parquet(folder, compression=COMPRESSION)
     return folder
 
 

@@ -40,6 +40,7 @@ def test_a_star_is_published_only_within_the_limits(spark, odd, tmp_path):
     published = star(catalog)
     loads.publish_gold(catalog)
     assert published == star(catalog) and published["fact_sales"]
+    assert all(f.endswith(".zstd.parquet") for f in catalog.read("gold", "fact_sales").inputFiles())
 
     loads.load_bronze_frames(catalog, {"crm_sales_details": catalog.read("bronze", "crm_sales_details").limit(5)})
     loads.load_silver(catalog, as_of=AS_OF, tables=["crm_sales_details"])

@@ -13,7 +13,7 @@ from strata.functions.amounts import repair_price, repair_sales
 from strata.functions.codes import map_codes, merge_gender_as_written, merge_gender_corrected, standardize_country
 from strata.functions.dates import int_to_date, null_future
 from strata.functions.ids import category_of_key, customer_id_from_text, number_of_key, strip_prefix, strip_separator
-from strata.operators.joins import hot_keys, lookup_join, missing_from, unmatched
+from strata.operators.joins import enrich, hot_keys, lookup_join, missing_from, unmatched
 from strata.operators.keys import add_gap_free_key, value_ranks
 from strata.operators.windows import close_versions, keep_latest
 from strata.schemas import GENDER, GENDER_SPELLED, MARITAL_STATUS, PRODUCT_LINE
@@ -24,6 +24,22 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
+def test_rows_are_dealt_once_for_all_lookups_by_their_key(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, n int")
+    first = spark.createDataFrame([("A", "x"), ("A", "y"), (None, "z")], "f string, v string")
+    second = spark.createDataFrame([("B", 5)], "s string, w int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = enrich(rows, F.upper("k"), (first, F.col("f")), (second, F.col("s")))
+        assert plan(got).count("Exchange hashpartitioning") == 3
+        assert got.columns == ["k", "n", "f", "v", "s", "w"]
+        assert _rows(got) == [("a", 1, "A", "x", None, None), ("a", 1, "A", "y", None, None),
+                              ("b", 2, None, None, "B", 5), (None, 3, None, None, None, None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("hot", [None, (), (1, 2)])
 def test_lookup_join_equals_plain_left_join(spark, hot):
     # Made-up skewed fact: key 1 carries most rows, some keys are NULL or unknown.
