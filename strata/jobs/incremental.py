@@ -22,6 +22,7 @@ from strata.functions.text import fold
 from strata.operators.windows import number_versions
 from strata.plans.silver import clean_sales
 from strata.schemas import LOAD_STAMP, SILVER_SCHEMAS
+from strata.sources.catalog import COMPRESSION
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("part", T.StringType()), T.StructField("folder", T.StringType()),
@@ -37,9 +38,10 @@ def store_partitions(df: DataFrame, root: str, part: Column | str) -> str:
     """
     folder = f"{root}/data/w-{uuid.uuid4().hex[:12]}"
     if isinstance(part, str):
-        df.write.mode("errorifexists").parquet(f"{folder}/_dir={part}")
+        df.write.mode("errorifexists").parquet(f"{folder}/_dir={part}", compression=COMPRESSION)
     else:
-        df.withColumn("_dir", part.cast("string")).write.mode("errorifexists").partitionBy("_dir").parquet(folder)
+        parts = df.withColumn("_dir", part.cast("string")).write.mode("errorifexists").partitionBy("_dir")
+        parts.parquet(folder, compression=COMPRESSION)
     return folder
 
 

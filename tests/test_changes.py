@@ -16,6 +16,12 @@ CHANGE = "change_id long, line_id long, change_type string, sls_ord_num string,
          "sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
 
 
+def test_stored_lines_are_compressed_well(spark, tmp_path):
+    change = (1, 1, "I", "SO1", "p", "7", 20250110, 0, None, 2, 2, 1)
+    merge_sales_changes(spark.createDataFrame([change], CHANGE), f"{tmp_path}/lines")
+    assert all(f.endswith(".zstd.parquet") for f in read_order_lines(spark, f"{tmp_path}/lines").inputFiles())
+
+
 def test_changes_in_any_order_and_number_of_deliveries(spark, tmp_path):
     rng = random.Random(3)
     rows = []
